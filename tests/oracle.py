@@ -34,14 +34,25 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def normalise(rows, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
+def normalise(rows, digits=4):
+    """Rows sorted on a coarsely rounded copy, so float noise cannot reorder them."""
+    rows = [tuple(_norm(v, 12) for v in r) for r in rows]
+    return sorted(rows, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
 
 
-def assert_same_rows(df, tables_dir: str, sql: str, digits: int = 6):
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same_rows(df, tables_dir: str, sql: str, rel: float = 1e-9):
     columns = df.columns
-    got = normalise([tuple(r) for r in df.collect()], digits)
-    want = normalise(duckdb_rows(tables_dir, sql, columns), digits)
+    got = normalise([tuple(r) for r in df.collect()])
+    want = normalise(duckdb_rows(tables_dir, sql, columns))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want)
+           if len(g) != len(w) or not all(_close(x, y, rel) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
