@@ -20,7 +20,7 @@ def date_to_key(col: Column | str) -> Column:
 def key_to_date(col: Column | str) -> Column:
     """Integer ``yyyyMMdd`` to a date; a key that is no real date gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(c.cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(c.cast("string"), "yyyyMMdd")
 
 
 def is_valid_key(col: Column | str) -> Column:

@@ -49,7 +49,10 @@ def current_deliveries(shop_issues: DataFrame, start_key: int | None = None,
 
 
 def usable_deliveries(shop_issues: DataFrame, product_group: int = 7,
-                      start_key: int | None = None, end_key: int | None = None) -> DataFrame:
-    """Current versions of one product group with a known weekday."""
-    return (current_deliveries(shop_issues, start_key, end_key)
-            .where((F.col("product_group") == F.lit(product_group)) & F.col("weekday").isNotNull()))
+                      start_key: int | None = None, end_key: int | None = None,
+                      require_weekday: bool = True) -> DataFrame:
+    """Current versions of one product group (by default only those with a known weekday)."""
+    keep = F.col("product_group") == F.lit(product_group)
+    if require_weekday:
+        keep = keep & F.col("weekday").isNotNull()
+    return current_deliveries(shop_issues, start_key, end_key).where(keep)

@@ -34,13 +34,13 @@ def reconstruct_demand(deliveries: DataFrame, versions: DataFrame, round_demand:
 
 def demand_rows(shop_issues: DataFrame, lost_estimates: DataFrame, product_group: int = 7,
                 start_key: int | None = None, end_key: int | None = None,
-                versions: str = "latest") -> DataFrame:
+                versions: str = "latest", require_weekday: bool = True) -> DataFrame:
     """Weighted demand rows of one product group, issue keys in ``[start_key, end_key)``.
 
     Columns: shop_id, title_id, issue_key, weekday, product_group, supply,
     returned, loaded_at, lost_qty, sold, demand, n_rows.
     """
-    deliveries = dl.usable_deliveries(shop_issues, product_group, start_key, end_key)
+    deliveries = dl.usable_deliveries(shop_issues, product_group, start_key, end_key, require_weekday)
     vers = es.estimates(lost_estimates, versions, start_key, end_key)
     return reconstruct_demand(deliveries, vers)
 

@@ -11,8 +11,9 @@ SUPPLY_CHAIN_COSTS = """costs AS (
   SELECT c_u, c_o, c_u / (c_u + c_o) AS ratio FROM cost_scenarios WHERE scenario = 'supply_chain')"""
 
 
-def current_deliveries(where: str = "TRUE") -> str:
-    """CTE ``deliveries``: current version of each key, product group 7, known weekday."""
+def current_deliveries(where: str = "TRUE", require_weekday: bool = True) -> str:
+    """CTE ``deliveries``: current version of each key, product group 7 (and a known weekday)."""
+    weekday = "AND weekday IS NOT NULL" if require_weekday else ""
     return f"""ranked_loads AS (
   SELECT *, row_number() OVER (
       PARTITION BY shop_id, title_id, issue_key
@@ -22,7 +23,7 @@ def current_deliveries(where: str = "TRUE") -> str:
 deliveries AS (
   SELECT shop_id, title_id, issue_key, weekday, product_group, supply, returned, loaded_at
   FROM ranked_loads
-  WHERE load_rank = 1 AND product_group = 7 AND weekday IS NOT NULL AND ({where}))"""
+  WHERE load_rank = 1 AND product_group = 7 {weekday} AND ({where}))"""
 
 
 NEWEST_ESTIMATES = """newest_time AS (
