@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +41,20 @@ class BucketedTable:
         self.schema = schema
         self.bucket_columns = list(bucket_columns)
         self.buckets = buckets
+        self._entries = None
 
     def bucket_of(self) -> Column:
         """The bucket of a row, from its bucket columns."""
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_columns]), F.lit(self.buckets)).cast("int")
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/commits/*").collect()
-        except AnalysisException:
-            return []
+        """Commit entries; read once, then kept up to date by this object's own commits."""
+        if self._entries is None:
+            try:
+                self._entries = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/commits/*").collect()
+            except AnalysisException:
+                self._entries = []
+        return self._entries
 
     def head(self):
         """The newest log entry, or None for a table never written."""
@@ -95,7 +99,9 @@ class BucketedTable:
                 written.add(int(part[0].split("=", 1)[1]))
         loc = {b: l for b, l in self.locations().items() if b not in set(touched)}
         loc.update({b: f"{folder}/bucket_id={b}" for b in written})
-        entry = [(version, batch, [(b, l) for b, l in sorted(loc.items())])]
-        (self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1)
-             .write.mode("errorifexists").json(f"{self.path}/commits/{version:010d}"))
+        row = Row(version=version, batch=batch,
+                  buckets=[Row(bucket=b, location=l) for b, l in sorted(loc.items())])
+        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{version:010d}")
+        self._entries = self._log() + [row]
         return version
