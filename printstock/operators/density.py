@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from printstock.operators.joins import broadcast_if_small
+from printstock.operators.joins import broadcast_if_small, spread_for_generation
 
 POINTS = 128
 REACH = 8.0
@@ -50,8 +50,8 @@ def exact_kde(df: DataFrame, by: Sequence[str], column: str, grid: DataFrame) ->
     Contributions beyond ``REACH`` bandwidths (below 1e-14 of the peak) are
     skipped, so each distinct value touches only the grid points near it.
     """
-    values = (df.where(F.col(column).isNotNull())
-              .groupBy(*by, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    values = spread_for_generation(df.where(F.col(column).isNotNull())
+                                   .groupBy(*by, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
     g = broadcast_if_small(grid)
     first = F.greatest(F.lit(0), F.ceil((F.col("_v") - F.lit(REACH) * F.col("h") - F.col("lo")) / F.col("step")))
     last = F.least(F.col("points") - 1,
@@ -87,17 +87,18 @@ def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: st
                   F.struct(i0.alias("i"), (F.lit(1.0) - frac).alias("w")),
                   F.struct((i0 + 1).alias("i"), frac.alias("w")))).alias("_b"))
               .select(*by, *sets, F.col("_b.i").alias("i"), F.col("_b.w").alias("w")))
-    bins = spread.groupBy(*by, *sets, "i").agg(F.sum("w").alias("w"))
-    sizes = df.where(F.col(column).isNotNull()).groupBy(*by, *sets).agg(F.count(F.lit(1)).alias("_n"))
+    # Each value's two weights sum to 1, so a set's size is the sum of all its
+    # weights, in range or not: no second pass over the values.
+    bins = (spread.groupBy(*by, *sets, "i").agg(F.sum("w").alias("w"))
+            .withColumn("_n", F.sum("w").over(Window.partitionBy(*by, *sets))))
     width = F.ceil(F.lit(reach) * F.col("h") / F.col("step")).cast("int")
     conv = (bins.join(g, list(by))
-            .select(*by, *sets, "i", "w", "h", "step", "points",
+            .where((F.col("i") >= 0) & (F.col("i") < F.col("points")))
+            .select(*by, *sets, "i", "w", "_n", "h", "lo", "step", "points",
                     F.explode(F.sequence(-width, width)).alias("m"))
             .withColumn("target", F.col("i") + F.col("m"))
-            .where((F.col("target") >= 0) & (F.col("target") < F.col("points")) & (F.col("i") >= 0)
-                   & (F.col("i") < F.col("points")))
-            .groupBy(*by, *sets, "target")
+            .where((F.col("target") >= 0) & (F.col("target") < F.col("points")))
+            .groupBy(*by, *sets, "target", "_n", "h", "lo", "step")
             .agg(F.sum(F.col("w") * F.exp(-F.lit(0.5) * (F.col("m") * F.col("step") / F.col("h")) ** 2)).alias("_k")))
-    return (conv.join(sizes, [*by, *sets]).join(g, list(by))
-            .select(*by, *sets, (F.col("lo") + F.col("target") * F.col("step")).alias("x"),
-                    (F.col("_k") / (F.col("_n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")))
+    return conv.select(*by, *sets, (F.col("lo") + F.col("target") * F.col("step")).alias("x"),
+                       (F.col("_k") / (F.round("_n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
