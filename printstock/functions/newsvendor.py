@@ -42,6 +42,21 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def net_sales(supply: Column | str = "supply", returned: Column | str = "returned") -> Column:
+    """Copies sold: ``supply - returned``, not clamped at zero; NULL if either is NULL."""
+    return _col(supply) - _col(returned)
+
+
+def fill_lost_sales(lost_qty: Column | str = "lost_qty") -> Column:
+    """A missing (NULL or NaN) estimate of missed sales counts as 0."""
+    return F.coalesce(nan_to_null(lost_qty), F.lit(0.0))
+
+
+def sold_out(returned: Column | str = "returned") -> Column:
+    """True when nothing came back (``returned = 0``); NULL returns count as not sold out."""
+    return F.coalesce(_col(returned) == F.lit(0), F.lit(False))
+
+
 def integer_demand(col: Column | str, round_demand: bool = True) -> Column:
     """Whole copies: round half to even, or truncate toward zero."""
     c = _col(col)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from printstock.functions.newsvendor import integer_demand
+from printstock.functions.newsvendor import fill_lost_sales, integer_demand, net_sales
 from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
 
@@ -24,10 +24,10 @@ KEY = ["shop_id", "title_id", "issue_key"]
 def reconstruct_demand(deliveries: DataFrame, versions: DataFrame, round_demand: bool = True) -> DataFrame:
     """Deliveries left-joined to weighted estimate versions, with ``sold`` and ``demand``."""
     joined = deliveries.join(versions, KEY, "left")
-    sold = F.col("supply") - F.col("returned")
+    sold = net_sales()
     return (joined
             .withColumn("sold", sold)
-            .withColumn("demand", integer_demand(sold + F.coalesce(F.col("lost_qty"), F.lit(0.0)), round_demand))
+            .withColumn("demand", integer_demand(sold + fill_lost_sales(), round_demand))
             .withColumn("n_rows", F.coalesce(F.col("n_versions"), F.lit(1)).cast("long"))
             .drop("n_versions"))
 

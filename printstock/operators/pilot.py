@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from printstock.functions.keys import date_to_key, key_to_date
 from printstock.functions.newsvendor import shortfall, surplus
+from printstock.functions.newsvendor import sold_out as sold_out_flag
 from printstock.operators.costs import priced
 
 
@@ -120,7 +121,7 @@ def phase_kpis(rows: DataFrame, by: Sequence[str], c_u: float, c_o: float) -> Da
     """
     before = F.col("phase") == F.lit("before")
     during = F.col("phase") == F.lit("during")
-    sold_out = F.col("returned") == F.lit(0)
+    sold_out = sold_out_flag()
 
     def n(cond):
         return F.coalesce(F.sum(F.when(cond, _w())), F.lit(0)).cast("long")

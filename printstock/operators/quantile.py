@@ -64,9 +64,28 @@ def optimal_quantities(distribution: DataFrame, by: Sequence[str], ratios: Mappi
 
 
 def optimal_quantity(demand: DataFrame, by: Sequence[str], ratio: float,
-                     weight: str | None = "n_rows", name: str = "q_opt") -> DataFrame:
-    """``by + [q_opt]``: one row per group that has at least one demand row."""
-    return optimal_quantities(demand_distribution(demand, by, weight), by, {name: ratio})
+                     weight: str | None = "n_rows", name: str = "q_opt", nulls: str = "count") -> DataFrame:
+    """``by + [q_opt]``: one row per group that has at least one demand row.
+
+    ``nulls="count"`` (the jobs' rule): NULL demand counts in the denominator
+    and is never a candidate; a group whose CDF never reaches the ratio gets
+    NULL, as does an empty ungrouped input.  ``nulls="error"`` (the rule for a
+    single clean series): a NULL demand raises an error, a ratio never reached
+    gives the largest demand, and an empty ungrouped input gives 0.
+    """
+    if nulls == "count":
+        return optimal_quantities(demand_distribution(demand, by, weight), by, {name: ratio})
+    if nulls != "error":
+        raise ValueError(f"nulls must be 'count' or 'error', not {nulls!r}")
+    checked = demand.withColumn(
+        "demand", F.when(F.col("demand").isNotNull(), F.col("demand"))
+                   .otherwise(F.raise_error(F.lit("demand contains NULL")).cast("long")))
+    dist = demand_distribution(checked, by, weight)
+    out = dist.groupBy(*by).agg(quantile_expr(ratio).alias("_q"), F.max("demand").alias("_max"))
+    q = F.coalesce(F.col("_q"), F.col("_max"))
+    if not by:
+        q = F.coalesce(q, F.lit(0).cast("long"))
+    return out.select(*by, q.alias(name))
 
 
 def approximate_quantity(demand: DataFrame, by: Sequence[str], ratio: float,

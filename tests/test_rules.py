@@ -155,3 +155,17 @@ def test_repartitioning_changes_nothing(spark, mid_dir):
     a = sorted(policy.network_policy(si, le, 0.88).collect())
     b = sorted(policy.network_policy(si.repartition(13), le.repartition(5), 0.88).collect())
     assert a == b
+
+
+def test_single_series_variant(spark):
+    def q(values, ratio, by=("g",)):
+        df = spark.createDataFrame([(1, v) for v in values], "g int, demand long").withColumn("n_rows", F.lit(1))
+        rows = qt.optimal_quantity(df, list(by), ratio, nulls="error").collect()
+        return rows[0].q_opt if rows else "no group"
+    assert q([1, 2, 3], 1.2) == 3
+    assert q([1, 2, 3], 0.5) == 2
+    empty = spark.createDataFrame([], "demand long").withColumn("n_rows", F.lit(1))
+    assert qt.optimal_quantity(empty, [], 0.5, nulls="error").first().q_opt == 0
+    assert qt.optimal_quantity(empty, [], 0.5).first().q_opt is None
+    with pytest.raises(Exception):
+        q([1, None, 3], 0.5)

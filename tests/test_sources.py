@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from printstock.operators.deliveries import current_deliveries
@@ -58,7 +59,7 @@ def test_stream_keeps_newest_versions_across_restarts(spark, small_dir):
     table = st.run_latest_estimates_stream(spark, f"{source}/flat", f"{out}/table", f"{out}/ckpt", files_per_batch=1)
     est.where(rank == 2).coalesce(1).write.mode("append").parquet(f"{source}/flat")
     table = st.run_latest_estimates_stream(spark, f"{source}/flat", f"{out}/table", f"{out}/ckpt", files_per_batch=1)
-    newest = F.max("estimated_at").over(__import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy(
+    newest = F.max("estimated_at").over(Window.partitionBy(
         "shop_id", "title_id", "issue_date"))
     want = (est.where(F.col("estimated_at").isNotNull()).withColumn("_n", newest)
             .where(F.col("estimated_at") == F.col("_n"))
