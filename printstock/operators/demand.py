@@ -21,9 +21,14 @@ from printstock.operators import estimates as es
 KEY = ["shop_id", "title_id", "issue_key"]
 
 
-def reconstruct_demand(deliveries: DataFrame, versions: DataFrame, round_demand: bool = True) -> DataFrame:
-    """Deliveries left-joined to weighted estimate versions, with ``sold`` and ``demand``."""
-    joined = deliveries.join(versions, KEY, "left")
+def reconstruct_demand(deliveries: DataFrame, versions: DataFrame, round_demand: bool = True,
+                       on: list[str] | None = None) -> DataFrame:
+    """Deliveries left-joined to weighted estimate versions, with ``sold`` and ``demand``.
+
+    ``on`` is the join key, (shop_id, title_id, issue_key) unless extended
+    (for example by a run label when two runs are computed together).
+    """
+    joined = deliveries.join(versions, on or KEY, "left")
     sold = net_sales()
     return (joined
             .withColumn("sold", sold)

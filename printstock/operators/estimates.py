@@ -27,7 +27,9 @@ def _key_date(key: int) -> dt.date:
     return dt.date(key // 10000, key // 100 % 100, key % 100)
 
 
-def _bounded(lost_estimates: DataFrame, start_key: int | None, end_key: int | None) -> DataFrame:
+def dated_versions(lost_estimates: DataFrame, start_key: int | None = None,
+                   end_key: int | None = None) -> DataFrame:
+    """Estimate rows of issue days in ``[start_key, end_key)``: key, ``lost_qty`` (NaN as NULL), ``estimated_at``."""
     df = lost_estimates
     # Bound the real date too: Parquet statistics can prune on it, but not on
     # the integer key computed from it.
@@ -48,7 +50,7 @@ def latest_estimates(lost_estimates: DataFrame, start_key: int | None = None,
     on (shop_id, title_id, issue_key), the same as ``current_deliveries``, so
     the join with deliveries needs no further exchange.
     """
-    df = _bounded(lost_estimates, start_key, end_key).where(F.col("estimated_at").isNotNull())
+    df = dated_versions(lost_estimates, start_key, end_key).where(F.col("estimated_at").isNotNull())
     versions = df.groupBy(*KEY, "estimated_at", "lost_qty").agg(F.count(F.lit(1)).alias("n_versions"))
     newest = F.max("estimated_at").over(Window.partitionBy(*KEY))
     return (versions.withColumn("_newest", newest)
@@ -59,7 +61,7 @@ def latest_estimates(lost_estimates: DataFrame, start_key: int | None = None,
 def all_estimates(lost_estimates: DataFrame, start_key: int | None = None,
                   end_key: int | None = None) -> DataFrame:
     """Every version of every key, whatever its timestamp, as (key, lost_qty, n_versions)."""
-    df = _bounded(lost_estimates, start_key, end_key)
+    df = dated_versions(lost_estimates, start_key, end_key)
     return df.groupBy(*KEY, "lost_qty").agg(F.count(F.lit(1)).alias("n_versions"))
 
 
