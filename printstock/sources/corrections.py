@@ -15,7 +15,7 @@ from printstock.schemas import SHOP_ISSUES
 from printstock.sources.keyed import BucketedTable
 
 
-def issues_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
+def issues_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
     """The keyed table of current delivery records at ``path``."""
     return BucketedTable(spark, path, SHOP_ISSUES, KEY, buckets)
 

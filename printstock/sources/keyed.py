@@ -10,7 +10,10 @@ rewritten in place.  A stopped job leaves at most an orphaned folder that no
 log entry names, and a batch already in the log is skipped when replayed.
 
 Rows are assigned to buckets by a hash of ``bucket_columns`` (a prefix of
-the key), so all rows that are recomputed together share a bucket.
+the key), so all rows that are recomputed together share a bucket.  The
+bucket count is fixed when the table is first written and kept in the log;
+it defaults to the session's shuffle partitions, so it grows with the cluster.
+A bucket's rows are written by several tasks, never funnelled through one.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
+    T.StructField("n_buckets", T.IntegerType()),
     T.StructField("buckets", T.ArrayType(T.StructType([
         T.StructField("bucket", T.IntegerType()),
         T.StructField("location", T.StringType())]))),
@@ -32,16 +36,26 @@ LOG_SCHEMA = T.StructType([
 
 
 class BucketedTable:
-    """A table at ``path`` whose rows live in ``buckets`` hash buckets."""
+    """A table at ``path`` whose rows live in ``buckets`` hash buckets.
+
+    ``buckets`` may be left out: an existing table keeps the count it was
+    written with, a new one takes ``spark.sql.shuffle.partitions``.  Naming a
+    count that differs from an existing table's is an error, since rows would
+    land in the wrong buckets.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 bucket_columns: Sequence[str], buckets: int = 16):
+                 bucket_columns: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.bucket_columns = list(bucket_columns)
-        self.buckets = buckets
         self._entries = None
+        head = self.head()
+        stored = head.n_buckets if head is not None else None
+        if stored is not None and buckets is not None and stored != buckets:
+            raise ValueError(f"{self.path} has {stored} buckets, not {buckets}")
+        self.buckets = int(stored or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
 
     def bucket_of(self) -> Column:
         """The bucket of a row, from its bucket columns."""
@@ -88,8 +102,15 @@ class BucketedTable:
         head = self.head()
         version = (head.version + 1) if head else 1
         folder = f"{self.path}/data/v{version:010d}"
+        # Each bucket is split over about shuffle_partitions / buckets tasks by a
+        # hash of the whole row, so a bucket (or a key) holding a large share of
+        # the rows is written in parallel, while the number of files stays near
+        # the number of tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = max(1, -(-tasks // self.buckets))
+        salt = F.pmod(F.xxhash64(*[F.col(f.name) for f in self.schema.fields]), F.lit(spread))
         (rows.select(*[F.col(f.name) for f in self.schema.fields], self.bucket_of().alias("bucket_id"))
-             .repartition("bucket_id")
+             .repartition("bucket_id", salt)
              .write.mode("errorifexists").partitionBy("bucket_id").parquet(folder))
         written = set()
         listed = T.StructType([*self.schema.fields, T.StructField("bucket_id", T.IntegerType())])
@@ -99,7 +120,7 @@ class BucketedTable:
                 written.add(int(part[0].split("=", 1)[1]))
         loc = {b: l for b, l in self.locations().items() if b not in set(touched)}
         loc.update({b: f"{folder}/bucket_id={b}" for b in written})
-        row = Row(version=version, batch=batch,
+        row = Row(version=version, batch=batch, n_buckets=self.buckets,
                   buckets=[Row(bucket=b, location=l) for b, l in sorted(loc.items())])
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{version:010d}")

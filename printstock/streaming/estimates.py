@@ -47,7 +47,7 @@ def newest_rows(rows: DataFrame) -> DataFrame:
             .select(*[f.name for f in KEPT.fields]))
 
 
-def kept_table(spark: SparkSession, path: str, buckets: int = 16) -> BucketedTable:
+def kept_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
     return BucketedTable(spark, path, KEPT, KEY, buckets)
 
 

@@ -52,7 +52,7 @@ class PolicyState:
     product_group: int = 7
 
 
-def open_state(spark: SparkSession, path: str, ratio: float, buckets: int = 16, start_key: int = 20230701,
+def open_state(spark: SparkSession, path: str, ratio: float, buckets: int | None = None, start_key: int = 20230701,
                product_group: int = 7) -> PolicyState:
     return PolicyState(BucketedTable(spark, f"{path}/deliveries", SHOP_ISSUES, SHOP_TITLE, buckets),
                        BucketedTable(spark, f"{path}/estimates", ESTIMATES, SHOP_TITLE, buckets),

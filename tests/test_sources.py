@@ -45,6 +45,30 @@ def test_merge_is_order_and_batch_free_and_replay_safe(spark, small_dir):
     # A restart opens the table afresh and sees the same state.
     reopened = issues_table(spark, fine.path, buckets=4)
     assert sorted_rows(reopened.read()) == want and months[0] in reopened.applied_batches()
+    # The bucket count is kept with the table: left out, it is taken over; a different one is refused.
+    assert issues_table(spark, fine.path).buckets == 4
+    try:
+        issues_table(spark, fine.path, buckets=8)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a table was reopened with another bucket count")
+
+
+def test_one_bucket_holding_every_row_is_written_by_many_tasks(spark, small_dir):
+    issues = spark.read.schema(SHOP_ISSUES).parquet(f"{small_dir}/shop_issues.parquet")
+    one = issues_table(spark, scratch() + "/t", buckets=1)
+    # Adaptive execution would rightly merge this small input into one task; keep the planned tasks.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        merge_issue_batch(one, issues, "all")
+    finally:
+        spark.conf.set(key, before)
+    files = one.read().inputFiles()
+    assert len(files) > 1
+    assert sorted_rows(one.read()) == sorted_rows(current_deliveries(issues))
 
 
 def test_stream_keeps_newest_versions_across_restarts(spark, small_dir):
