@@ -12,6 +12,13 @@ ratio nor follows the ">= ratio" rule at exact ties.  So:
 
 The window only ever sees distinct demand values, so its partitions stay small
 even for a group holding a large share of all rows.
+
+When every group is known to be small - one title in one shop on one weekday
+has at most one row per issue day and estimate value - ``colocate=True``
+hash-partitions the rows by group once and counts, ranks and picks inside
+that partitioning: one shuffle instead of two.  The map-side count collapses
+almost nothing there anyway, since a group's rows arrive spread over every
+partition of the (shop, title, day) join.
 """
 
 from __future__ import annotations
@@ -22,15 +29,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def demand_distribution(demand: DataFrame, by: Sequence[str], weight: str | None = "n_rows") -> DataFrame:
+def demand_distribution(demand: DataFrame, by: Sequence[str], weight: str | None = "n_rows",
+                        colocate: bool = False) -> DataFrame:
     """Frequency and running share of each demand value per group.
 
     Returns ``by + [demand, n_obs, n_total, n_le]`` with one row per distinct
     demand value, plus one row with NULL ``demand`` for groups that have NULL
     demand rows.  ``n_total`` counts every row of the group, NULLs included;
-    ``n_le`` counts the rows with demand <= the row's value.
+    ``n_le`` counts the rows with demand <= the row's value.  ``colocate``: see
+    the module notes; only for groups of bounded size.
     """
     w = F.col(weight) if weight else F.lit(1)
+    if colocate and by:
+        demand = demand.repartition(*by)
     counts = demand.groupBy(*by, "demand").agg(F.sum(w).cast("long").alias("n_obs"))
     order = Window.partitionBy(*by).orderBy(F.col("demand").asc_nulls_first())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -64,7 +75,8 @@ def optimal_quantities(distribution: DataFrame, by: Sequence[str], ratios: Mappi
 
 
 def optimal_quantity(demand: DataFrame, by: Sequence[str], ratio: float,
-                     weight: str | None = "n_rows", name: str = "q_opt", nulls: str = "count") -> DataFrame:
+                     weight: str | None = "n_rows", name: str = "q_opt", nulls: str = "count",
+                     colocate: bool = False) -> DataFrame:
     """``by + [q_opt]``: one row per group that has at least one demand row.
 
     ``nulls="count"`` (the jobs' rule): NULL demand counts in the denominator
@@ -74,13 +86,13 @@ def optimal_quantity(demand: DataFrame, by: Sequence[str], ratio: float,
     gives the largest demand, and an empty ungrouped input gives 0.
     """
     if nulls == "count":
-        return optimal_quantities(demand_distribution(demand, by, weight), by, {name: ratio})
+        return optimal_quantities(demand_distribution(demand, by, weight, colocate), by, {name: ratio})
     if nulls != "error":
         raise ValueError(f"nulls must be 'count' or 'error', not {nulls!r}")
     checked = demand.withColumn(
         "demand", F.when(F.col("demand").isNotNull(), F.col("demand"))
                    .otherwise(F.raise_error(F.lit("demand contains NULL")).cast("long")))
-    dist = demand_distribution(checked, by, weight)
+    dist = demand_distribution(checked, by, weight, colocate)
     out = dist.groupBy(*by).agg(quantile_expr(ratio).alias("_q"), F.max("demand").alias("_max"))
     q = F.coalesce(F.col("_q"), F.col("_max"))
     if not by:

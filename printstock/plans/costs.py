@@ -28,7 +28,7 @@ def policy_expected_cost(shop_issues: DataFrame, lost_estimates: DataFrame, scen
                          start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """``q_opt``, the number of non-null demand rows and the expected cost at ``q_opt`` per group."""
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
-    dist = _with_quantity(qt.demand_distribution(demand, GROUP), scenario.ratio)
+    dist = _with_quantity(qt.demand_distribution(demand, GROUP, colocate=True), scenario.ratio)
     known = dist.groupBy(*GROUP).agg(F.first("q_opt").alias("q_opt"))
     cost = co.expected_cost_at_quantity(dist, GROUP, "q_opt", scenario.c_u, scenario.c_o).drop("q_opt")
     return (known.join(cost, GROUP, "left")
@@ -58,7 +58,7 @@ def cost_history(shop_issues: DataFrame, lost_estimates: DataFrame, scenario: Sc
                  start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Every demand row with its group's ``q_opt`` and the cost of actual supply and of the policy."""
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
-    policy = qt.optimal_quantity(demand, GROUP, scenario.ratio)
+    policy = qt.optimal_quantity(demand, GROUP, scenario.ratio, colocate=True)
     rows = demand.join(policy, GROUP, "left")
     return (dm.expand_rows(rows)
             .select("shop_id", "title_id", "issue_key", "weekday", "supply", "demand", "q_opt",
@@ -98,7 +98,7 @@ def backtest_policy(shop_issues: DataFrame, lost_estimates: DataFrame, scenario:
     pass ``versions="latest"`` for one row per delivery and newest version.
     """
     policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start),
-                                 GROUP, scenario.ratio)
+                                 GROUP, scenario.ratio, colocate=True)
     rows = backtest_rows(shop_issues, lost_estimates, policy, start_key, end_key, versions)
     return backtest_totals(rows, [], scenario)
 
@@ -113,7 +113,7 @@ def backtest_by_branch(shop_issues: DataFrame, lost_estimates: DataFrame, outlet
                        end_key: int = BACKTEST_END) -> DataFrame:
     """The backtest per branch and weekday, newest estimates."""
     policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start),
-                                 GROUP, scenario.ratio)
+                                 GROUP, scenario.ratio, colocate=True)
     rows = hi.attach_hierarchy(backtest_rows(shop_issues, lost_estimates, policy, start_key, end_key, "latest"),
                                outlets, "branch_id")
     return backtest_totals(rows, ["branch_id", "weekday"], scenario)

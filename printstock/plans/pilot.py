@@ -112,7 +112,7 @@ def plan_pilot(shop_issues: DataFrame, lost_estimates: DataFrame, outlets: DataF
     chosen = pilot_candidates(shop_issues, lost_estimates, outlets, branch_id, scenario, k)
     shops = chosen.select("shop_id", "rank")
     demand = hi.restrict_to_shops(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, HISTORY_START), shops)
-    policy = qt.optimal_quantity(demand, GROUP, scenario.ratio)
+    policy = qt.optimal_quantity(demand, GROUP, scenario.ratio, colocate=True)
     listing = shops.select(F.lit("pilot").alias("cohort_name"), "shop_id")
     costs = compare_periods(shop_issues, lost_estimates, listing, scenario).drop("cohort_name")
     return (policy.join(shops, "shop_id")

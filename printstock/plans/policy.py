@@ -32,7 +32,7 @@ def network_policy(shop_issues: DataFrame, lost_estimates: DataFrame, ratio: flo
                    versions: str = "latest") -> DataFrame:
     """``q_opt`` per (title_id, shop_id, weekday) over the whole network."""
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key, versions=versions)
-    return qt.optimal_quantity(demand, GROUP, ratio)
+    return qt.optimal_quantity(demand, GROUP, ratio, colocate=True)
 
 
 def network_policy_query(spark: SparkSession, tables_dir: str, start_key: int = HISTORY_START,
@@ -85,7 +85,7 @@ def demand_distribution(shop_issues: DataFrame, lost_estimates: DataFrame,
                         start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Frequency (``n_obs``, ``pmf``) and running share (``cdf``) of each demand value per group."""
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
-    return qt.distribution_table(qt.demand_distribution(demand, GROUP), GROUP)
+    return qt.distribution_table(qt.demand_distribution(demand, GROUP, colocate=True), GROUP)
 
 
 def demand_distribution_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def hierarchy_policy(shop_issues: DataFrame, lost_estimates: DataFrame, outlets:
     """Quantities per branch or wholesaler, every group of every unit in one job."""
     deliveries = hi.attach_hierarchy(dl.usable_deliveries(shop_issues, product_group, start_key), outlets, level)
     demand = dm.reconstruct_demand(deliveries, es.estimates(lost_estimates, versions, start_key))
-    return qt.optimal_quantity(demand, [level, *GROUP], ratio)
+    return qt.optimal_quantity(demand, [level, *GROUP], ratio, colocate=True)
 
 
 def branch_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def branch_weekday_distribution(shop_issues: DataFrame, lost_estimates: DataFram
                   .where(F.col("weekday") == F.lit(weekday)))
     deliveries = hi.restrict_to_shops(deliveries, hi.shops_of(outlets, "branch_id", branch_id))
     demand = dm.reconstruct_demand(deliveries, es.latest_estimates(lost_estimates, start_key, end_key))
-    return qt.demand_distribution(demand, ["title_id", "shop_id"])
+    return qt.demand_distribution(demand, ["title_id", "shop_id"], colocate=True)
 
 
 def branch_weekday_policy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def cohort_policy(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shops
     listing = hi.cohorts(pilot_shops).select("cohort_name", "shop_id")
     deliveries = hi.restrict_to_shops(dl.usable_deliveries(shop_issues, product_group, start_key), listing)
     demand = dm.reconstruct_demand(deliveries, es.latest_estimates(lost_estimates, start_key))
-    policy = qt.optimal_quantity(demand, GROUP, ratio)
+    policy = qt.optimal_quantity(demand, GROUP, ratio, colocate=True)
     return policy.join(listing, "shop_id").select("cohort_name", *GROUP, "q_opt")
 
 
@@ -188,10 +188,10 @@ def estimate_version_effect(shop_issues: DataFrame, lost_estimates: DataFrame, r
     The deliveries are de-duplicated once and feed both variants.
     """
     deliveries = dl.usable_deliveries(shop_issues, product_group, start_key)
-    latest = qt.optimal_quantity(
-        dm.reconstruct_demand(deliveries, es.latest_estimates(lost_estimates, start_key)), GROUP, ratio, name="q_latest")
-    every = qt.optimal_quantity(
-        dm.reconstruct_demand(deliveries, es.all_estimates(lost_estimates, start_key)), GROUP, ratio, name="q_all")
+    latest = qt.optimal_quantity(dm.reconstruct_demand(deliveries, es.latest_estimates(lost_estimates, start_key)),
+                                 GROUP, ratio, name="q_latest", colocate=True)
+    every = qt.optimal_quantity(dm.reconstruct_demand(deliveries, es.all_estimates(lost_estimates, start_key)),
+                                GROUP, ratio, name="q_all", colocate=True)
     return (latest.join(every, GROUP, "full")
             .select(*GROUP, "q_latest", "q_all",
                     (~F.col("q_latest").eqNullSafe(F.col("q_all"))).alias("differs")))
@@ -222,7 +222,7 @@ def scenario_policies(shop_issues: DataFrame, lost_estimates: DataFrame, cost_sc
     """
     scenarios = load_scenarios(cost_scenarios)
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
-    dist = qt.demand_distribution(demand, GROUP)
+    dist = qt.demand_distribution(demand, GROUP, colocate=True)
     if not scenarios:
         return dist.select(F.lit(None).cast("string").alias("scenario"), *GROUP,
                            F.lit(None).cast("long").alias("q_opt")).where(F.lit(False))

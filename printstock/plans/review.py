@@ -60,7 +60,7 @@ def scenario_backtest(shop_issues: DataFrame, lost_estimates: DataFrame, cost_sc
                                          "actual_cost double, policy_cost double, saving double, "
                                          "policy_cost_at_reference double")
     history = dm.demand_rows(shop_issues, lost_estimates, product_group, history_start)
-    quantities = qt.optimal_quantities(qt.demand_distribution(history, GROUP), GROUP,
+    quantities = qt.optimal_quantities(qt.demand_distribution(history, GROUP, colocate=True), GROUP,
                                        {f"_q{i}": s.ratio for i, s in enumerate(scenarios)})
     deliveries = dl.usable_deliveries(shop_issues, product_group, start_key, end_key)
     rows = dm.reconstruct_demand(deliveries, es.estimates(lost_estimates, versions, start_key, end_key))
@@ -195,7 +195,7 @@ def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio:
                       .drop("_v")
 
     demand = dm.reconstruct_demand(deliveries, estimates, on=[*KEY, "run"])
-    policy = qt.optimal_quantity(demand, ["run", *GROUP], ratio)
+    policy = qt.optimal_quantity(demand, ["run", *GROUP], ratio, colocate=True)
     prev = F.col("run") == F.lit("previous")
     cur = F.col("run") == F.lit("current")
     both = policy.groupBy(*GROUP).agg(

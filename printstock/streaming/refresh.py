@@ -95,7 +95,7 @@ def policy_of(state: PolicyState, buckets: list[int] | None = None) -> DataFrame
                   .where((F.col("product_group") == F.lit(state.product_group)) & F.col("weekday").isNotNull()))
     est = state.estimates.read(buckets).select(*EST_KEY, "lost_qty", "n_versions")
     demand = dm.reconstruct_demand(deliveries, est)
-    return (qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio)
+    return (qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio, colocate=True)
             .select(*[f.name for f in POLICY.fields]))
 
 
