@@ -169,7 +169,8 @@ def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio:
     Both runs share every shuffle: the current version of a delivery as of each
     moment is two maxima of one aggregate, the newest estimate as of each
     moment two maxima of one window, and the two distributions are one
-    distribution keyed by run.
+    distribution keyed by run, partitioned by group so that the comparison
+    runs where the quantities are.
     """
     as_of = F.timestamp_micros(F.lit(int(as_of_us)))
     issues = shop_issues
@@ -195,7 +196,9 @@ def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio:
                       .drop("_v")
 
     demand = dm.reconstruct_demand(deliveries, estimates, on=[*KEY, "run"])
-    policy = qt.optimal_quantity(demand, ["run", *GROUP], ratio, colocate=True)
+    # Partitioned by group alone, both runs of a group meet in one task: the
+    # distribution, the quantile and the comparison below need no more shuffles.
+    policy = qt.optimal_quantity(demand.repartition(*GROUP), ["run", *GROUP], ratio)
     prev = F.col("run") == F.lit("previous")
     cur = F.col("run") == F.lit("current")
     both = policy.groupBy(*GROUP).agg(
