@@ -23,7 +23,8 @@ from printstock.functions.newsvendor import nan_to_null
 KEY = ["shop_id", "title_id", "issue_key"]
 
 
-def _key_date(key: int) -> dt.date:
+def key_date(key: int) -> dt.date:
+    """The date of an integer ``yyyyMMdd`` key."""
     return dt.date(key // 10000, key // 100 % 100, key % 100)
 
 
@@ -34,9 +35,9 @@ def dated_versions(lost_estimates: DataFrame, start_key: int | None = None,
     # Bound the real date too: Parquet statistics can prune on it, but not on
     # the integer key computed from it.
     if start_key is not None:
-        df = df.where(F.col("issue_date") >= F.lit(_key_date(start_key)))
+        df = df.where(F.col("issue_date") >= F.lit(key_date(start_key)))
     if end_key is not None:
-        df = df.where(F.col("issue_date") < F.lit(_key_date(end_key)))
+        df = df.where(F.col("issue_date") < F.lit(key_date(end_key)))
     return df.select("shop_id", "title_id", date_to_key("issue_date").alias("issue_key"),
                      nan_to_null("lost_qty").alias("lost_qty"), "estimated_at")
 

@@ -7,7 +7,8 @@ from printstock.plans.common_sql import (
 
 _G = "title_id, shop_id, weekday"
 
-_POLICY = f"""WITH {current_deliveries("issue_key >= 20230701")},
+# The network policy as CTEs (``deliveries``, ``demand_rows``, ``costs``, ``policy``), for further CTEs to follow.
+NETWORK_POLICY_CTES = f"""WITH {current_deliveries("issue_key >= 20230701")},
 {NEWEST_ESTIMATES},
 {DEMAND_ROWS},
 {running_counts("demand_rows", _G)},
@@ -16,7 +17,7 @@ policy AS (
   SELECT title_id, shop_id, weekday, {quantile("(SELECT ratio FROM costs)")} AS q_opt
   FROM counted GROUP BY title_id, shop_id, weekday)"""
 
-POLICY_EXPECTED_COST_SQL = f"""{_POLICY}
+POLICY_EXPECTED_COST_SQL = f"""{NETWORK_POLICY_CTES}
 SELECT p.title_id, p.shop_id, p.weekday, p.q_opt, count(r.demand) AS n_obs,
        CASE WHEN p.q_opt IS NOT NULL THEN
          (SELECT c_u FROM costs) * avg(greatest(r.demand - p.q_opt, 0)) FILTER (WHERE r.demand IS NOT NULL)
@@ -39,13 +40,13 @@ SELECT g.title_id, g.shop_id, g.weekday, CAST(g.q AS BIGINT) AS q,
 FROM grid g JOIN known k USING (title_id, shop_id, weekday)
 GROUP BY g.title_id, g.shop_id, g.weekday, g.q"""
 
-COST_HISTORY_SQL = f"""{_POLICY}
+COST_HISTORY_SQL = f"""{NETWORK_POLICY_CTES}
 SELECT r.shop_id, r.title_id, r.issue_key, r.weekday, r.supply, r.demand, p.q_opt,
        {cost_at("r.supply", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS actual_cost,
        {cost_at("p.q_opt", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS policy_cost
 FROM demand_rows r LEFT JOIN policy p USING (title_id, shop_id, weekday)"""
 
-BACKTEST_POLICY_SQL = f"""{_POLICY},
+BACKTESTNETWORK_POLICY_CTES_SQL = f"""{NETWORK_POLICY_CTES},
 all_versions AS (
   SELECT shop_id, title_id,
          CAST(year(issue_date) * 10000 + month(issue_date) * 100 + day(issue_date) AS INTEGER) AS issue_key,
@@ -66,7 +67,7 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE q_opt IS NULL) AS uncovered_rows
        coalesce(sum(actual_cost), 0) AS actual_cost, coalesce(sum(policy_cost), 0) AS policy_cost
 FROM costed"""
 
-BACKTEST_BY_BRANCH_SQL = f"""{_POLICY},
+BACKTEST_BY_BRANCH_SQL = f"""{NETWORK_POLICY_CTES},
 costed AS (
   SELECT o.branch_id, r.weekday, p.q_opt,
          {cost_at("r.supply", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS actual_cost,

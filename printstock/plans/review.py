@@ -7,6 +7,11 @@
 * ``demand_weekday_profile`` gives, per shop and title, the share of demand and
   of supply falling on each weekday, so shops whose order pattern misses their
   demand pattern stand out.
+* ``service_level_by_branch`` checks the policy against its own target: the
+  share of test rows whose demand the quantity covers should be near the
+  critical ratio; actual deliveries are measured the same way.
+* ``print_run_plan`` sums the network quantities per title and weekday - the
+  copies to print - beside the copies delivered per issue so far.
 * ``policy_change_log`` lists the quantities that differ between the policy as
   the tables stood at an earlier moment and the policy now, for the field team.
   Both runs come from one shuffle of each input table.
@@ -14,6 +19,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +29,10 @@ from printstock.operators import costs as co
 from printstock.operators import demand as dm
 from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
+from printstock.operators import hierarchy as hi
 from printstock.operators import quantile as qt
 from printstock.operators.scenarios import get_scenario, load_scenarios
-from printstock.plans.costs import BACKTEST_END, BACKTEST_START
+from printstock.plans.costs import BACKTEST_END, BACKTEST_START, backtest_rows
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
 from printstock.sources.tables import Tables
 
@@ -104,6 +112,70 @@ def scenario_backtest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_backtest(t.shop_issues, t.lost_estimates, t.cost_scenarios)
 
 
+def in_stock_share(quantity: str, weight: str = "n_rows") -> Column:
+    """Aggregate: weighted share of rows with ``quantity >= demand``, over rows where both are known."""
+    known = F.col(quantity).isNotNull() & F.col("demand").isNotNull()
+    covered = F.sum(F.when(known & (F.col(quantity) >= F.col("demand")), F.col(weight)).otherwise(0))
+    return covered / F.sum(F.when(known, F.col(weight)))
+
+
+def service_level_by_branch(shop_issues: DataFrame, lost_estimates: DataFrame, outlets: DataFrame, ratio: float,
+                            history_start: int = HISTORY_START, start_key: int = BACKTEST_START,
+                            end_key: int = BACKTEST_END) -> DataFrame:
+    """Per branch and weekday of the test period: rows, the target, and the realised in-stock shares.
+
+    The newsvendor quantity is the demand quantile at the critical ratio, so
+    over fresh data ``policy_in_stock`` (the weighted share of rows with
+    ``q_opt >= demand``) should lie near ``target_ratio``; far below means the
+    history understates demand.  ``actual_in_stock`` measures the deliveries
+    made.  Test rows use the newest estimates; shares are NULL where no row has
+    both values.
+    """
+    policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start),
+                                 GROUP, ratio, colocate=True)
+    rows = hi.attach_hierarchy(backtest_rows(shop_issues, lost_estimates, policy, start_key, end_key, "latest"),
+                               outlets, "branch_id")
+    return rows.groupBy("branch_id", "weekday").agg(
+        F.sum("n_rows").cast("long").alias("rows"), F.lit(float(ratio)).alias("target_ratio"),
+        in_stock_share("supply").alias("actual_in_stock"), in_stock_share("q_opt").alias("policy_in_stock"))
+
+
+def service_level_by_branch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return service_level_by_branch(t.shop_issues, t.lost_estimates, t.outlets,
+                                   get_scenario(t.cost_scenarios, SCENARIO).ratio)
+
+
+def print_run_plan(shop_issues: DataFrame, lost_estimates: DataFrame, ratio: float,
+                   start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
+    """Per (title_id, weekday): shops with a quantity, the policy's total copies, and delivered copies per issue.
+
+    ``mean_supply`` is the mean over issue days of the copies delivered to all
+    shops that day (current delivery versions, from ``start_key``);
+    ``change_pct`` is ``(policy_copies - mean_supply) / mean_supply * 100``.
+    Both sides are two-level aggregates (per shop, then per title), so a title
+    delivered to every shop is summed in partial aggregates, not in one task.
+    """
+    deliveries = dl.usable_deliveries(shop_issues, product_group, start_key)
+    demand = dm.reconstruct_demand(deliveries, es.latest_estimates(lost_estimates, start_key))
+    policy = qt.optimal_quantity(demand, GROUP, ratio, colocate=True)
+    planned = policy.groupBy("title_id", "weekday").agg(
+        F.count("q_opt").alias("shops"), F.coalesce(F.sum("q_opt"), F.lit(0)).cast("long").alias("policy_copies"))
+    delivered = (deliveries.groupBy("title_id", "weekday", "issue_key").agg(F.sum("supply").alias("_day"))
+                 .groupBy("title_id", "weekday")
+                 .agg(F.count(F.lit(1)).alias("issues"), F.avg("_day").alias("mean_supply")))
+    change = F.when(F.col("mean_supply") != 0,
+                    (F.col("policy_copies") - F.col("mean_supply")) / F.col("mean_supply") * F.lit(100.0))
+    return (planned.join(delivered, ["title_id", "weekday"], "left")
+            .select("title_id", "weekday", "shops", "policy_copies", "issues", "mean_supply",
+                    change.alias("change_pct")))
+
+
+def print_run_plan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return print_run_plan(t.shop_issues, t.lost_estimates, get_scenario(t.cost_scenarios, SCENARIO).ratio)
+
+
 def demand_weekday_profile(shop_issues: DataFrame, lost_estimates: DataFrame,
                            start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Per (shop_id, title_id, weekday): rows, demand and supply, and each one's share of the week.
@@ -138,15 +210,18 @@ def demand_weekday_profile_query(spark: SparkSession, tables_dir: str) -> DataFr
     return demand_weekday_profile(t.shop_issues, t.lost_estimates)
 
 
-def weeks_before_last_load(shop_issues: DataFrame, weeks: int = CHANGE_WEEKS) -> int:
-    """Microseconds since the epoch, ``weeks`` weeks before the newest ``loaded_at``.
+def weeks_before_last_issue(shop_issues: DataFrame, weeks: int = CHANGE_WEEKS) -> int:
+    """Microseconds since the epoch of 00:00 UTC, ``weeks`` weeks before the last issue day.
 
-    One aggregate over one column; only the value reaches the driver.
+    Late loads trail the issue calendar by months, so a run date is taken from
+    the issue days, not from the newest load.  One aggregate over one column;
+    only the value reaches the driver.
     """
-    row = shop_issues.agg(F.unix_micros(F.max("loaded_at")).alias("m")).collect()[0]
-    if row.m is None:
+    row = shop_issues.agg(F.max("issue_key").alias("k")).collect()[0]
+    if row.k is None:
         raise ValueError("shop_issues is empty")
-    return int(row.m) - weeks * 7 * 86_400 * 1_000_000
+    day = es.key_date(int(row.k)) - dt.timedelta(weeks=weeks)
+    return (day - dt.date(1970, 1, 1)).days * 86_400 * 1_000_000
 
 
 def _runs(previous: Column, current: Column) -> Column:
@@ -215,7 +290,7 @@ def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio:
 
 
 def policy_change_log_query(spark: SparkSession, tables_dir: str, weeks: int = CHANGE_WEEKS) -> DataFrame:
-    """The current network policy against the one run ``weeks`` weeks before the newest load."""
+    """The current network policy against the one run ``weeks`` weeks before the last issue day."""
     t = Tables(spark, tables_dir)
     ratio = get_scenario(t.cost_scenarios, SCENARIO).ratio
-    return policy_change_log(t.shop_issues, t.lost_estimates, ratio, weeks_before_last_load(t.shop_issues, weeks))
+    return policy_change_log(t.shop_issues, t.lost_estimates, ratio, weeks_before_last_issue(t.shop_issues, weeks))

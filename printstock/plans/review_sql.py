@@ -3,6 +3,7 @@
 from printstock.plans.common_sql import (
     DEMAND_ROWS, NEWEST_ESTIMATES, SUPPLY_CHAIN_COSTS, cost_at, current_deliveries, quantile, running_counts,
 )
+from printstock.plans.costs_sql import NETWORK_POLICY_CTES
 
 _G = "title_id, shop_id, weekday"
 
@@ -33,6 +34,32 @@ SELECT scenario, c_u, c_o, ratio, count(*) AS rows, count(*) FILTER (WHERE q IS
        coalesce(sum(reference_cost), 0) AS policy_cost_at_reference
 FROM costed GROUP BY scenario, c_u, c_o, ratio"""
 
+SERVICE_LEVEL_BY_BRANCH_SQL = f"""{NETWORK_POLICY_CTES},
+test_rows AS (
+  SELECT o.branch_id, r.weekday, r.supply, r.demand, p.q_opt
+  FROM demand_rows r
+  JOIN outlets o ON r.shop_id = o.shop_id AND o.branch_id IS NOT NULL
+  LEFT JOIN policy p ON p.title_id = r.title_id AND p.shop_id = r.shop_id AND p.weekday = r.weekday
+  WHERE r.issue_key >= 20240101 AND r.issue_key < 20250101)
+SELECT branch_id, weekday, count(*) AS rows, (SELECT ratio FROM costs) AS target_ratio,
+       avg(CASE WHEN supply >= demand THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE supply IS NOT NULL AND demand IS NOT NULL) AS actual_in_stock,
+       avg(CASE WHEN q_opt >= demand THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE q_opt IS NOT NULL AND demand IS NOT NULL) AS policy_in_stock
+FROM test_rows GROUP BY branch_id, weekday"""
+
+PRINT_RUN_PLAN_SQL = f"""{NETWORK_POLICY_CTES},
+planned AS (
+  SELECT title_id, weekday, count(q_opt) AS shops, coalesce(sum(q_opt), 0) AS policy_copies
+  FROM policy GROUP BY title_id, weekday),
+per_issue AS (
+  SELECT title_id, weekday, issue_key, sum(supply) AS supply FROM deliveries GROUP BY title_id, weekday, issue_key),
+delivered AS (
+  SELECT title_id, weekday, count(*) AS issues, avg(supply) AS mean_supply FROM per_issue GROUP BY title_id, weekday)
+SELECT p.title_id, p.weekday, p.shops, CAST(p.policy_copies AS BIGINT) AS policy_copies, d.issues, d.mean_supply,
+       CASE WHEN d.mean_supply <> 0 THEN (p.policy_copies - d.mean_supply) / d.mean_supply * 100 END AS change_pct
+FROM planned p LEFT JOIN delivered d ON p.title_id = d.title_id AND p.weekday = d.weekday"""
+
 DEMAND_WEEKDAY_PROFILE_SQL = f"""WITH {current_deliveries("issue_key >= 20230701")},
 {NEWEST_ESTIMATES},
 {DEMAND_ROWS},
@@ -84,7 +111,9 @@ def _policy_run(name: str, load_cut: str, estimate_cut: str) -> str:
 
 
 POLICY_CHANGE_LOG_SQL = f"""WITH {SUPPLY_CHAIN_COSTS},
-cutoff AS (SELECT max(loaded_at) - INTERVAL 28 DAY AS t FROM shop_issues),
+cutoff AS (
+  SELECT CAST(strptime(CAST(max(issue_key) AS VARCHAR), '%Y%m%d') - INTERVAL 28 DAY AS TIMESTAMPTZ) AS t
+  FROM shop_issues),
 {_policy_run("prev", "loaded_at <= (SELECT t FROM cutoff)", "estimated_at <= (SELECT t FROM cutoff)")},
 {_policy_run("cur", "TRUE", "TRUE")}
 SELECT coalesce(c.title_id, p.title_id) AS title_id, coalesce(c.shop_id, p.shop_id) AS shop_id,

@@ -11,6 +11,8 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (review.scenario_backtest_query, review_sql.SCENARIO_BACKTEST_SQL),
+    (review.service_level_by_branch_query, review_sql.SERVICE_LEVEL_BY_BRANCH_SQL),
+    (review.print_run_plan_query, review_sql.PRINT_RUN_PLAN_SQL),
     (review.demand_weekday_profile_query, review_sql.DEMAND_WEEKDAY_PROFILE_SQL),
     (review.policy_change_log_query, review_sql.POLICY_CHANGE_LOG_SQL),
 ]
@@ -84,3 +86,10 @@ def test_scenario_backtest_prices_every_scenario_once(spark):
     assert got["supply_chain"].saving == pytest.approx(2.0)
     assert got["supply_chain"].policy_cost_at_reference == pytest.approx(1.0)
     assert got["b"].policy_cost_at_reference == pytest.approx(0.0)
+
+
+def test_in_stock_share_weights_rows_and_skips_unknowns(spark):
+    df = spark.createDataFrame([(5, 4, 1), (3, 4, 2), (None, 4, 7), (4, None, 9), (4, 4, 1)],
+                               "q long, demand long, n_rows long")
+    got = df.agg(review.in_stock_share("q").alias("s")).collect()[0].s
+    assert got == pytest.approx(2 / 4)      # covered weights 1 + 1 of known weights 1 + 2 + 1
