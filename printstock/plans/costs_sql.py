@@ -46,7 +46,7 @@ SELECT r.shop_id, r.title_id, r.issue_key, r.weekday, r.supply, r.demand, p.q_op
        {cost_at("p.q_opt", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS policy_cost
 FROM demand_rows r LEFT JOIN policy p USING (title_id, shop_id, weekday)"""
 
-BACKTESTNETWORK_POLICY_CTES_SQL = f"""{NETWORK_POLICY_CTES},
+BACKTEST_POLICY_SQL = f"""{NETWORK_POLICY_CTES},
 all_versions AS (
   SELECT shop_id, title_id,
          CAST(year(issue_date) * 10000 + month(issue_date) * 100 + day(issue_date) AS INTEGER) AS issue_key,
