@@ -224,13 +224,6 @@ def weeks_before_last_issue(shop_issues: DataFrame, weeks: int = CHANGE_WEEKS) -
     return (day - dt.date(1970, 1, 1)).days * 86_400 * 1_000_000
 
 
-def _runs(previous: Column, current: Column) -> Column:
-    """An array of (run, value) pairs without the NULL values, for ``inline``."""
-    pairs = F.array(F.struct(F.lit("previous").alias("run"), previous.alias("_v")),
-                    F.struct(F.lit("current").alias("run"), current.alias("_v")))
-    return F.filter(pairs, lambda p: p["_v"].isNotNull())
-
-
 def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio: float, as_of_us: int,
                       start_key: int | None = HISTORY_START, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Quantities that differ between the policy as of ``as_of_us`` and the policy now.
@@ -241,36 +234,36 @@ def policy_change_log(shop_issues: DataFrame, lost_estimates: DataFrame, ratio:
     differs, with ``status``: ``new`` (no earlier quantity row), ``dropped``
     (no current row) or ``changed``; ``change`` is current minus previous.
 
-    Both runs share every shuffle: the current version of a delivery as of each
-    moment is two maxima of one aggregate, the newest estimate as of each
-    moment two maxima of one window, and the two distributions are one
-    distribution keyed by run, partitioned by group so that the comparison
-    runs where the quantities are.
+    Every input row is tagged with the runs that see it (a load before the
+    cut-off belongs to both) before anything is shuffled; deduplication,
+    newest estimates and their join then run per (shop, title, day, run) on one
+    partitioning, so each table is scanned once and the join needs no
+    exchange.  The demand rows then move once, by group, so the distribution,
+    the quantile and the comparison run where the rows are.
     """
     as_of = F.timestamp_micros(F.lit(int(as_of_us)))
+
+    def runs_of(ts: str) -> Column:
+        """The runs that see a row stamped ``ts``: both up to the cut-off, the current one after it."""
+        return (F.when(F.col(ts) <= as_of, F.array(F.lit("previous"), F.lit("current")))
+                 .otherwise(F.array(F.lit("current"))))
+
     issues = shop_issues
     if start_key is not None:
         issues = issues.where(F.col("issue_key") >= F.lit(start_key))
-    version = dl.version_order()
-    loads = issues.groupBy(*KEY).agg(
-        F.max(F.when(F.col("loaded_at") <= as_of, version)).alias("_prev"),
-        F.max(version).alias("_cur"))
-    deliveries = (loads.select(*KEY, F.inline(_runs(F.col("_prev"), F.col("_cur"))))
+    deliveries = (issues.select(*KEY, *dl.VALUE_COLUMNS, F.explode(runs_of("loaded_at")).alias("run"))
+                  .groupBy(*KEY, "run").agg(F.max(dl.version_order()).alias("_v"))
                   .select(*KEY, "run", *[F.col("_v." + c).alias(c) for c in dl.VALUE_COLUMNS])
                   .where((F.col("product_group") == F.lit(product_group)) & F.col("weekday").isNotNull()))
 
     versions = (es.dated_versions(lost_estimates, start_key).where(F.col("estimated_at").isNotNull())
-                .groupBy(*KEY, "estimated_at", "lost_qty").agg(F.count(F.lit(1)).alias("n_versions")))
-    by_key = Window.partitionBy(*KEY)
-    newest = versions.select(
-        *KEY, "lost_qty", "n_versions",
-        F.when(F.col("estimated_at") == F.max(F.when(F.col("estimated_at") <= as_of, F.col("estimated_at")))
-               .over(by_key), F.lit(True)).alias("_prev"),
-        F.when(F.col("estimated_at") == F.max("estimated_at").over(by_key), F.lit(True)).alias("_cur"))
-    estimates = newest.select(*KEY, "lost_qty", "n_versions", F.inline(_runs(F.col("_prev"), F.col("_cur")))) \
-                      .drop("_v")
-
-    demand = dm.reconstruct_demand(deliveries, estimates, on=[*KEY, "run"])
+                .select("*", F.explode(runs_of("estimated_at")).alias("run"))
+                .groupBy(*KEY, "run", "estimated_at", "lost_qty").agg(F.count(F.lit(1)).alias("n_versions")))
+    newest = (versions.withColumn("_newest", F.max("estimated_at").over(Window.partitionBy(*KEY, "run")))
+              .where(F.col("estimated_at") == F.col("_newest"))
+              .select(*KEY, "run", "lost_qty", "n_versions"))
+
+    demand = dm.reconstruct_demand(deliveries, newest, on=[*KEY, "run"])
     # Partitioned by group alone, both runs of a group meet in one task: the
     # distribution, the quantile and the comparison below need no more shuffles.
     policy = qt.optimal_quantity(demand.repartition(*GROUP), ["run", *GROUP], ratio)
