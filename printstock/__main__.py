@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from printstock.plans import costs, ingestion, pilot, policy, prices, validation
+from printstock.plans import costs, ingestion, pilot, policy, prices, review, validation
 from printstock.session import build_session
 
 JOBS = {
@@ -33,6 +33,11 @@ JOBS = {
     "cost_history": costs.cost_history_query,
     "backtest_policy": costs.backtest_policy_query,
     "backtest_by_branch": costs.backtest_by_branch_query,
+    "scenario_backtest": review.scenario_backtest_query,
+    "service_level_by_branch": review.service_level_by_branch_query,
+    "print_run_plan": review.print_run_plan_query,
+    "demand_weekday_profile": review.demand_weekday_profile_query,
+    "policy_change_log": review.policy_change_log_query,
     "shop_scorecard": pilot.shop_scorecard_query,
     "top_cost_shops": pilot.top_cost_shops_query,
     "pilot_candidates": pilot.pilot_candidates_query,

@@ -28,6 +28,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from printstock.operators.demand import expand_weighted
+
 
 def demand_distribution(demand: DataFrame, by: Sequence[str], weight: str | None = "n_rows",
                         colocate: bool = False) -> DataFrame:
@@ -123,9 +125,3 @@ def approximate_quantity(demand: DataFrame, by: Sequence[str], ratio: float,
     q = (F.when(F.col("_q") < sentinel, F.col("_q"))
           .when(F.col("_m") / F.col("_n") >= F.lit(ratio - rank_error), F.col("_max")))
     return agg.select(*by, q.cast("long").alias("q_opt"))
-
-
-def expand_weighted(weighted: DataFrame, weight: str = "n_rows") -> DataFrame:
-    """One row per represented input row (a generator inside the map task)."""
-    return (weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
-                    .drop("_copy"))

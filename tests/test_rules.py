@@ -169,3 +169,11 @@ def test_single_series_variant(spark):
     assert qt.optimal_quantity(empty, [], 0.5).first().q_opt is None
     with pytest.raises(Exception):
         q([1, None, 3], 0.5)
+
+
+def test_weighted_rows_expand_exactly_and_heavy_rows_are_cut(spark):
+    df = spark.createDataFrame([(1, 1), (2, 7), (3, 3), (4, 10), (5, 25_003)], "k int, n_rows long")
+    small = dm.expand_weighted(df, chunk=3).groupBy("k").count()
+    assert sorted(tuple(r) for r in small.collect()) == [(1, 1), (2, 7), (3, 3), (4, 10), (5, 25_003)]
+    assert dm.expand_rows(df).count() == 1 + 7 + 3 + 10 + 25_003
+    assert "n_rows" not in dm.expand_rows(df).columns

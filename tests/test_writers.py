@@ -19,3 +19,14 @@ def test_unmatched_shop_report(spark, small_dir):
     out = tempfile.mkdtemp(prefix="printstock-test-") + "/report"
     report = validation.write_unmatched_shops_report(spark, small_dir, out)
     assert sorted(report.collect()) == sorted(validation.unmatched_shops_query(spark, small_dir).collect())
+
+
+def test_command_line_runner_writes_a_job(spark, small_dir):
+    from printstock.__main__ import JOBS, main
+    from printstock.plans import review
+
+    out = tempfile.mkdtemp(prefix="printstock-test-") + "/plan"
+    assert main(["print_run_plan", "--tables", small_dir, "--out", out]) == 0
+    want = review.print_run_plan_query(spark, small_dir)
+    assert sorted(spark.read.parquet(out).select(*want.columns).collect()) == sorted(want.collect())
+    assert {"scenario_backtest", "policy_change_log", "network_policy"} <= set(JOBS)
