@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from printstock.operators import density as kd
@@ -68,3 +69,27 @@ def test_plan_pilot_is_the_candidates_with_their_network_quantities(spark, mid_d
     network = policy.network_policy_query(spark, mid_dir).where(F.col("shop_id").isin(list(chosen)))
     want = sorted((r.shop_id, r.title_id, r.weekday, r.q_opt) for r in network.collect())
     assert sorted((r.shop_id, r.title_id, r.weekday, r.q_opt) for r in rows) == want
+
+
+def test_joint_posterior_density_integrates_to_one(spark, mid_dir):
+    joint = prices.posterior_joint_density(Tables(spark, mid_dir).ticket_prices).toPandas()
+    assert len(joint)
+    for _, g in joint.groupby(ROUTE):
+        table = g.pivot_table(index="sigma", columns="mu", values="density").sort_index().sort_index(axis=1)
+        inner = np.trapezoid(table.to_numpy(), table.columns.to_numpy(), axis=1)
+        assert np.trapezoid(inner, table.index.to_numpy()) == pytest.approx(1.0, abs=0.02)
+
+
+def test_predictive_density_check_puts_replicates_beside_the_observed_curve(spark, mid_dir):
+    tickets = Tables(spark, mid_dir).ticket_prices
+    check = prices.predictive_density_check(tickets, draws=7).toPandas()
+    observed = check[check.series == "observed"].sort_values([*ROUTE, "x"])
+    direct = prices.price_density(tickets).toPandas().sort_values([*ROUTE, "x"])
+    assert np.allclose(observed.density.to_numpy(), direct.density.to_numpy(), rtol=1e-12, atol=0)
+    reps = check[check.series == "replicate"]
+    per_route = reps.groupby(ROUTE).draw.nunique()
+    assert len(per_route) and (per_route == 7).all()
+    assert (reps.density >= 0).all()
+    means = prices.imputed_prices(tickets).groupBy(*ROUTE).agg(F.avg("price").alias("m")).toPandas()
+    merged = check.drop_duplicates(ROUTE).merge(means, on=ROUTE)
+    assert np.allclose(merged.observed_mean, merged.m)
