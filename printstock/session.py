@@ -12,8 +12,10 @@ def build_session(master: str | None = None, app_name: str = "printstock",
     """A session with the settings the jobs are written for.
 
     Adaptive query execution re-plans joins and coalesces shuffle partitions at
-    run time, and splits skewed join partitions.  Timestamps are handled in UTC.
-    On a cluster leave ``master`` unset and let the launcher decide.
+    run time, and splits skewed join partitions.  Shuffle partitions are
+    coalesced towards 256 MB each, so a generous ``shuffle_partitions`` costs
+    little on small inputs.  Timestamps are handled in UTC.  On a cluster leave
+    ``master`` unset and let the launcher decide.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "printstock",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
