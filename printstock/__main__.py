@@ -34,6 +34,7 @@ JOBS = {
     "backtest_policy": costs.backtest_policy_query,
     "backtest_by_branch": costs.backtest_by_branch_query,
     "scenario_backtest": review.scenario_backtest_query,
+    "backtest_by_month": review.backtest_by_month_query,
     "service_level_by_branch": review.service_level_by_branch_query,
     "print_run_plan": review.print_run_plan_query,
     "demand_weekday_profile": review.demand_weekday_profile_query,

@@ -7,6 +7,8 @@
 * ``demand_weekday_profile`` gives, per shop and title, the share of demand and
   of supply falling on each weekday, so shops whose order pattern misses their
   demand pattern stand out.
+* ``backtest_by_month`` spreads the test year's actual and policy cost over
+  issue months, to see when the policy would have saved.
 * ``service_level_by_branch`` checks the policy against its own target: the
   share of test rows whose demand the quantity covers should be near the
   critical ratio; actual deliveries are measured the same way.
@@ -31,8 +33,8 @@ from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
 from printstock.operators import hierarchy as hi
 from printstock.operators import quantile as qt
-from printstock.operators.scenarios import get_scenario, load_scenarios
-from printstock.plans.costs import BACKTEST_END, BACKTEST_START, backtest_rows
+from printstock.operators.scenarios import Scenario, get_scenario, load_scenarios
+from printstock.plans.costs import BACKTEST_END, BACKTEST_START, backtest_rows, backtest_totals
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
 from printstock.sources.tables import Tables
 
@@ -112,6 +114,28 @@ def scenario_backtest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_backtest(t.shop_issues, t.lost_estimates, t.cost_scenarios)
 
 
+def backtest_by_month(shop_issues: DataFrame, lost_estimates: DataFrame, scenario: Scenario,
+                      history_start: int = HISTORY_START, start_key: int = BACKTEST_START,
+                      end_key: int = BACKTEST_END) -> DataFrame:
+    """Per issue month (``yyyyMM``) of the test period: rows, uncovered rows, actual and policy cost, saving.
+
+    Newest estimates; the policy is the network policy from ``history_start``.
+    The month is computed from the integer key, so the sums are one partial
+    aggregation over at most twelve groups per map task.
+    """
+    policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start),
+                                 GROUP, scenario.ratio, colocate=True)
+    rows = backtest_rows(shop_issues, lost_estimates, policy, start_key, end_key, "latest")
+    month = (F.col("issue_key") / 100).cast("int").alias("issue_month")
+    totals = backtest_totals(rows.withColumn("issue_month", month), ["issue_month"], scenario)
+    return totals.withColumn("saving", F.col("actual_cost") - F.col("policy_cost"))
+
+
+def backtest_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return backtest_by_month(t.shop_issues, t.lost_estimates, get_scenario(t.cost_scenarios, SCENARIO))
+
+
 def in_stock_share(quantity: str, weight: str = "n_rows") -> Column:
     """Aggregate: weighted share of rows with ``quantity >= demand``, over rows where both are known."""
     known = F.col(quantity).isNotNull() & F.col("demand").isNotNull()

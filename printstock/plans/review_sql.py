@@ -34,6 +34,19 @@ SELECT scenario, c_u, c_o, ratio, count(*) AS rows, count(*) FILTER (WHERE q IS
        coalesce(sum(reference_cost), 0) AS policy_cost_at_reference
 FROM costed GROUP BY scenario, c_u, c_o, ratio"""
 
+BACKTEST_BY_MONTH_SQL = f"""{NETWORK_POLICY_CTES},
+costed AS (
+  SELECT CAST(floor(r.issue_key / 100) AS INTEGER) AS issue_month, p.q_opt,
+         {cost_at("r.supply", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS actual_cost,
+         {cost_at("p.q_opt", "r.demand", "(SELECT c_u FROM costs)", "(SELECT c_o FROM costs)")} AS policy_cost
+  FROM demand_rows r
+  LEFT JOIN policy p ON p.title_id = r.title_id AND p.shop_id = r.shop_id AND p.weekday = r.weekday
+  WHERE r.issue_key >= 20240101 AND r.issue_key < 20250101)
+SELECT issue_month, count(*) AS rows, count(*) FILTER (WHERE q_opt IS NULL) AS uncovered_rows,
+       coalesce(sum(actual_cost), 0) AS actual_cost, coalesce(sum(policy_cost), 0) AS policy_cost,
+       coalesce(sum(actual_cost), 0) - coalesce(sum(policy_cost), 0) AS saving
+FROM costed GROUP BY issue_month"""
+
 SERVICE_LEVEL_BY_BRANCH_SQL = f"""{NETWORK_POLICY_CTES},
 test_rows AS (
   SELECT o.branch_id, r.weekday, r.supply, r.demand, p.q_opt

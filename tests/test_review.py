@@ -11,6 +11,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (review.scenario_backtest_query, review_sql.SCENARIO_BACKTEST_SQL),
+    (review.backtest_by_month_query, review_sql.BACKTEST_BY_MONTH_SQL),
     (review.service_level_by_branch_query, review_sql.SERVICE_LEVEL_BY_BRANCH_SQL),
     (review.print_run_plan_query, review_sql.PRINT_RUN_PLAN_SQL),
     (review.demand_weekday_profile_query, review_sql.DEMAND_WEEKDAY_PROFILE_SQL),
