@@ -68,6 +68,14 @@ def newest_counts(rows: DataFrame) -> DataFrame:
             .select(*[f.name for f in ESTIMATES.fields]))
 
 
+def touched_buckets(state: PolicyState, issues: DataFrame, estimates: DataFrame) -> tuple[list[int], list[int]]:
+    """Buckets touched by a batch's deliveries and by its estimates, found in one job."""
+    tagged = (issues.select(state.deliveries.bucket_of().alias("b"), F.lit(0).alias("t"))
+              .unionByName(estimates.select(state.estimates.bucket_of().alias("b"), F.lit(1).alias("t")))
+              .distinct().collect())
+    return sorted(r.b for r in tagged if r.t == 0), sorted(r.b for r in tagged if r.t == 1)
+
+
 def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, batch_id: str) -> list[int]:
     """Fold one batch of raw delivery loads and raw estimates into the state; returns touched buckets."""
     new_issues = issues.where(F.col("issue_key") >= F.lit(state.start_key)).select(*[f.name for f in SHOP_ISSUES.fields])
@@ -75,8 +83,7 @@ def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, bat
                .select("shop_id", "title_id", date_to_key("issue_date").alias("issue_key"), "estimated_at",
                        nan_to_null("lost_qty").alias("lost_qty"), F.lit(1).cast("long").alias("n_versions"))
                .where(F.col("issue_key") >= F.lit(state.start_key)))
-    t_issue = state.deliveries.touched(new_issues)
-    t_est = state.estimates.touched(new_est)
+    t_issue, t_est = touched_buckets(state, new_issues, new_est)
     touched = sorted(set(t_issue) | set(t_est))
     if batch_id not in state.deliveries.applied_batches() and t_issue:
         merged = current_deliveries(state.deliveries.read(t_issue).unionByName(new_issues))
