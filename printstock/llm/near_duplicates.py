@@ -11,6 +11,9 @@
    group's largest confirmed class meet all other blocks.  No pair of candidates
    that could join two classes is left out, and a block reports at most one link per
    member.
+
+Joins whose sides grow with the documents are merge joins at every size, so a plan
+that works on a small table is the plan of a large one.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ def bucket_links(buckets: DataFrame) -> DataFrame:
     """(a, b) for every ``id`` and the smallest id that shares one of its ``key`` values."""
     leaders = (buckets.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
                .where("b < last").select("key", "b"))
-    return buckets.join(leaders, "key").where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    return buckets.join(leaders.hint("merge"), "key").where("id > b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -133,10 +136,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         _sign, "id long, n_shingles long, set_a long, set_b long, bands array<long>"), "shingle-sets")
     copies = (sets.where("n_shingles > 0 and id is not null").groupBy("n_shingles", "set_a", "set_b")
               .agg(F.min("id").alias("first")))
-    same = sets.drop("bands").join(copies, ["n_shingles", "set_a", "set_b"], "left")
+    same = sets.drop("bands").join(copies.hint("merge"), ["n_shingles", "set_a", "set_b"], "left")
     same = stored(same.select("id", "n_shingles", "first"), "copies")
     alone = same.where("id = first").select("id")
-    buckets = sets.where("n_shingles > 0").join(alone, "id", "left_semi").select("id", F.explode("bands").alias("key"))
+    buckets = sets.where("n_shingles > 0").join(alone.hint("merge"), "id", "left_semi").select("id", F.explode("bands").alias("key"))
 
     clusters = connected_components(bucket_links(buckets))
     clusters = clusters.withColumnsRenamed({"node": "id", "component": "cluster"})
@@ -145,7 +148,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                                      .cast("int").alias("blocks")))
     members = clusters.join(sizes, "cluster").withColumn(
         "home", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    members = stored(texts.join(members, "id"), "candidates")
+    members = stored(texts.join(members.hint("merge"), "id"), "candidates")
 
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     meeting = members.withColumn("block", F.explode(
