@@ -90,7 +90,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs whose paragraphs share enough of their shingles."""
     sides = pairs.select("doc_id", "place").unionByName(pairs.select(F.col("first_id").alias("doc_id"), F.col("first_place").alias("place")))
     asked = sides.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    sets = stored(texts.dropDuplicates(["doc_id"]).join(asked, "doc_id").select("doc_id", "text", "places")
+    sets = stored(texts.dropDuplicates(["doc_id"]).join(asked.hint("merge"), "doc_id").select("doc_id", "text", "places")
                   .mapInArrow(_shingles_at, "doc_id long, place long, shingles array<long>"), "paragraphs")
     firsts = sets.withColumnsRenamed({"doc_id": "first_id", "place": "first_place", "shingles": "others"})
     common = F.size(F.array_intersect("shingles", "others"))
@@ -111,7 +111,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     cut = texts.mapInArrow(_cut, "key long, doc_id long, place long")
     shared = (cut.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
               .where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
-    pairs = stored(cut.join(shared, "key").where("doc_id > first_id").select("doc_id", "place", "first_id", "first_place").distinct(), "pairs")
+    pairs = stored(cut.join(shared.hint("merge"), "key").where("doc_id > first_id").select("doc_id", "place", "first_id", "first_place").distinct(), "pairs")
     equal = F.col("place").bitwiseAND(0xFFFFFFFF) == F.col("first_place").bitwiseAND(0xFFFFFFFF)
     sure = pairs.where(equal)
     rest = pairs.where(~equal).join(sure.select("doc_id", "place"), ["doc_id", "place"], "left_anti")
@@ -130,17 +130,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "removed", "cluster_id")
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts: list[str] = []
-        for part in slices(batch.column(1)):
-            for i, a, b, low, high in zip(part.rows, part.first[:-1], part.first[1:], part.offsets[:-1], part.offsets[1:]):
+def _shorter(batch: pa.RecordBatch, text: int, lost: int) -> list[str | None]:
+    """The texts of a batch without the passages they are to lose."""
+    out = batch.column(text).to_pylist()
+    for part in slices(batch.column(text)):
+        for i, a, b, low, high in zip(part.rows, part.first[:-1], part.first[1:], part.offsets[:-1], part.offsets[1:]):
+            passages = batch.column(lost)[i].as_py()
+            if passages:
                 left, at = [], low
-                for start, end in sorted((p["start_word"], p["end_word"]) for p in batch.column(2)[i].as_py() or ()):
+                for start, end in sorted((p["start_word"], p["end_word"]) for p in passages if a + p["start_word"] < b):
                     left.append(part.data[at:max(at, part.starts[a + start])].tobytes())
                     at = max(at, part.starts[a + end] if a + end < b else high)
-                texts.append(b"".join([*left, part.data[at:high].tobytes()]).decode("utf-8", "replace"))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+                out[i] = b"".join([*left, part.data[at:high].tobytes()]).decode("utf-8", "replace")
+    return out
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -151,13 +153,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     lost = (repeated_passages(docs).where("removed").groupBy("doc_id")
             .agg(F.collect_list(F.struct("start_word", "end_word")).alias("lost")))
-    lost = stored(lost, "lost-passages")
-    changed = stored(docs.select("doc_id", "text").join(lost, "doc_id").mapInArrow(_remove, "doc_id long, text string"), "shorter-texts")
-    changed = changed.dropDuplicates(["doc_id"]).withColumnRenamed("text", "shorter")
-    text = F.coalesce("shorter", "text")
-    return docs.join(changed, "doc_id", "left").where(F.col("shorter").isNull() | F.col("shorter").rlike(r"\S")).select(
-        *(text.alias(c) if c == "text" else F.when(F.col("shorter").isNotNull(), F.char_length("shorter").cast("long"))
-          .otherwise(F.col(c)).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _shorter(batch, names.index("text"), len(names))
+            shorter = np.array([x is not None for x in batch.column(len(names)).to_pylist()], dtype=bool)
+            columns = dict(zip(names, batch.columns))
+            columns["text"] = pa.array(texts, columns["text"].type)
+            if "n_chars" in columns:
+                sizes = [len(t) if s else n for t, s, n in zip(texts, shorter, columns["n_chars"].to_pylist())]
+                columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
+            left = [not s or bool(t.strip()) for t, s in zip(texts, shorter)]
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=names).filter(pa.array(left, pa.bool_()))
+
+    joined = docs.join(lost.select(F.col("doc_id").alias("_id"), F.col("lost").alias("_lost")).hint("merge"), F.col("doc_id") == F.col("_id"), "left")
+    return joined.select(*names, "_lost").mapInArrow(cut, docs.schema)
 
 
 def repeated_passages_query(spark, tables_dir: str) -> DataFrame:
