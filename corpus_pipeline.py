@@ -17,7 +17,7 @@ from printstock.llm.storage import stored
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(kept.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
