@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Places of a signature, a power of two.
 PLACES = 128
 #: Neighbours in id order are found in buckets of about so many documents; so many buckets at most.
 BUCKET_ROWS, MAX_BUCKETS = 128, 4096
@@ -31,17 +32,16 @@ def _uniform(bits: Column, shift: int) -> Column:
 def _draw(term: Column, count: Column) -> Column:
     """(place, priority, value) of a term; the value keeps 16 bits of the term and its level."""
     def of(bits: Column) -> Column:
-        spread, start = bits[0], bits[1]
-        rate = -F.ln(_uniform(spread, 0) * _uniform(spread, 21))
-        chance = -F.ln(_uniform(spread, 42) * _uniform(start, 0))
-        offset = _uniform(start, 21)
-        return _let(F.array(rate, F.ln(chance), offset), lambda g: _let(
-            F.floor(F.ln(1 + F.ln(count.cast("double"))) / g[0] + g[2]), lambda level: F.struct(
-                F.pmod(term, F.lit(PLACES)).cast("int").alias("place"),
-                (g[1] - g[0] * (level - g[2]) - g[0]).alias("priority"),
-                F.xxhash64(term, level).bitwiseAND(0xFFFF).cast("int").alias("value"))))
-
-    return _let(F.array(F.xxhash64(term, F.lit(1)), F.xxhash64(term, F.lit(2))), of)
+        rate = -F.ln(_uniform(bits, 0) * _uniform(bits, 21))
+        chance = -F.ln(_uniform(bits, 42) * _uniform(term, 8))
+        return _let(F.array(rate, F.ln(chance), _uniform(term, 29)), lambda g: _let(
+            F.floor(weight / g[0] + g[2]), lambda level: F.struct(
+                term.bitwiseAND(PLACES - 1).cast("int").alias("place"),
+                (g[1] - g[0] * (level - g[2] + 1)).alias("priority"),
+                (F.shiftrightunsigned(term, 48) + level * 40503).bitwiseAND(0xFFFF).cast("int").alias("value"))))
+
+    weight = F.when(count == 1, F.lit(0.0)).otherwise(F.ln(1 + F.ln(count.cast("double"))))
+    return _let(F.xxhash64(term), of)
 
 
 def signature(text: Column) -> Column:
