@@ -29,6 +29,6 @@ def ingest_lost_estimates_query(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_latest_estimates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest estimate rows per key, maintained by a streaming job over the estimates table."""
     out = fresh_output_path(spark, "stream_latest_estimates")
-    table = st.run_latest_estimates_stream(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-                                           file_glob="lost_estimates.parquet")
+    table = st.run_latest_estimates_stream(spark, f"{tables_dir}/lost_estimates.parquet", f"{out}/table",
+                                           f"{out}/checkpoint")
     return st.kept_rows(table)

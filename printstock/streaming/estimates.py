@@ -63,10 +63,10 @@ def merge_kept(table: BucketedTable, changed: DataFrame, batch_id: str) -> None:
 
 
 def run_latest_estimates_stream(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,
-                                files_per_batch: int | None = None, file_glob: str | None = None) -> BucketedTable:
-    """Process every file now in the folder ``source`` as a stream and stop; rerun to pick up new files.
+                                files_per_batch: int | None = None) -> BucketedTable:
+    """Process every file of the table ``source`` as a stream and stop; rerun to pick up new files.
 
-    ``file_glob`` restricts the files read (for a folder holding other tables).
+    ``source`` is a folder of Parquet files or a single file.
 
     Progress (files read, per-key state) is kept at ``checkpoint_path``, so a
     stopped run resumes where it left off.
@@ -74,10 +74,10 @@ def run_latest_estimates_stream(spark: SparkSession, source: str, table_path: st
     reader = spark.readStream.schema(LOST_ESTIMATES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     table = kept_table(spark, table_path)
-    query = (version_counts(reader.parquet(source)).writeStream
+    path = source.rstrip("/")
+    path = f"{path[:-1]}[{path[-1]}]"  # as a pattern, which a stream takes for a single file too
+    query = (version_counts(reader.parquet(path)).writeStream
              .outputMode("update")
              .option("checkpointLocation", checkpoint_path)
              .foreachBatch(lambda df, epoch: merge_kept(table, df, f"epoch-{epoch}"))
