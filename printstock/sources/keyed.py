@@ -6,8 +6,9 @@ place is neither atomic nor safe when a job stops half way.  So every commit
 writes only the buckets it touches, into a new folder, and then appends one
 entry to ``commits`` naming the current folder of every bucket and the batch it
 applied.  Readers follow the newest entry; nothing is ever deleted or
-rewritten in place.  A stopped job leaves at most an orphaned folder that no
-log entry names, and a batch already in the log is skipped when replayed.
+rewritten in place.  Every attempt at a commit has folders of its own, so a
+stopped job leaves at most folders that no log entry names, the next attempt is
+not in their way, and a batch already in the log is skipped when replayed.
 
 Rows are assigned to buckets by a hash of ``bucket_columns`` (a prefix of
 the key), so all rows that are recomputed together share a bucket.  The
@@ -18,6 +19,7 @@ A bucket's rows are written by several tasks, never funnelled through one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -66,7 +68,9 @@ class BucketedTable:
         if self._entries is None:
             try:
                 self._entries = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/commits/*").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._entries = []
         return self._entries
 
@@ -101,7 +105,8 @@ class BucketedTable:
         """
         head = self.head()
         version = (head.version + 1) if head else 1
-        folder = f"{self.path}/data/v{version:010d}"
+        attempt = f"{version:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/data/v{attempt}"
         # Each bucket is split over about shuffle_partitions / buckets tasks by a
         # hash of the whole row, so a bucket (or a key) holding a large share of
         # the rows is written in parallel, while the number of files stays near
@@ -123,6 +128,6 @@ class BucketedTable:
         row = Row(version=version, batch=batch, n_buckets=self.buckets,
                   buckets=[Row(bucket=b, location=l) for b, l in sorted(loc.items())])
         entry = self.spark.createDataFrame([row], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{version:010d}")
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{attempt}")
         self._entries = self._log() + [row]
         return version
