@@ -3,7 +3,7 @@
 ``kde_grid`` fixes, per group, the bandwidth (Silverman's rule) and an evenly
 spaced grid.  ``exact_kde`` sums the kernel over every distinct value - values
 repeat a lot (prices in cents), so the work is bounded by distinct values times
-the grid points near each value, not by the number of rows.  ``binned_kde``
+grid points, not by the number of rows.  ``binned_kde``
 first spreads values linearly onto the grid and then convolves the bin counts
 with the kernel; it is meant for many large replicated sets.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from printstock.operators.joins import broadcast_if_small, spread_for_generation
 
 POINTS = 128
-REACH = 8.0
 
 
 def kde_grid(df: DataFrame, by: Sequence[str], column: str, points: int = POINTS) -> DataFrame:
@@ -44,21 +43,29 @@ def kde_grid(df: DataFrame, by: Sequence[str], column: str, points: int = POINTS
             .select(*by, "n", "h", "lo", "step", "points"))
 
 
+def widen_grid(grid: DataFrame, df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """``grid`` stretched to hold all values of ``df`` as well, with points at most half a bandwidth apart."""
+    ends = df.where(F.col(column).isNotNull()).groupBy(*by).agg(F.min(column).alias("_min"), F.max(column).alias("_max"))
+    top = F.col("lo") + F.col("step") * (F.col("points") - 1)
+    wide = (grid.join(ends, list(by), "left")
+            .withColumn("_hi", F.greatest(top, F.col("_max") + F.lit(3.0) * F.col("h")))
+            .withColumn("lo", F.least(F.col("lo"), F.col("_min") - F.lit(3.0) * F.col("h"))))
+    points = F.greatest(F.col("points"), F.ceil(F.lit(2.0) * (F.col("_hi") - F.col("lo")) / F.col("h")).cast("int") + 1)
+    return (wide.withColumn("points", points).withColumn("step", (F.col("_hi") - F.col("lo")) / (F.col("points") - 1))
+            .select(*by, "n", "h", "lo", "step", "points"))
+
+
 def exact_kde(df: DataFrame, by: Sequence[str], column: str, grid: DataFrame) -> DataFrame:
     """density(x) = sum_p exp(-((x - p) / h)^2 / 2) / (n h sqrt(2 pi)) at every grid point.
 
-    Contributions beyond ``REACH`` bandwidths (below 1e-14 of the peak) are
-    skipped, so each distinct value touches only the grid points near it.
+    Every distinct value counts at every point.
     """
     values = spread_for_generation(df.where(F.col(column).isNotNull())
                                    .groupBy(*by, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
     g = broadcast_if_small(grid)
-    first = F.greatest(F.lit(0), F.ceil((F.col("_v") - F.lit(REACH) * F.col("h") - F.col("lo")) / F.col("step")))
-    last = F.least(F.col("points") - 1,
-                   F.floor((F.col("_v") + F.lit(REACH) * F.col("h") - F.col("lo")) / F.col("step")))
     pts = (values.join(g, list(by))
            .select(*by, "_v", "_c", "n", "h", "lo", "step",
-                   F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i")))
+                   F.explode(F.sequence(F.lit(0), F.col("points") - 1)).alias("i")))
     x = F.col("lo") + F.col("i") * F.col("step")
     kern = F.col("_c") * F.exp(-F.lit(0.5) * ((x - F.col("_v")) / F.col("h")) ** 2)
     sums = pts.groupBy(*by, "i").agg(F.sum(kern).alias("_k"))
@@ -69,14 +76,13 @@ def exact_kde(df: DataFrame, by: Sequence[str], column: str, grid: DataFrame) ->
                      / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")))
 
 
-def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: str, grid: DataFrame,
-               reach: float = 5.0) -> DataFrame:
+def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: str, grid: DataFrame) -> DataFrame:
     """Kernel density of each set (``by + sets``) on its group's grid and bandwidth.
 
-    Values are split linearly between the two nearest grid points (mass outside
-    the grid is dropped), counted per set and point, and the counts convolved
-    with the kernel out to ``reach`` bandwidths.  Error is of the order of
-    (step / h)^2 / 12.
+    The grid must hold all values (``widen_grid``).  Values are split linearly
+    between the two nearest grid points, counted per set and point, and the counts
+    convolved with the whole kernel, so every set has a density at every point.
+    Error is of the order of (step / h)^2 / 12.
     """
     g = broadcast_if_small(grid)
     t = (F.col(column) - F.col("lo")) / F.col("step")
@@ -91,13 +97,10 @@ def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: st
     # weights, in range or not: no second pass over the values.
     bins = (spread.groupBy(*by, *sets, "i").agg(F.sum("w").alias("w"))
             .withColumn("_n", F.sum("w").over(Window.partitionBy(*by, *sets))))
-    width = F.ceil(F.lit(reach) * F.col("h") / F.col("step")).cast("int")
     conv = (bins.join(g, list(by))
-            .where((F.col("i") >= 0) & (F.col("i") < F.col("points")))
-            .select(*by, *sets, "i", "w", "_n", "h", "lo", "step", "points",
-                    F.explode(F.sequence(-width, width)).alias("m"))
-            .withColumn("target", F.col("i") + F.col("m"))
-            .where((F.col("target") >= 0) & (F.col("target") < F.col("points")))
+            .select(*by, *sets, "i", "w", "_n", "h", "lo", "step",
+                    F.explode(F.sequence(F.lit(0), F.col("points") - 1)).alias("target"))
+            .withColumn("m", F.col("target") - F.col("i"))
             .groupBy(*by, *sets, "target", "_n", "h", "lo", "step")
             .agg(F.sum(F.col("w") * F.exp(-F.lit(0.5) * (F.col("m") * F.col("step") / F.col("h")) ** 2)).alias("_k")))
     return conv.select(*by, *sets, (F.col("lo") + F.col("target") * F.col("step")).alias("x"),

@@ -84,8 +84,13 @@ def test_predictive_density_check_puts_replicates_beside_the_observed_curve(spar
     tickets = Tables(spark, mid_dir).ticket_prices
     check = prices.predictive_density_check(tickets, draws=7).toPandas()
     observed = check[check.series == "observed"].sort_values([*ROUTE, "x"])
-    direct = prices.price_density(tickets).toPandas().sort_values([*ROUTE, "x"])
-    assert np.allclose(observed.density.to_numpy(), direct.density.to_numpy(), rtol=1e-12, atol=0)
+    values = prices.imputed_prices(tickets)
+    for _, g in kd.kde_grid(values, ROUTE, "price").toPandas().iterrows():
+        v = values.where((F.col("origin") == g.origin) & (F.col("destination") == g.destination)).toPandas().price.to_numpy()
+        curve = observed[(observed.origin == g.origin) & (observed.destination == g.destination)]
+        x = curve.x.to_numpy()
+        want = np.exp(-0.5 * ((x[:, None] - v[None, :]) / g.h) ** 2).sum(axis=1) / (len(v) * g.h * math.sqrt(2 * math.pi))
+        assert len(x) >= g.points and np.max(np.abs(curve.density.to_numpy() - want)) <= 1e-9 * np.max(want)
     reps = check[check.series == "replicate"]
     per_route = reps.groupby(ROUTE).draw.nunique()
     assert len(per_route) and (per_route == 7).all()
