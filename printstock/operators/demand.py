@@ -56,24 +56,16 @@ EXPAND_CHUNK = 10_000
 def expand_weighted(weighted: DataFrame, weight: str = "n_rows", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One row per represented input row; the weight column is kept.
 
-    Most rows stand for one or a few input rows and are expanded where they
-    are.  A row standing for more than ``chunk`` rows (a key repeated a great
-    many times) is cut into pieces of at most ``chunk`` copies, and the pieces
-    are spread over all cores before they are expanded, so no task generates
-    more than ``chunk`` copies of one row.  Both branches read the same
-    upstream plan, whose shuffles adaptive execution runs once and reuses.
+    Every row is cut into pieces of at most ``chunk`` copies, and the pieces are
+    dealt out by a hash of the row and the piece before they are expanded, so
+    no task generates a large share of the copies, whatever the weights.
     """
     w = F.col(weight).cast("long")
-    light = (weighted.where(w <= F.lit(chunk))
-             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int")))))
-    cores = weighted.sparkSession.sparkContext.defaultParallelism
-    pieces = (weighted.where(w > F.lit(chunk))
-              .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))))
-              .repartition(cores, "_piece"))
+    pieces = weighted.where(w > 0).withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / chunk))))
+    tasks = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = pieces.repartition(tasks, F.xxhash64(*weighted.columns, "_piece"))
     size = F.least(F.lit(chunk).cast("long"), w - F.col("_piece") * F.lit(chunk))
-    heavy = (pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int"))))
-             .drop("_piece"))
-    return light.unionByName(heavy).drop("_copy")
+    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop("_copy", "_piece")
 
 
 def expand_rows(weighted: DataFrame, weight: str = "n_rows") -> DataFrame:
