@@ -151,11 +151,12 @@ def service_level_by_branch(shop_issues: DataFrame, lost_estimates: DataFrame, o
     The newsvendor quantity is the demand quantile at the critical ratio, so
     over fresh data ``policy_in_stock`` (the weighted share of rows with
     ``q_opt >= demand``) should lie near ``target_ratio``; far below means the
-    history understates demand.  ``actual_in_stock`` measures the deliveries
+    history understates demand.  The history ends where the test period begins, so
+    the policy has not seen the days it is tested on.  ``actual_in_stock`` measures the deliveries
     made.  Test rows use the newest estimates; shares are NULL where no row has
     both values.
     """
-    policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start),
+    policy = qt.optimal_quantity(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, history_start, start_key),
                                  GROUP, ratio, colocate=True)
     rows = hi.attach_hierarchy(backtest_rows(shop_issues, lost_estimates, policy, start_key, end_key, "latest"),
                                outlets, "branch_id")

@@ -48,11 +48,16 @@ SELECT issue_month, count(*) AS rows, count(*) FILTER (WHERE q_opt IS NULL) AS u
 FROM costed GROUP BY issue_month"""
 
 SERVICE_LEVEL_BY_BRANCH_SQL = f"""{NETWORK_POLICY_CTES},
+past_counted AS (
+  SELECT *, count(demand) OVER (PARTITION BY {_G} ORDER BY demand) AS n_le, count(*) OVER (PARTITION BY {_G}) AS n_all
+  FROM demand_rows WHERE issue_key < 20240101),
+past_policy AS (
+  SELECT {_G}, {quantile("(SELECT ratio FROM costs)")} AS q_opt FROM past_counted GROUP BY {_G}),
 test_rows AS (
   SELECT o.branch_id, r.weekday, r.supply, r.demand, p.q_opt
   FROM demand_rows r
   JOIN outlets o ON r.shop_id = o.shop_id AND o.branch_id IS NOT NULL
-  LEFT JOIN policy p ON p.title_id = r.title_id AND p.shop_id = r.shop_id AND p.weekday = r.weekday
+  LEFT JOIN past_policy p ON p.title_id = r.title_id AND p.shop_id = r.shop_id AND p.weekday = r.weekday
   WHERE r.issue_key >= 20240101 AND r.issue_key < 20250101)
 SELECT branch_id, weekday, count(*) AS rows, (SELECT ratio FROM costs) AS target_ratio,
        avg(CASE WHEN supply >= demand THEN 1.0 ELSE 0.0 END)
