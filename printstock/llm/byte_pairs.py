@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Long texts are worked on in pieces of so many chunks, and so many different chunks and words are remembered.
-PIECE_CHUNKS, LONG, REMEMBERED = 1 << 17, 1 << 20, 400_000
+PIECE_CHUNKS, LONG, REMEMBERED = 1 << 17, 1 << 20, 1_200_000
 
 #: Marks between words and in place of the right half of a joined pair; no token has a negative id.
 WALL, GONE = -2, -1
@@ -131,7 +131,9 @@ class PairEncoder:
         new = [c for c in chunks if c not in self.known[0]]
         if not new:
             return
-        special = [c for c in new if self.added_pattern and self.added_pattern.search(c)]
+        special = []
+        if self.added_pattern and self.added_pattern.search("\n".join(new)):
+            special = [c for c in new if self.added_pattern.search(c)]
         parts = {c: [p for p in self.added_pattern.split(c) if p] for c in special}
         new += [p for c in special for p in parts[c]]
         plain = unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower()
@@ -139,9 +141,9 @@ class PairEncoder:
         words = list({*flat} - {"\n"})
         tokens = self.merge(words).tolist() if words else []
         for known, written, added in zip(self.known, self.written, (lambda t: str(self.added[t]), str)):
-            texts = dict(zip(words, " ".join(map(written.__getitem__, tokens)).split("\n")))
+            texts = dict(zip(words, map(str.strip, " ".join(map(written.__getitem__, tokens)).split("\n"))))
             texts["\n"] = "\n"
-            known.update(zip(new, [" ".join(x.split()) for x in " ".join(map(texts.__getitem__, flat)).split("\n")]))
+            known.update(zip(new, map(str.strip, " ".join(map(texts.__getitem__, flat)).split("\n"))))
             known.update({t: added(t) for t in self.added})
             known.update({c: " ".join(filter(None, [known[p] for p in parts[c]])) for c in special})
 
@@ -193,7 +195,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 for text in texts.slice(low, 64).to_pylist():
                     if text and len(text) < LONG:
                         new.update(chunks(text))
-                if len(new) > REMEMBERED:
+                if len(new) > REMEMBERED // 2:
                     break
             model.learn(new)
             for low in range(0, batch.num_rows, 64):
