@@ -30,47 +30,57 @@ PARAGRAPH, NEARBY = 28, 21
 #: of a hundred words, with about seven paragraphs, almost surely.
 BANDS, ROWS, PERCENT = 2, 2, 75
 
-_SEEDS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64)
-_ORDER = np.random.Generator(np.random.PCG64(6)).integers(1, 2**63, PARAGRAPH, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+#: Runs of five words that together cover a paragraph, by their first words.
+_COVER = [*range(0, PARAGRAPH - SHINGLE_WORDS, SHINGLE_WORDS), PARAGRAPH - SHINGLE_WORDS]
 
 
-def starts(words: np.ndarray) -> np.ndarray:
-    """First words of the paragraphs of a text, given the hashes of its words."""
+def least_nearby(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    done = 1
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    rest = width - done
+    return np.minimum(values[:max(0, len(values) - rest)], values[rest:])
+
+
+def starts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """First words of all paragraphs of some texts, given the hashes of their words.
+
+    Text ``i`` holds ``words[first[i]:first[i + 1]]``.  No paragraph reaches into the next text.
+    """
     if len(words) < PARAGRAPH:
         return np.zeros(0, dtype=np.int64)
+    ends = np.repeat(first[1:], np.diff(first))
     around = mix(words[:-2] * np.uint64(3) ^ mix(words[1:-1] * np.uint64(5) ^ mix(words[2:])))
-    if len(around) <= NEARBY:
-        found = np.array([around.argmin()])
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(around, NEARBY)
-        found = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return found[found + PARAGRAPH <= len(words)]
+    bits = np.uint64(len(words).bit_length())  # the low bits make room for the position
+    least = least_nearby(around >> bits << bits | np.arange(len(around), dtype=np.uint64), NEARBY)
+    least = least[np.arange(len(least)) + NEARBY + 2 <= ends[:len(least)]]
+    found = np.unique(least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return found[found + PARAGRAPH <= ends[found]]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, doc_id, place): ``place`` holds the first word and a 32-bit checksum of the paragraph's words."""
-    inside = np.arange(PARAGRAPH - SHINGLE_WORDS + 1)
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for part in slices(batch.column(1)):
-            words, keys, owners, places = part.hashes(lower=True), [], [], []
-            for i, a, b in zip(part.rows, part.first[:-1], part.first[1:]):
-                at = starts(words[a:b])
-                if not len(at):
-                    continue
-                runs = shingles(words[a:b])
-                for low in range(0, len(at), 4096):
-                    some = at[low:low + 4096]
-                    near = runs[some[:, None] + inside]
-                    least = np.stack([mix(near ^ seed).min(axis=1) for seed in _SEEDS], 1).reshape(-1, BANDS, ROWS)
-                    keys.append(mix(least[:, :, 0] * np.uint64(3) + least[:, :, 1] * np.uint64(7) + np.arange(BANDS, dtype=np.uint64)))
-                    check = mix((words[a:b][some[:, None] + np.arange(PARAGRAPH)] * _ORDER).sum(axis=1)) >> np.uint64(32)
-                    places.append(some << 32 | check.astype(np.int64))
-                    owners.append(np.full(len(some), ids[i], dtype=np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).ravel().view(np.int64)), pa.array(np.repeat(np.concatenate(owners), BANDS)),
-                     pa.array(np.repeat(np.concatenate(places), BANDS))], names=["key", "doc_id", "place"])
+            words = part.hashes(lower=True)
+            at = starts(words, part.first)
+            if not len(at):
+                continue
+            text = np.searchsorted(part.first, at, "right") - 1
+            runs = shingles(words)
+            least = np.stack([least_nearby(runs * seed, PARAGRAPH - SHINGLE_WORDS + 1)[at] for seed in _SEEDS], 1).reshape(-1, BANDS, ROWS)
+            keys = mix(least[:, :, 0] * np.uint64(3) + mix(least[:, :, 1]) + np.arange(BANDS, dtype=np.uint64))
+            check = np.zeros(len(at), dtype=np.uint64)
+            for k in _COVER:
+                check = mix(check + runs[at + k])
+            places = at - part.first[text] << 32 | (check >> np.uint64(32)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids[part.rows.start + text].astype(np.int64), BANDS)),
+                 pa.array(np.repeat(places, BANDS))], names=["key", "doc_id", "place"])
 
 
 def _shingles_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
