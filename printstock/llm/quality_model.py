@@ -52,8 +52,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     near = text[gap:] == text[:-gap]
                     for own, other in ((slice(gap, None), slice(None, -gap)), (slice(None, -gap), slice(gap, None))):
                         for kind in range(2):
-                            total += np.bincount(rows[own, kind][near] * DIMENSIONS + place[other][near],
-                                                 sign[other][near], ROWS * DIMENSIONS)
+                            np.add.at(total, rows[own, kind][near] * DIMENSIONS + place[other][near], sign[other][near])
     total = total.reshape(ROWS, DIMENSIONS)
     used = np.flatnonzero(total.any(axis=1))
     yield pa.RecordBatch.from_arrays(
