@@ -35,38 +35,38 @@ def expected_cost_at_quantity(distribution: DataFrame, by: Sequence[str], quanti
 
     ``distribution`` holds (by, demand, n_obs) with the quantity as a column.
     Returns ``by + [quantity, n_obs, expected_cost]``; NULL cost when the
-    quantity is NULL or the group has no demand value.
+    quantity is NULL or the group has no demand value (``n_obs`` is 0 then).
     """
-    d = distribution.where(F.col("demand").isNotNull())
-    n = F.sum("n_obs")
+    n = F.coalesce(F.sum(F.when(F.col("demand").isNotNull(), F.col("n_obs"))), F.lit(0))
     short = F.sum(F.greatest(F.col("demand") - F.col(quantity), F.lit(0)) * F.col("n_obs"))
     over = F.sum(F.greatest(F.col(quantity) - F.col("demand"), F.lit(0)) * F.col("n_obs"))
-    cost = F.when(F.first(quantity).isNotNull(), priced(short, over, c_u, c_o) / n)
-    return d.groupBy(*by).agg(F.first(quantity).alias(quantity), n.cast("long").alias("n_obs"), cost.alias("expected_cost"))
+    cost = F.when(F.first(quantity).isNotNull(), F.try_divide(priced(short, over, c_u, c_o), n))
+    return distribution.groupBy(*by).agg(F.first(quantity).alias(quantity), n.cast("long").alias("n_obs"), cost.alias("expected_cost"))
 
 
 def cost_curve(distribution: DataFrame, by: Sequence[str], c_u: float, c_o: float) -> DataFrame:
     """Expected cost of every whole quantity from a group's smallest to largest demand.
 
+    ``distribution`` holds (by, demand, n_obs), every demand value of a group once.
+
     With prefix sums over the demand values - A(q) rows and B(q) copies at or
     below q, N rows and S copies in all - the copies over are ``q A - B`` and
-    the copies short ``(S - B) - q (N - A)``.  So each quantity needs one
-    running sum, never a pairing of every quantity with every demand value.
+    the copies short ``(S - B) - q (N - A)``.  A and B only change at demand
+    values, so they are summed over those, and each value then serves all
+    quantities up to the next one.
     """
     d = (distribution.where(F.col("demand").isNotNull())
          .select(*by, F.col("demand").alias("q"), F.col("n_obs").alias("n"),
                  (F.col("n_obs") * F.col("demand")).alias("copies")))
-    ranges = d.groupBy(*by).agg(F.min("q").alias("lo"), F.max("q").alias("hi"))
-    grid = ranges.select(*by, F.explode(F.sequence("lo", "hi")).alias("q"),
-                         F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("copies"))
-    points = (grid.unionByName(d)
-              .groupBy(*by, "q").agg(F.sum("n").alias("n"), F.sum("copies").alias("copies")))
     order = Window.partitionBy(*by).orderBy("q")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    a, b = F.sum("n").over(upto), F.sum("copies").over(upto)
-    n_all, s_all = F.sum("n").over(whole), F.sum("copies").over(whole)
-    over_units = F.col("q") * a - b
-    short_units = (s_all - b) - F.col("q") * (n_all - a)
+    steps = d.select(
+        *by, "q", F.coalesce(F.lead("q").over(order) - 1, F.col("q")).alias("last"),
+        F.sum("n").over(upto).alias("a"), F.sum("copies").over(upto).alias("b"),
+        F.sum("n").over(whole).alias("n_all"), F.sum("copies").over(whole).alias("s_all"))
+    points = steps.select(*by, "a", "b", "n_all", "s_all", F.explode(F.sequence("q", "last")).alias("q"))
+    over_units = F.col("q") * F.col("a") - F.col("b")
+    short_units = (F.col("s_all") - F.col("b")) - F.col("q") * (F.col("n_all") - F.col("a"))
     return points.select(*by, F.col("q").cast("long").alias("q"),
-                         (priced(short_units, over_units, c_u, c_o) / n_all).alias("expected_cost"))
+                         (priced(short_units, over_units, c_u, c_o) / F.col("n_all")).alias("expected_cost"))

@@ -53,9 +53,12 @@ def demand_rows(shop_issues: DataFrame, lost_estimates: DataFrame, product_group
 EXPAND_CHUNK = 10_000
 
 
-def expand_weighted(weighted: DataFrame, weight: str = "n_rows", chunk: int = EXPAND_CHUNK) -> DataFrame:
+def expand_weighted(weighted: DataFrame, weight: str = "n_rows", chunk: int = EXPAND_CHUNK,
+                    number: str = "_copy") -> DataFrame:
     """One row per represented input row; the weight column is kept.
 
+    A ``number`` other than the default names a column that counts the copies of a row from 1.
+
     Every row is cut into pieces of at most ``chunk`` copies, and the pieces are
     dealt out by a hash of the row and the piece before they are expanded, so
     no task generates a large share of the copies, whatever the weights.
@@ -65,7 +68,8 @@ def expand_weighted(weighted: DataFrame, weight: str = "n_rows", chunk: int = EX
     tasks = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.repartition(tasks, F.xxhash64(*weighted.columns, "_piece"))
     size = F.least(F.lit(chunk).cast("long"), w - F.col("_piece") * F.lit(chunk))
-    return pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), size.cast("int")))).drop("_copy", "_piece")
+    copies = pieces.withColumn(number, F.explode(F.sequence(F.lit(1), size.cast("int"))))
+    return copies.withColumn(number, F.col(number) + F.col("_piece") * F.lit(chunk)).drop("_copy", "_piece")
 
 
 def expand_rows(weighted: DataFrame, weight: str = "n_rows") -> DataFrame:

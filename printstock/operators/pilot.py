@@ -15,6 +15,7 @@ from printstock.functions.keys import date_to_key, key_to_date
 from printstock.functions.newsvendor import shortfall, surplus
 from printstock.functions.newsvendor import sold_out as sold_out_flag
 from printstock.operators.costs import priced
+from printstock.operators.demand import expand_weighted
 
 
 def _w() -> Column:
@@ -168,7 +169,8 @@ def timelines(rows: DataFrame) -> DataFrame:
 
     Numbering a whole shop with one window would put a large shop in one task.
     Instead rows are counted per shop and day, a running sum over the (few)
-    days gives each day's offset, and rows are numbered within their day only.
+    days gives each day's offset, and the weighted rows of a day get offsets
+    within it.  Only then are they expanded, in pieces dealt over all tasks.
     """
     shop = ["cohort_name", "shop_id"]
     kept = (rows.join(horizons(rows), "cohort_name")
@@ -182,12 +184,13 @@ def timelines(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_day_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.min("_day_low").over(whole).alias("marker_low"),
         F.max("_day_high").over(whole).alias("marker_high"))
-    expanded = (kept.select(*shop, "issue_key", "title_id", "supply", "demand",
-                            F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("_copy")))
     within = Window.partitionBy(*shop, "issue_key").orderBy(
-        F.col("title_id").asc(), F.col("demand").asc_nulls_last(), F.col("_copy").asc())
-    numbered = expanded.withColumn("_n", F.row_number().over(within))
-    return (numbered.join(days, [*shop, "issue_key"])
-            .select(*shop, (F.col("_offset") + F.col("_n")).cast("int").alias("seq"),
+        F.col("title_id").asc(), F.col("demand").asc_nulls_last(), F.col("supply").asc())
+    before = F.sum("n_rows").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    placed = (kept.select(*shop, "issue_key", "title_id", "supply", "demand", "n_rows",
+                          F.coalesce(before, F.lit(0)).alias("_before"))
+              .join(days, [*shop, "issue_key"]))
+    return (expand_weighted(placed, number="_n")
+            .select(*shop, (F.col("_offset") + F.col("_before") + F.col("_n")).cast("int").alias("seq"),
                     key_to_date("issue_key").alias("issue_date"), "title_id", "supply", "demand",
                     "marker_low", "marker_high"))

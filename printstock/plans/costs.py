@@ -29,11 +29,7 @@ def policy_expected_cost(shop_issues: DataFrame, lost_estimates: DataFrame, scen
     """``q_opt``, the number of non-null demand rows and the expected cost at ``q_opt`` per group."""
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
     dist = _with_quantity(qt.demand_distribution(demand, GROUP, colocate=True), scenario.ratio)
-    known = dist.groupBy(*GROUP).agg(F.first("q_opt").alias("q_opt"))
-    cost = co.expected_cost_at_quantity(dist, GROUP, "q_opt", scenario.c_u, scenario.c_o).drop("q_opt")
-    return (known.join(cost, GROUP, "left")
-            .select(*GROUP, "q_opt", F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"),
-                    F.when(F.col("q_opt").isNotNull(), F.col("expected_cost")).alias("expected_cost")))
+    return co.expected_cost_at_quantity(dist, GROUP, "q_opt", scenario.c_u, scenario.c_o)
 
 
 def policy_expected_cost_query(spark: SparkSession, tables_dir: str) -> DataFrame:

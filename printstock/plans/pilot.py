@@ -145,10 +145,9 @@ def evaluate_pilot(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shop
                    scenario: Scenario) -> DataFrame:
     """Per list: horizon, rows, sell-out rates and mean cost before and during, and the cost change."""
     rows = pl.with_phase(cohort_rows(shop_issues, lost_estimates, pilot_shops))
-    kpis = pl.phase_kpis(rows, ["cohort_name"], scenario.c_u, scenario.c_o)
-    return (kpis.join(pl.horizons(rows), "cohort_name")
-            .select("cohort_name", "horizon", "before_rows", "during_rows", "before_sold_out_pct",
-                    "during_sold_out_pct", "before_mean_cost", "during_mean_cost", "cost_change_pct"))
+    kpis = pl.phase_kpis(rows, ["cohort_name", "horizon"], scenario.c_u, scenario.c_o)
+    return kpis.select("cohort_name", "horizon", "before_rows", "during_rows", "before_sold_out_pct",
+                       "during_sold_out_pct", "before_mean_cost", "during_mean_cost", "cost_change_pct")
 
 
 def evaluate_pilot_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ PRODUCT_GROUP = 7
 SCENARIO = "supply_chain"
 YEAR_START, YEAR_END = 20230101, 20240101
 WEEKDAY = 1
+TASKS_PER_MONTH = 64
 
 
 def network_policy(shop_issues: DataFrame, lost_estimates: DataFrame, ratio: float,
@@ -73,10 +74,13 @@ def demand_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_demand_history(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
-    """Write the demand history as a table partitioned by issue month (``yyyyMM``)."""
+    """Write the demand history as a table partitioned by issue month (``yyyyMM``).
+
+    Several tasks write each month, so no task holds a whole one.
+    """
     hist = demand_history_query(spark, tables_dir)
     (hist.withColumn("issue_month", (F.col("issue_key") / 100).cast("int"))
-         .repartition("issue_month")
+         .repartition("issue_month", F.pmod(F.xxhash64("shop_id", "title_id", "issue_key"), F.lit(TASKS_PER_MONTH)))
          .write.mode("errorifexists").partitionBy("issue_month").parquet(output_path))
     return spark.read.parquet(output_path)
 
