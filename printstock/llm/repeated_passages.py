@@ -121,6 +121,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     cut = texts.mapInArrow(_cut, "key long, doc_id long, place long")
     shared = (cut.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
               .where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
+    shared = stored(shared, "shared")  # the join then reads plain shuffles, which are split where a key is hot
     pairs = stored(cut.join(shared.hint("merge"), "key").where("doc_id > first_id").select("doc_id", "place", "first_id", "first_place").distinct(), "pairs")
     equal = F.col("place").bitwiseAND(0xFFFFFFFF) == F.col("first_place").bitwiseAND(0xFFFFFFFF)
     sure = pairs.where(equal)
