@@ -79,6 +79,7 @@ def bucket_links(buckets: DataFrame) -> DataFrame:
     """(a, b) for every ``id`` and the smallest id that shares one of its ``key`` values."""
     leaders = (buckets.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
                .where("b < last").select("key", "b"))
+    leaders = stored(leaders, "leaders")  # the join then reads plain shuffles, which are split where a key is hot
     return buckets.join(leaders.hint("merge"), "key").where("id > b").select(F.col("id").alias("a"), "b").distinct()
 
 
