@@ -1,12 +1,14 @@
-"""Passages that several documents share, by MinHash banding of text-anchored paragraphs.
+"""Passages that several documents share, by runs of words at text-anchored places.
 
 Line ends don't tell where a passage was pasted into another text, so paragraphs
 are cut where the text itself says so: they start at words whose surroundings have
 the least hash nearby, and any passage of ``SHARED_WORDS`` words holds at least one
-such paragraph whole, whatever stands around it.  Paragraphs whose MinHash bands
-collide are confirmed as equal, or by the exact Jaccard similarity of their
-shingles.  The document with the smallest id keeps a shared passage; the others are
-to lose it.  Documents tied by shared passages form a cluster.
+such paragraph whole, whatever stands around it.  Two paragraphs are near copies if
+they share a run of ``RUN`` words.  Every such run is a key of its own, so a copy is
+tied to the first document with the same words, whatever other variants there are,
+and no candidates have to be compared.  The document with the smallest id keeps a
+shared passage; the others are to lose it.  Documents tied by shared passages form a
+cluster.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from printstock.llm.components import connected_components
@@ -26,13 +28,9 @@ from printstock.llm.words import SHINGLE_WORDS, mix, shingles, slices
 SHARED_WORDS = 50
 #: Words of a paragraph, and starts among which the one with the least hash is taken (over 3 words each).
 PARAGRAPH, NEARBY = 28, 21
-#: A paragraph as similar as the threshold is found with probability 1 - (1 - 0.75 ** 2) ** 2 = 0.81, a passage
-#: of a hundred words, with about seven paragraphs, almost surely.
-BANDS, ROWS, PERCENT = 2, 2, 75
-
-_SEEDS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
-#: Runs of five words that together cover a paragraph, by their first words.
-_COVER = [*range(0, PARAGRAPH - SHINGLE_WORDS, SHINGLE_WORDS), PARAGRAPH - SHINGLE_WORDS]
+#: Words that near copies of a paragraph have in common.  Paragraphs whose five-word shingles are all different share
+#: three quarters of them exactly if they share such a run, because one changed word further inside costs five shingles.
+RUN = 25
 
 
 def least_nearby(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,7 +60,7 @@ def starts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id, place): ``place`` holds the first word and a 32-bit checksum of the paragraph's words."""
+    """(key, doc_id, word) for the runs of all paragraphs: a hash of the run's words and the place of its first word."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for part in slices(batch.column(1)):
@@ -70,42 +68,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = starts(words, part.first)
             if not len(at):
                 continue
+            at = np.unique(at[:, None] + np.arange(PARAGRAPH - RUN + 1))
             text = np.searchsorted(part.first, at, "right") - 1
-            runs = shingles(words)
-            least = np.stack([least_nearby(runs * seed, PARAGRAPH - SHINGLE_WORDS + 1)[at] for seed in _SEEDS], 1).reshape(-1, BANDS, ROWS)
-            keys = mix(least[:, :, 0] * np.uint64(3) + mix(least[:, :, 1]) + np.arange(BANDS, dtype=np.uint64))
-            check = np.zeros(len(at), dtype=np.uint64)
-            for k in _COVER:
-                check = mix(check + runs[at + k])
-            places = at - part.first[text] << 32 | (check >> np.uint64(32)).astype(np.int64)
+            fives, keys = shingles(words), np.zeros(len(at), dtype=np.uint64)
+            for k in range(0, RUN, SHINGLE_WORDS):
+                keys = mix(keys + fives[at + k])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids[part.rows.start + text].astype(np.int64), BANDS)),
-                 pa.array(np.repeat(places, BANDS))], names=["key", "doc_id", "place"])
+                [pa.array(keys.view(np.int64)), pa.array(ids[part.rows.start + text].astype(np.int64)),
+                 pa.array((at - part.first[text]).astype(np.int32))], names=["key", "doc_id", "word"])
 
 
-def _shingles_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the paragraphs asked for, as (doc_id, place, shingles)."""
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            words = part.hashes(lower=True)
-            for i, a in zip(part.rows, part.first[:-1]):
-                places = batch.column(2)[i].as_py()
-                found = [np.unique(shingles(words[a + (p >> 32):a + (p >> 32) + PARAGRAPH])).view(np.int64) for p in places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column(0)[i].as_py()] * len(places), pa.int64()), pa.array(places, pa.int64()),
-                     pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "place", "shingles"])
-
-
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs whose paragraphs share enough of their shingles."""
-    sides = pairs.select("doc_id", "place").unionByName(pairs.select(F.col("first_id").alias("doc_id"), F.col("first_place").alias("place")))
-    asked = sides.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    sets = stored(texts.dropDuplicates(["doc_id"]).join(asked.hint("merge"), "doc_id").select("doc_id", "text", "places")
-                  .mapInArrow(_shingles_at, "doc_id long, place long, shingles array<long>"), "paragraphs")
-    firsts = sets.withColumnsRenamed({"doc_id": "first_id", "place": "first_place", "shingles": "others"})
-    common = F.size(F.array_intersect("shingles", "others"))
-    return (pairs.join(sets, ["doc_id", "place"]).join(firsts, ["first_id", "first_place"])
-            .where(100 * common >= PERCENT * (F.size("shingles") + F.size("others") - common)).select(pairs.columns))
+def _joined(copies: DataFrame, *columns: Column) -> DataFrame:
+    """Copies (doc_id, removed, start_word, end_word) that touch as one, with ``columns`` aggregated over them."""
+    order = Window.partitionBy("doc_id", "removed").orderBy("start_word", "end_word")
+    before = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_word") > before, F.lit(True)).cast("int")
+    return (copies.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(order))
+            .groupBy("doc_id", "removed", "passage").agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), *columns))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -118,24 +97,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     share an id, passages between them don't count.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    cut = texts.mapInArrow(_cut, "key long, doc_id long, place long")
-    shared = (cut.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-              .where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")))
+    cut = texts.mapInArrow(_cut, "key long, doc_id long, word int")
+    shared = (cut.groupBy("key").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("last"))
+              .where("first.doc_id < last").select("key", F.col("first.doc_id").alias("first_id"), F.col("first.word").alias("first_word")))
     shared = stored(shared, "shared")  # the join then reads plain shuffles, which are split where a key is hot
-    pairs = stored(cut.join(shared.hint("merge"), "key").where("doc_id > first_id").select("doc_id", "place", "first_id", "first_place").distinct(), "pairs")
-    equal = F.col("place").bitwiseAND(0xFFFFFFFF) == F.col("first_place").bitwiseAND(0xFFFFFFFF)
-    sure = pairs.where(equal)
-    rest = pairs.where(~equal).join(sure.select("doc_id", "place"), ["doc_id", "place"], "left_anti")
-    found = stored(sure.unionByName(_similar(stored(rest, "pairs"), texts)), "pairs")
-
-    word = F.shiftright("place", 32).cast("int").alias("word")
-    copies = found.select("doc_id", word, F.lit(True).alias("removed")).unionByName(
-        found.select(F.col("first_id").alias("doc_id"), F.shiftright("first_place", 32).cast("int").alias("word"), F.lit(False).alias("removed")))
-    copies = copies.groupBy("doc_id", "word").agg(F.max("removed").alias("removed"))
-    order = Window.partitionBy("doc_id", "removed").orderBy("word")
-    opens = F.coalesce(F.col("word") > F.lag("word").over(order) + PARAGRAPH, F.lit(True)).cast("int")
-    passages = (copies.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(order))
-                .groupBy("doc_id", "removed", "passage").agg(F.min("word").alias("start_word"), (F.max("word") + PARAGRAPH).alias("end_word")))
+    found = stored(cut.join(shared.hint("merge"), "key").where("doc_id > first_id").select("doc_id", "word", "first_id", "first_word"), "pairs")
+
+    copies = found.select("doc_id", F.col("word").alias("start_word"), F.lit(True).alias("removed")).unionByName(
+        found.select(F.col("first_id").alias("doc_id"), F.col("first_word").alias("start_word"), F.lit(False).alias("removed"))).distinct()
+    passages = _joined(copies.withColumn("end_word", F.col("start_word") + RUN))
     clusters = connected_components(found.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     return passages.join(clusters.withColumnsRenamed({"node": "doc_id", "component": "cluster_id"}), "doc_id").select(
         "doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "removed", "cluster_id")

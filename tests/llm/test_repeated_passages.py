@@ -43,3 +43,18 @@ def test_near_passages_and_removal(spark):
     assert "own end" in left["b"].text and len(left["b"].text.split()) < 40 and left["b"].n_chars == len(left["b"].text)
     assert "e" not in left or len(left["e"].text.split()) < 40
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_copies_are_found_whatever_variants_come_first(spark):
+    """Every text is one passage; the first ones differ from the later copies in one word each."""
+    rng = random.Random(8)
+    rows, copies = [], set()
+    for k in range(30):
+        words = [f"p{k}w{i}" for i in range(SHARED_WORDS)]
+        for i in range(6):
+            at = rng.randrange(SHARED_WORDS)
+            rows.append((100 * k + i, " ".join([*words[:at], f"other{i}", *words[at + 1:]])))
+        rows += [(100 * k + i, " ".join(words)) for i in (10, 11, 12)]
+        copies |= {100 * k + 11, 100 * k + 12}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert copies <= {r.doc_id for r in repeated_passages(docs).where("removed").collect()}
