@@ -6,7 +6,8 @@ the least hash nearby, and any passage of ``SHARED_WORDS`` words holds at least
 such paragraph whole, whatever stands around it.  Two paragraphs are near copies if
 they share a run of ``RUN`` words.  Every such run is a key of its own, so a copy is
 tied to the first document with the same words, whatever other variants there are,
-and no candidates have to be compared.  The document with the smallest id keeps a
+and no candidates have to be compared.  Both ends of a passage are then moved word
+by word to where the two texts part.  The document with the smallest id keeps a
 shared passage; the others are to lose it.  Documents tied by shared passages form a
 cluster.
 """
@@ -31,6 +32,8 @@ PARAGRAPH, NEARBY = 28, 21
 #: Words that near copies of a paragraph have in common.  Paragraphs whose five-word shingles are all different share
 #: three quarters of them exactly if they share such a run, because one changed word further inside costs five shingles.
 RUN = 25
+#: Words by which an end of a passage can move.  Without changed words it moves by less than SHARED_WORDS - RUN.
+REACH = SHARED_WORDS
 
 
 def least_nearby(values: np.ndarray, width: int) -> np.ndarray:
@@ -78,6 +81,53 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array((at - part.first[text]).astype(np.int32))], names=["key", "doc_id", "word"])
 
 
+def _words_beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, end, beyond) for the ends asked for: hashes of the next ``REACH`` words outwards, 0 where the text is over.
+
+    An end is the number of words before it, negative less one if the passage lies to its right.
+    """
+    for batch in batches:
+        ids, asked = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+        for part in slices(batch.column(1)):
+            words = part.hashes(lower=True) | np.uint64(1)
+            for i, a, b in zip(part.rows, part.first[:-1], part.first[1:]):
+                ends, text = asked[i], words[a:b]
+                beyond = np.zeros((len(ends), REACH), dtype=np.uint64)
+                for row, end in zip(beyond, ends):
+                    found = text[end:end + REACH] if end >= 0 else text[max(0, -1 - end - REACH):-1 - end][::-1]
+                    row[:len(found)] = found
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids[i]] * len(ends), pa.int64()), pa.array(ends, pa.int32()), pa.array([x.tobytes() for x in beyond], pa.binary())],
+                    names=["doc_id", "end", "beyond"])
+
+
+def common_words(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Number of leading words that two texts share, per row; a changed word counts if the five after it are the same."""
+    same = (ours == theirs) & (ours != 0)
+    after = np.pad(same, ((0, 0), (0, SHINGLE_WORDS)))
+    again = np.logical_and.reduce([after[:, k:k + same.shape[1]] for k in range(1, SHINGLE_WORDS + 1)])
+    return np.logical_and.accumulate(same | again, axis=1).sum(axis=1)
+
+
+def _moved(ends: DataFrame, texts: DataFrame) -> DataFrame:
+    """``ends`` (doc_id, end, first_id, first_end) with ``more``, the words by which both texts go on alike."""
+    sides = ends.select("doc_id", "end").unionByName(ends.select(F.col("first_id").alias("doc_id"), F.col("first_end").alias("end")))
+    asked = sides.groupBy("doc_id").agg(F.collect_set("end").alias("ends"))
+    beyond = stored(texts.join(asked.hint("merge"), "doc_id").select("doc_id", "text", "ends")
+                    .mapInArrow(_words_beyond, "doc_id long, end int, beyond binary").dropDuplicates(["doc_id", "end"]), "beyond")
+    firsts = beyond.withColumnsRenamed({"doc_id": "first_id", "end": "first_end", "beyond": "theirs"})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours, theirs = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, REACH) for k in (4, 5))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(common_words(ours, theirs).astype(np.int32))],
+                                             names=[*batch.schema.names[:4], "more"])
+
+    return (ends.join(beyond.hint("merge"), ["doc_id", "end"]).join(firsts.hint("merge"), ["first_id", "first_end"])
+            .select("doc_id", "end", "first_id", "first_end", "beyond", "theirs")
+            .mapInArrow(compare, "doc_id long, end int, first_id long, first_end int, more int"))
+
+
 def _joined(copies: DataFrame, *columns: Column) -> DataFrame:
     """Copies (doc_id, removed, start_word, end_word) that touch as one, with ``columns`` aggregated over them."""
     order = Window.partitionBy("doc_id", "removed").orderBy("start_word", "end_word")
@@ -103,9 +153,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = stored(shared, "shared")  # the join then reads plain shuffles, which are split where a key is hot
     found = stored(cut.join(shared.hint("merge"), "key").where("doc_id > first_id").select("doc_id", "word", "first_id", "first_word"), "pairs")
 
-    copies = found.select("doc_id", F.col("word").alias("start_word"), F.lit(True).alias("removed")).unionByName(
-        found.select(F.col("first_id").alias("doc_id"), F.col("first_word").alias("start_word"), F.lit(False).alias("removed"))).distinct()
-    passages = _joined(copies.withColumn("end_word", F.col("start_word") + RUN))
+    def span(doc_id: str, start: Column, end: Column, removed: bool) -> list[Column]:
+        return [F.col(doc_id).alias("doc_id"), start.cast("int").alias("start_word"), end.cast("int").alias("end_word"), F.lit(removed).alias("removed")]
+
+    word, first = F.col("word"), F.col("first_word")
+    runs = found.select(*span("doc_id", word, word + RUN, True), F.struct("word", "first_id", "first_word").alias("run"))
+    cores = stored(_joined(runs, F.min("run").alias("left"), F.max("run").alias("right")), "passages")
+    left = cores.select("doc_id", (-1 - F.col("left.word")).alias("end"), "left.first_id", (-1 - F.col("left.first_word")).alias("first_end"))
+    right = cores.select("doc_id", (F.col("right.word") + RUN).alias("end"), "right.first_id", (F.col("right.first_word") + RUN).alias("first_end"))
+    ends = stored(_moved(stored(left.unionByName(right), "ends"), texts), "ends")
+
+    def moved(doc_id: str, end: str, removed: bool) -> DataFrame:
+        at, more = F.col(end), F.col("more")
+        return ends.select(*span(doc_id, F.when(at < 0, -1 - at - more).otherwise(at), F.when(at < 0, -1 - at).otherwise(at + more), removed))
+
+    copies = (cores.select("doc_id", "start_word", "end_word", "removed")
+              .unionByName(found.select(*span("first_id", first, first + RUN, False)).distinct())
+              .unionByName(moved("doc_id", "end", True)).unionByName(moved("first_id", "first_end", False).distinct()))
+    passages = _joined(copies)
     clusters = connected_components(found.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     return passages.join(clusters.withColumnsRenamed({"node": "doc_id", "component": "cluster_id"}), "doc_id").select(
         "doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "removed", "cluster_id")

@@ -26,8 +26,9 @@ def test_a_pasted_passage_is_found_wherever_it_stands(spark):
     for seed in range(3):
         rows, passage = texts(seed)
         docs = spark.createDataFrame(rows, "doc_id long, text string")
-        found = {(r.doc_id, r.removed, r.cluster_id) for r in repeated_passages(docs).collect()}
-        assert found == {(5, False, 5), (11, True, 5), (30, True, 5)}
+        found = repeated_passages(docs).collect()
+        assert {(r.doc_id, r.removed, r.cluster_id) for r in found} == {(5, False, 5), (11, True, 5), (30, True, 5)}
+        assert all(rows[r.doc_id][1].split()[r.start_word:r.end_word] == passage for r in found)
 
 
 def test_near_passages_and_removal(spark):
@@ -40,8 +41,8 @@ def test_near_passages_and_removal(spark):
          (None, base, 4, "f"), (105, " ".join(long), 5, "g")], "doc_id long, text string, n_chars long, lost string")
     left = {r.lost: r for r in remove_repeated_passages(docs).collect()}
     assert left["a"].text == base and left["f"].text == base and left["c"].text is None and left["d"].text == ""
-    assert "own end" in left["b"].text and len(left["b"].text.split()) < 40 and left["b"].n_chars == len(left["b"].text)
-    assert "e" not in left or len(left["e"].text.split()) < 40
+    assert left["b"].text == "own end" and left["b"].n_chars == len("own end")
+    assert "e" not in left
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
