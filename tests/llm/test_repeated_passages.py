@@ -2,7 +2,10 @@
 
 import random
 
-from printstock.llm.repeated_passages import SHARED_WORDS, remove_repeated_passages, repeated_passages
+import pyarrow as pa
+
+from printstock.llm.repeated_passages import RUN, SHARED_WORDS, remove_repeated_passages, repeated_passages, starts
+from printstock.llm.words import slices
 
 
 def texts(seed=3):
@@ -59,3 +62,15 @@ def test_copies_are_found_whatever_variants_come_first(spark):
         copies |= {100 * k + 11, 100 * k + 12}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert copies <= {r.doc_id for r in repeated_passages(docs).where("removed").collect()}
+
+
+def test_every_near_copy_of_a_single_paragraph_is_found(spark):
+    """Pairs of texts that part three words before the end of their first paragraph."""
+    rows = []
+    for k in range(40):
+        words = [f"n{k}w{i}" for i in range(SHARED_WORDS)]
+        part = next(slices(pa.array([" ".join(words)])))
+        end = int(starts(part.hashes(lower=True), part.first)[0]) + RUN
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:end] + [f"o{k}w{i}" for i in range(SHARED_WORDS)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in repeated_passages(docs).where("removed").collect()} == {2 * k + 1 for k in range(40)}
