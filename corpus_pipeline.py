@@ -6,6 +6,7 @@ Every stage reads what the one before it kept, from Parquet in the shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from printstock.llm.near_duplicates import near_duplicates
 from printstock.llm.packing import pack_texts
@@ -15,29 +16,52 @@ from printstock.llm.repeated_passages import remove_repeated_passages
 from printstock.llm.storage import stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, ``row_id``, in the order of ``doc_id``.
+
+    Ids can be null or repeated, so they can't tell rows apart.  The first stage
+    stores the keys, later ones find them in their input.
+    """
+    if "row_id" in docs.columns:
+        return docs
+    ordered = docs.withColumn("row_id", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "row_id")
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of the row in place of ``doc_id``."""
+    return docs.drop("doc_id").withColumnRenamed("row_id", "doc_id")
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``."""
-    return docs.join(kept.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    """The rows whose keys are in ``kept``, as its ``doc_id``."""
+    return docs.join(kept.select(F.col("doc_id").alias("row_id")).hint("merge"), "row_id", "left_semi").select(docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, apply_rules(docs).where("kept"))
+    """Documents that pass the quality rules, those without an id too."""
+    docs = _keyed(docs)
+    return _only(docs, apply_rules(_by_row(docs)).where("kept"))
 
 
 def keep_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return _only(docs, score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("predicted = 1"))
+    """Documents that the quality classifier accepts, those without an id too."""
+    docs = _keyed(docs)
+    labels = _by_row(spark.read.parquet(f"{sf_dir}/labels.parquet").join(docs.select("doc_id", "row_id"), "doc_id"))
+    return _only(docs, score_quality(_by_row(docs), labels).where("predicted = 1"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """One row of every group of near duplicates, also where copies share an id or have none."""
+    docs = _keyed(docs)
+    return _only(docs, near_duplicates(_by_row(docs)).where("kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that a document before them holds."""
-    return remove_repeated_passages(docs)
+    """Documents without the passages that a row before them holds, whatever their ids."""
+    docs = _keyed(docs)
+    by_row = docs.withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
+    return remove_repeated_passages(by_row).withColumnsRenamed({"doc_id": "row_id", "given_id": "doc_id"})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
