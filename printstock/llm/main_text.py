@@ -12,13 +12,15 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import ChainMap, Counter
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from printstock.llm.storage import stored
+
 #: Elements that mark the main text on labelled pages.
 MARKS = {"article", "main"}
 #: Elements that never hold main text.
@@ -41,8 +43,9 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|\Z)", re.I | re.S)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-#: Weights are kept for elements that hold at least this share of all tags or words, so their number is bounded.
-LEAST_SHARE = 1e-4
+#: Elements that hold at least this share of all tags or words go to every task, so their number is bounded.  The
+#: weights of all others are joined to the pages that have them.
+COMMON_SHARE = 1e-4
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
@@ -103,19 +106,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          pa.array(list(counts.values()), pa.int64())], names=["element", "inside", "n"])
 
 
-def learn_weights(labelled: DataFrame) -> dict[str, float]:
+def learn_weights(labelled: DataFrame) -> tuple[dict[str, float], DataFrame]:
     """Log odds of lying inside the marked article, per tag (``<name``) and per element around words.
 
     ``labelled`` holds pages (html); those without a marked article are left out.
-    All pages count.
+    All pages count.  The common elements come as a dictionary, all others as a table
+    (element, weight).
     """
     marked = labelled.select(F.col("html").cast("string").alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    counts = marked.mapInArrow(_count, "element string, inside boolean, n long").groupBy("element").agg(
+    counts = stored(marked.mapInArrow(_count, "element string, inside boolean, n long").groupBy("element").agg(
         F.coalesce(F.sum(F.when(F.col("inside"), F.col("n"))), F.lit(0)).alias("inside"),
-        F.coalesce(F.sum(F.when(~F.col("inside"), F.col("n"))), F.lit(0)).alias("outside"))
-    total = counts.agg(F.sum(F.col("inside") + F.col("outside")).alias("total"))
-    rows = counts.join(F.broadcast(total)).where((F.col("inside") + F.col("outside")) >= LEAST_SHARE * F.col("total"))
-    return {r.element: math.log((r.inside + 1) / (r.outside + 1)) for r in rows.collect()}
+        F.coalesce(F.sum(F.when(~F.col("inside"), F.col("n"))), F.lit(0)).alias("outside")), "elements")
+    least = COMMON_SHARE * (counts.agg(F.sum(F.col("inside") + F.col("outside"))).first()[0] or 0)
+    weights = counts.select("element", F.log((F.col("inside") + 1) / (F.col("outside") + 1)).alias("weight"),
+                            (F.col("inside") + F.col("outside") >= least).alias("common"))
+    return {r.element: r.weight for r in weights.where("common").collect()}, weights.where("not common").select("element", "weight")
+
+
+def _rare_weights(pages: DataFrame, common: dict[str, float], rare: DataFrame) -> DataFrame:
+    """(page, rare): the weights of all elements of a page that aren't common, by the hash of its html."""
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                found = [(key, x) for key, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+                         for x in {x for tag, k, _, _ in tokens(page or "") for x in (("<" + k, "<" + tag) if tag else (k,))} if x not in common]
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([x for _, x in found], pa.string())],
+                                                 names=["page", "element"])
+
+    found = pages.select("page", "html").mapInArrow(elements, "page long, element string").distinct()
+    return stored(found.join(rare, "element").groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("element", "weight"))).alias("rare")),
+                  "rare-weights")
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -130,7 +151,7 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
     return a, b
 
 
-def extract(page: str, weights: dict[str, float]) -> str:
+def extract(page: str, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks, joined by line ends."""
     items, scores = [], []
     for tag, key, text, aside in tokens(page):
@@ -168,19 +189,25 @@ def extract_main_text(pages: DataFrame, labelled: DataFrame | None = None) -> Da
     space in a block is one space, blocks are joined by a line end.  A null or empty
     page, or one without words, gives an empty text.
     """
-    weights = learn_weights(pages if labelled is None else labelled)
+    weights, rare = learn_weights(pages if labelled is None else labelled)
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    if rare.isEmpty():
+        pages = pages.withColumn("rare", F.lit(None).cast("map<string,double>"))
+    else:
+        pages = pages.withColumn("page", F.xxhash64("html"))
+        pages = pages.join(_rare_weights(pages, weights, rare), "page", "left").drop("page")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, max(batch.num_rows, 1), 256):
                 part = batch.slice(low, 256)
-                texts = [extract(p, weights) if p else "" for p in part.column(2).to_pylist()]
+                texts = [extract(p, ChainMap(dict(own), weights) if own else weights) if p else ""
+                         for p, own in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.string()),
                      pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
-        run, "page_id long, url string, text string, n_chars long")
+    return pages.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 
 def extract_main_text_query(spark, tables_dir: str) -> DataFrame:

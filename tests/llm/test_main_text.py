@@ -48,3 +48,12 @@ def test_tables_agree_with_the_marked_article(spark, small_dir):
         article = re.search(r"<article>(.*?)</article>", row.html, re.S)[1]
         lines = re.sub(r"</?(?:p|h1)>", "\n", re.sub(r"</?b>", "", article.replace("<br>", " "))).split("\n")
         assert texts[row.page_id] == "\n".join(x for x in (" ".join(html.unescape(y).split()) for y in lines) if x)
+
+
+def test_a_page_gives_the_same_text_in_a_large_table(spark):
+    """A small site's own sidebar keeps its weight beside pages with millions of words."""
+    site = "<body><article>" + "story " * 40 + "</article><div class='extras'>" + "more " * 60 + "</div></body>"
+    large = "<body><article><p>" + "word " * 2_000_000 + "</article></body>"
+    for others in ([], [(2, "v", large)]):
+        pages = spark.createDataFrame([(1, "u", site), *others], "page_id long, url string, html string")
+        assert extract_main_text(pages).where("page_id = 1").first().text == " ".join(["story"] * 40)
