@@ -77,8 +77,11 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def slices(column: pa.Array) -> Iterator[Slice]:
-    """The texts of a string column (null: empty), cut into slices of whole texts."""
+def slices(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> Iterator[Slice]:
+    """The texts of a string column (null: empty), cut into slices of whole texts.
+
+    ``in_word`` tells for each of the 256 bytes whether words consist of it.
+    """
     if not len(column):
         return
     data, offsets = _buffers(column)
@@ -87,7 +90,7 @@ def slices(column: pa.Array) -> Iterator[Slice]:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
         part, cuts = data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         inside = np.zeros(len(part) + 2, dtype=bool)
-        inside[1:-1] = _IN_WORD[part]
+        inside[1:-1] = in_word[part]
         starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         edges = cuts[(cuts > 0) & (cuts < len(part))]
         starts[edges] = inside[edges + 1]
