@@ -16,6 +16,7 @@ from printstock.functions.newsvendor import shortfall, surplus
 from printstock.functions.newsvendor import sold_out as sold_out_flag
 from printstock.operators.costs import priced
 from printstock.operators.demand import expand_weighted
+from printstock.session import stored_table
 
 
 def _w() -> Column:
@@ -141,6 +142,51 @@ def phase_kpis(rows: DataFrame, by: Sequence[str], c_u: float, c_o: float) -> Da
     return agg.withColumn("cost_change_pct", F.when(F.col("before_mean_cost") != 0, change))
 
 
+def effect_beyond_controls(rows: DataFrame, listing: DataFrame, c_u: float, c_o: float, days_before: int = 14) -> DataFrame:
+    """Mean cost before and during each trial, for its shops and for shops on no list, and the difference of the changes.
+
+    ``rows`` are weighted demand rows of all shops, ``listing`` (cohort_name, shop_id,
+    test_start) with one row per listing.  Rows are summed per shop and day first.
+    Shops on no list are the same for every trial, so their days are added up once,
+    as running sums from which each trial takes the difference between its first and last day.
+    """
+    keep = F.col("supply").isNotNull() & F.col("demand").isNotNull()
+    w = F.when(keep, _w()).otherwise(0)
+    sums = ["short", "over", "n"]
+    days = rows.groupBy("shop_id", "issue_key").agg(
+        F.coalesce(F.sum(shortfall("supply", "demand") * w), F.lit(0)).alias("short"),
+        F.coalesce(F.sum(surplus("supply", "demand") * w), F.lit(0)).alias("over"),
+        F.sum(w).alias("n"), F.max("lost_qty").alias("lost_qty"))
+    days = stored_table(days, "shop-days")
+
+    def mean(part: str) -> Column:
+        return F.try_divide(priced(F.col(f"{part}_short"), F.col(f"{part}_over"), c_u, c_o), F.col(f"{part}_n"))
+
+    trials = listing.groupBy("cohort_name").agg(F.min("test_start").alias("start")).select(
+        "cohort_name", date_to_key("start").alias("test_key"), date_to_key(F.date_sub("start", days_before)).alias("from_key"))
+    phased = with_phase(listed_rows(days, listing, days_before))
+    pilots = phased.groupBy("cohort_name").agg(F.max("horizon").alias("horizon"), *(
+        F.sum(F.when(F.col("phase") == phase, F.col(c))).alias(f"{phase}_{c}") for phase in ("before", "during") for c in sums))
+    pilots = trials.join(pilots, "cohort_name", "left").select(
+        "cohort_name", "test_key", "from_key", "horizon", mean("before").alias("pilot_before"), mean("during").alias("pilot_during"))
+
+    controls = days.join(listing.select("shop_id"), "shop_id", "left_anti").groupBy("issue_key").agg(*(F.sum(c).alias(c) for c in sums))
+    edges = {"a": F.col("from_key"), "b": F.col("test_key"), "c": F.greatest(F.col("horizon") + 1, F.col("test_key"))}
+    edges = pilots.select("cohort_name", F.inline(F.array(*(F.struct(F.lit(e).alias("edge"), k.alias("issue_key")) for e, k in edges.items()))))
+    # One row per calendar day and three per trial: small enough for one running sum.
+    before = Window.orderBy("issue_key", F.col("edge").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = controls.unionByName(edges, allowMissingColumns=True).select(
+        "cohort_name", "edge", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in sums)).where("edge is not null")
+    at = upto.groupBy("cohort_name").agg(*(F.max(F.when(F.col("edge") == e, F.col(c))).alias(f"{e}_{c}") for e in "abc" for c in sums))
+    at = at.select("cohort_name", *((F.col(f"{last}_{c}") - F.col(f"{first}_{c}")).alias(f"{part}_{c}")
+                                    for part, first, last in (("before", "a", "b"), ("during", "b", "c")) for c in sums))
+    at = at.select("cohort_name", mean("before").alias("control_before"), mean("during").alias("control_during"))
+    change = (F.col("pilot_during") - F.col("pilot_before")) - (F.col("control_during") - F.col("control_before"))
+    # Without a horizon there is no trial period to compare.
+    return pilots.join(at, "cohort_name").withColumn("control_during", F.when(F.col("horizon").isNotNull(), F.col("control_during"))).select(
+        "cohort_name", "pilot_before", "pilot_during", "control_before", "control_during", change.alias("effect"))
+
+
 def period_costs(rows: DataFrame, by: Sequence[str], old: tuple[int, int], new: tuple[int, int],
                  c_u: float, c_o: float) -> DataFrame:
     """Sum and mean cost in an old and a new period, in one pass (periods may overlap).

@@ -62,9 +62,10 @@ def distribution_table(distribution: DataFrame, by: Sequence[str]) -> DataFrame:
                     (F.col("n_le") / F.col("n_total")).alias("cdf")))
 
 
-def quantile_expr(ratio: float) -> F.Column:
+def quantile_expr(ratio: float | F.Column) -> F.Column:
     """Aggregate expression: smallest non-null demand with ``n_le / n_total >= ratio``."""
-    reaches = F.col("demand").isNotNull() & ((F.col("n_le") / F.col("n_total")) >= F.lit(float(ratio)))
+    ratio = ratio if isinstance(ratio, F.Column) else F.lit(float(ratio))
+    reaches = F.col("demand").isNotNull() & ((F.col("n_le") / F.col("n_total")) >= ratio)
     return F.min(F.when(reaches, F.col("demand")))
 
 
@@ -76,6 +77,14 @@ def optimal_quantities(distribution: DataFrame, by: Sequence[str], ratios: Mappi
     return distribution.groupBy(*by).agg(*[quantile_expr(r).alias(name) for name, r in ratios.items()])
 
 
+def quantity_for_costs(distribution: DataFrame, by: Sequence[str], ratio: str) -> DataFrame:
+    """``by + [q_opt]`` at a ratio of each group's own, a column of ``distribution``.
+
+    Where the ratio is never reached, the largest demand is taken.
+    """
+    return distribution.groupBy(*by).agg(F.coalesce(quantile_expr(F.col(ratio)), F.max("demand")).alias("q_opt"))
+
+
 def optimal_quantity(demand: DataFrame, by: Sequence[str], ratio: float,
                      weight: str | None = "n_rows", name: str = "q_opt", nulls: str = "count",
                      colocate: bool = False) -> DataFrame:

@@ -155,6 +155,18 @@ def evaluate_pilot_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_pilot(t.shop_issues, t.lost_estimates, t.pilot_shops, get_scenario(t.cost_scenarios, SCENARIO))
 
 
+def pilot_effect_vs_controls(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shops: DataFrame,
+                             scenario: Scenario) -> DataFrame:
+    """Per list: mean cost before and during the trial, its shops against shops on no list, and the effect beyond them."""
+    rows = dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, require_weekday=False)
+    return pl.effect_beyond_controls(rows, hi.cohorts(pilot_shops), scenario.c_u, scenario.c_o)
+
+
+def pilot_effect_vs_controls_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pilot_effect_vs_controls(t.shop_issues, t.lost_estimates, t.pilot_shops, get_scenario(t.cost_scenarios, SCENARIO))
+
+
 def sold_out_by_shop(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shops: DataFrame,
                      scenario: Scenario) -> DataFrame:
     """The pilot evaluation per list and shop."""

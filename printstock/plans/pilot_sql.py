@@ -129,3 +129,26 @@ s AS (SELECT shop_id FROM d UNION SELECT shop_id FROM p)
 SELECT s.shop_id, coalesce(d.delivery_rows, 0) AS delivery_rows, coalesce(p.cohorts, 0) AS cohorts
 FROM s LEFT JOIN d USING (shop_id) LEFT JOIN p USING (shop_id)
 WHERE s.shop_id NOT IN (SELECT shop_id FROM outlets)"""
+
+PILOT_EFFECT_VS_CONTROLS_SQL = f"""WITH {current_deliveries(require_weekday=False)},
+{NEWEST_ESTIMATES},
+{DEMAND_ROWS},
+{SUPPLY_CHAIN_COSTS},
+costed AS (SELECT *, {_COST} AS cost FROM demand_rows),
+listing AS (SELECT DISTINCT cohort_name, shop_id FROM pilot_shops),
+trials AS (
+  SELECT p.cohort_name, CAST(strftime(min(p.test_start), '%Y%m%d') AS INTEGER) AS test_key,
+         CAST(strftime(min(p.test_start) - INTERVAL 14 DAY, '%Y%m%d') AS INTEGER) AS from_key,
+         (SELECT max(r.issue_key) FROM demand_rows r JOIN listing l USING (shop_id)
+          WHERE l.cohort_name = p.cohort_name AND r.lost_qty > 0) AS horizon
+  FROM pilot_shops p GROUP BY p.cohort_name),
+pilots AS (
+  SELECT t.cohort_name, avg(cost) FILTER (WHERE issue_key >= from_key AND issue_key < test_key) AS pilot_before,
+         avg(cost) FILTER (WHERE issue_key >= test_key AND issue_key <= horizon) AS pilot_during
+  FROM trials t LEFT JOIN listing l USING (cohort_name) LEFT JOIN costed c USING (shop_id) GROUP BY t.cohort_name),
+controls AS (
+  SELECT t.cohort_name, avg(cost) FILTER (WHERE issue_key >= from_key AND issue_key < test_key) AS control_before,
+         avg(cost) FILTER (WHERE issue_key >= test_key AND issue_key <= horizon) AS control_during
+  FROM trials t LEFT JOIN costed c ON c.shop_id NOT IN (SELECT shop_id FROM listing) GROUP BY t.cohort_name)
+SELECT *, (pilot_during - pilot_before) - (control_during - control_before) AS effect
+FROM pilots JOIN controls USING (cohort_name)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "printstock",
@@ -51,3 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_path(spark: SparkSession, job: str) -> str:
     """A new, never used folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/printstock/{job}/run-{uuid.uuid4().hex}"
+
+
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` and read again, for results that are used more than once."""
+    path = fresh_output_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

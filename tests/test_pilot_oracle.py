@@ -15,6 +15,7 @@ CASES = [
     (P.compare_periods_query, S.COMPARE_PERIODS_SQL),
     (P.evaluate_pilot_query, S.EVALUATE_PILOT_SQL),
     (P.sold_out_by_shop_query, S.SOLD_OUT_BY_SHOP_SQL),
+    (P.pilot_effect_vs_controls_query, S.PILOT_EFFECT_VS_CONTROLS_SQL),
     (V.unmatched_shops_query, S.UNMATCHED_SHOPS_SQL),
 ]
 
