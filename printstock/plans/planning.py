@@ -5,6 +5,8 @@
 * ``allocate_print_run`` shares a title's latest print run anew among its shops.
 * ``title_policy`` gives order quantities when every title has unit costs of its own.
 * ``tune_history_window`` finds how many weeks of history serve unseen months best.
+* ``forecast_order_quantities`` gives every coming delivery a quantity, also where a
+  shop or title has no history.
 * ``period_policies`` derives quantities for any span of months from stored monthly
   counts, without a second pass over the deliveries.
 """
@@ -22,6 +24,7 @@ from printstock.operators import allocation as al
 from printstock.operators import censored as ce
 from printstock.operators import deliveries as dl
 from printstock.operators import demand as dm
+from printstock.operators import forecast as fc
 from printstock.operators import quantile as qt
 from printstock.operators.costs import priced
 from printstock.operators.scenarios import Scenario, get_scenario
@@ -31,6 +34,7 @@ from printstock.sources.tables import Tables
 
 TITLE_DAY = ["title_id", "weekday"]
 TUNED_YEAR, WEEKS = 2024, (13, 26, 52)
+FORECAST_START, FORECAST_END, UNSEEN_FROM = 20240901, 20241201, 20240601
 #: Name, first and last month of each period.
 PERIODS = {"2023": (202301, 202312), "2024": (202401, 202412), "since_202307": (202307, None)}
 
@@ -146,6 +150,29 @@ def tune_history_window_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return tune_history_window(t.shop_issues, t.lost_estimates, get_scenario(t.cost_scenarios, SCENARIO))
 
 
+def forecast_order_quantities(shop_issues: DataFrame, lost_estimates: DataFrame, ratio: float, start_key: int = FORECAST_START,
+                              end_key: int = FORECAST_END, unseen_from: int = UNSEEN_FROM,
+                              product_group: int = PRODUCT_GROUP) -> DataFrame:
+    """(shop_id, title_id, issue_key, quantity) for every delivery in ``[start_key, end_key)``, learned from the time before.
+
+    The safety copies come from the months since ``unseen_from``, judged by means from
+    before them; the quantities then use means up to ``start_key``.  Without any
+    history all quantities are 0.
+    """
+    rows = dm.demand_rows(shop_issues, lost_estimates, product_group, None, start_key)
+    rows = stored_table(rows.select(*GROUP, "issue_key", "demand", "n_rows"), "past-demand")
+    recent = F.col("issue_key") >= F.lit(unseen_from)
+    safety = fc.learn_safety(fc.DemandModel(rows.where(~recent)).expect(rows.where(recent)), ratio)
+    coming = dl.usable_deliveries(shop_issues, product_group, start_key, end_key).select("shop_id", "title_id", "issue_key", "weekday")
+    return fc.DemandModel(rows).expect(coming).select("shop_id", "title_id", "issue_key", fc.order_quantity(*safety).alias("quantity"))
+
+
+def forecast_order_quantities_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantities for September to November 2024."""
+    t = Tables(spark, tables_dir)
+    return forecast_order_quantities(t.shop_issues, t.lost_estimates, get_scenario(t.cost_scenarios, SCENARIO).ratio)
+
+
 def write_monthly_demand(shop_issues: DataFrame, lost_estimates: DataFrame, path: str, product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Writes one row per title, shop, weekday and issue month (``yyyyMM``) to ``path`` and returns the table.
 
