@@ -2,8 +2,9 @@
 
 Documents are dealt over groups of bounded size by hash; every group is packed by
 one task, the longest pieces first.  A piece goes to the open sequence that it
-leaves the least room in; if none has room, the permitted length of least cost opens
-a new one.  At the end every sequence shrinks to the smallest length that holds it.
+leaves the least room in; if none has room, a new one opens.  At the end every
+sequence shrinks to the smallest length that holds it.  A group is packed once for
+each length that new sequences could open with, and the cheapest packing is kept.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ FIXED_COST = 32
 #: Documents of a group, about.
 GROUP = 4096
 
+#: Runs of white space from this length on are encoded apart: searching the pattern in them takes too much stack.
+LONG_BLANK = 50_000
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -39,6 +44,25 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+_LONG_BLANKS = regex.compile(r"\p{White_Space}{%d,}" % LONG_BLANK)
+
+
+def token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a whole text.
+
+    By the pattern, a run of white space is one piece, without its last character if
+    more text follows.  So a long run can be encoded on its own, with the same result.
+    """
+    if len(text) < LONG_BLANK:
+        return len(encoding.encode_ordinary(text))
+    total, at = 0, 0
+    for run in _LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, n_tokens) for every row of ``docs`` (doc_id, text); null and empty texts have none.
 
@@ -47,56 +71,46 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(vocabulary)
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text)) if text else 0
+            sizes = [token_count(encoding, text) if text else 0
                      for low in range(0, batch.num_rows, 256) for text in batch.column(1).slice(low, 256).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "doc_id long, n_tokens long")
 
 
-def opening_length(size: int, smaller: np.ndarray, lengths: tuple[int, ...]) -> int:
-    """The permitted length that costs least per token it is likely to hold.
-
-    ``smaller`` are the sizes still to come, in falling order: a longer sequence pays
-    off only if enough of them can fill it.
-    """
-    best, choice = None, lengths[-1]
-    left = int(smaller.sum())
-    for length in lengths:
-        if length < size:
-            continue
-        room = length - size
-        filler = min(left, room) if len(smaller) and smaller[-1] <= room else 0
-        used = size + filler
-        cost = (next(x for x in lengths if x >= used) + FIXED_COST) / used
-        if best is None or cost < best:
-            best, choice = cost, length
-    return choice
-
-
-def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray]:
-    """(sequence of each piece, length of each sequence) for pieces no longer than the longest length."""
-    order = np.argsort(-sizes, kind="stable")
-    falling = sizes[order]
-    rest = np.append(np.cumsum(falling[::-1])[::-1], 0)
-    least = int(falling[-1]) if len(falling) else 0
+def _fill(falling: list[int], lengths: tuple[int, ...], opening: int) -> tuple[list[int], list[int]]:
+    """(sequence of each piece, tokens of each sequence); new sequences have room for ``opening`` tokens, or more for longer pieces."""
     room: list[tuple[int, int]] = []
     used: list[int] = []
-    found = np.zeros(len(sizes), dtype=np.int64)
-    for at, (piece, size) in enumerate(zip(order.tolist(), falling.tolist())):
+    found = []
+    for size in falling:
         fit = bisect_left(room, (size, -1))
         if fit < len(room):
-            free, bin_ = room.pop(fit)
+            free, sequence = room.pop(fit)
         else:
-            later = np.array([rest[at + 1] - least, least]) if at + 2 < len(falling) else falling[at + 1:]
-            free, bin_ = opening_length(size, later, lengths), len(used)
+            free, sequence = next(x for x in lengths if x >= max(size, opening)), len(used)
             used.append(0)
-        used[bin_] += size
-        found[piece] = bin_
+        used[sequence] += size
+        found.append(sequence)
         if free > size:
-            insort(room, (free - size, bin_))
-    permitted = np.array(lengths)
-    return found, permitted[np.searchsorted(permitted, np.array(used, dtype=np.int64))]
+            insort(room, (free - size, sequence))
+    return found, used
+
+
+def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence of each piece, length of each sequence) for pieces no longer than the longest length."""
+    order = np.argsort(-sizes, kind="stable")
+    falling = sizes[order].tolist()
+    permitted, least, best = np.array(lengths), None, None
+    for opening in reversed(lengths):
+        found, used = _fill(falling, lengths, opening)
+        chosen = permitted[np.searchsorted(permitted, np.array(used, dtype=np.int64))]
+        cost = int(chosen.sum()) + FIXED_COST * len(chosen)
+        if least is None or cost < least:
+            least, best = cost, (found, chosen)
+    sequence = np.zeros(len(sizes), dtype=np.int64)
+    sequence[order] = best[0]
+    return sequence, best[1]
 
 
 def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
@@ -113,6 +127,8 @@ def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Data
     sizes = sizes.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long")).where("n_tokens > 0")
     pieces = sizes.select("doc_id", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_tokens") - 1) / longest).cast("int"))).alias("k"), "n_tokens").select(
         "doc_id", (F.col("k") * longest).cast("long").alias("start"), F.least("n_tokens", (F.col("k") + 1) * longest).cast("long").alias("end"))
+    # Written with a number for every piece, so that rows without an id are dealt out like all others.
+    pieces = stored(pieces.withColumn("place", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // GROUP))
 
     def fill(table: pa.Table) -> pa.Table:
@@ -127,7 +143,7 @@ def pack_documents(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Data
                          "n_tokens": pa.array(np.bincount(found, sizes_, len(chosen)).astype(np.int64)),
                          "pieces": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), parts)})
 
-    return (pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))).groupBy("pack")
+    return (pieces.withColumn("pack", F.pmod(F.xxhash64("place"), F.lit(groups))).drop("place").groupBy("pack")
             .applyInArrow(fill, "sequence_id long, length long, n_tokens long, pieces array<struct<doc_id:long,start:long,end:long>>"))
 
 

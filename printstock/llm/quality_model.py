@@ -33,7 +33,9 @@ def _rows(part: Slice) -> np.ndarray:
     words = part.hashes()
     last = part.data[part.ends - 1].astype(np.uint64) << np.uint64(8) | part.data[np.maximum(part.ends - 2, part.starts)]
     ending = np.uint64(ROWS - 4096) + mix(last) % np.uint64(4095)
-    ending[1:][words[1:] == words[:-1]] = ROWS - 1
+    repeats = np.append(False, words[1:] == words[:-1])[:len(words)]
+    repeats[part.first[:-1][part.first[:-1] < len(words)]] = False  # the first word of a text repeats nothing
+    ending[repeats] = ROWS - 1
     return np.stack([words % np.uint64(ROWS - 4096), ending], 1).astype(np.int64)
 
 

@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 
-from printstock.llm.quality_model import score_quality
+import numpy as np
+import pyarrow as pa
+
+from printstock.llm.quality_model import DIMENSIONS, ROWS, pooled, score_quality
 from printstock.llm.quality_rules import apply_rules
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,3 +58,10 @@ def test_classifier_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert score_quality(docs, labels).first().score == 0.5
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_features_depend_on_the_text_alone():
+    vectors = np.random.default_rng(1).normal(size=(ROWS, DIMENSIONS)).astype(np.float32)
+    texts = ["alpha beta", "beta gamma gamma", "", None, "gamma", "gamma", "beta gamma gamma"]  # made up: first words that equal the last one before
+    together = pooled(pa.array(texts), vectors)
+    assert all((together[i] == pooled(pa.array([t], pa.string()), vectors)[0]).all() for i, t in enumerate(texts))
