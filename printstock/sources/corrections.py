@@ -25,7 +25,7 @@ def merge_issue_batch(table: BucketedTable, batch: DataFrame, batch_id: str) ->
 
     Returns False when the batch was applied before (after a restart, say).
     """
-    if batch_id in table.applied_batches():
+    if table.has_applied(batch_id):
         return False
     incoming = current_deliveries(batch.select(*[f.name for f in SHOP_ISSUES.fields]))
     touched = table.touched(incoming)

@@ -10,6 +10,11 @@ rewritten in place.  Every attempt at a commit has folders of its own, so a
 stopped job leaves at most folders that no log entry names, the next attempt is
 not in their way, and a batch already in the log is skipped when replayed.
 
+Entries are numbered without gaps, and an entry appears whole under its number or
+not at all.  Of two writers that start from the same state only one gets the next
+number; the other one is refused, has changed nothing, and can apply its batch again
+to the table as it is then.
+
 Rows are assigned to buckets by a hash of ``bucket_columns`` (a prefix of
 the key), so all rows that are recomputed together share a bucket.  The
 bucket count is fixed when the table is first written and kept in the log;
@@ -19,10 +24,11 @@ A bucket's rows are written by several tasks, never funnelled through one.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +43,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+class CommitRefused(RuntimeError):
+    """Another writer has changed the table since it was opened."""
+
+
 class BucketedTable:
     """A table at ``path`` whose rows live in ``buckets`` hash buckets.
 
@@ -52,9 +62,11 @@ class BucketedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.bucket_columns = list(bucket_columns)
-        self._entries = None
-        head = self.head()
-        stored = head.n_buckets if head is not None else None
+        self._log = f"{self.path}/commits"
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._files = self._hadoop.Path(self._log).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._head = self._newest()
+        stored = self._head.n_buckets if self._head is not None else None
         if stored is not None and buckets is not None and stored != buckets:
             raise ValueError(f"{self.path} has {stored} buckets, not {buckets}")
         self.buckets = int(stored or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,24 +75,54 @@ class BucketedTable:
         """The bucket of a row, from its bucket columns."""
         return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_columns]), F.lit(self.buckets)).cast("int")
 
-    def _log(self) -> list:
-        """Commit entries; read once, then kept up to date by this object's own commits."""
-        if self._entries is None:
-            try:
-                self._entries = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/commits/*").collect()
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._entries = []
-        return self._entries
+    def _entry(self, version: int) -> str:
+        return f"{self._log}/{version:010d}.json"
+
+    def _newest(self):
+        """The newest log entry, found by halving, since numbers have no gaps; None for a table never written."""
+        def written(version: int) -> bool:
+            return self._files.exists(self._hadoop.Path(self._entry(version)))
+
+        low, high = 0, 1
+        while written(high):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if written(middle) else (low, middle)
+        return self.spark.read.schema(LOG_SCHEMA).json(self._entry(low)).first() if low else None
+
+    def _publish(self, entry: Row) -> None:
+        """Writes a log entry beside the log, then moves it to its number, which fails if that is taken."""
+        draft = self._hadoop.Path(f"{self._log}/_{uuid.uuid4().hex}")
+        out = self._files.create(draft, False)
+        out.write(bytearray(json.dumps(entry.asDict(recursive=True)).encode()))
+        out.close()
+        jvm = self.spark.sparkContext._jvm
+        files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        options = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(draft, self._hadoop.Path(self._entry(entry.version)), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                raise
+            raise CommitRefused(f"{self.path} has a version {entry.version} already; open it again and repeat the batch") from error
 
     def head(self):
-        """The newest log entry, or None for a table never written."""
-        entries = self._log()
-        return max(entries, key=lambda r: r.version) if entries else None
+        """The log entry that this object works from, or None for a table never written."""
+        return self._head
 
     def applied_batches(self) -> set[str]:
-        return {r.batch for r in self._log() if r.batch is not None}
+        """All batches in the log."""
+        if self._head is None:
+            return set()
+        log = self.spark.read.schema(LOG_SCHEMA).json(f"{self._log}/*.json")
+        return {r.batch for r in log.where(F.col("batch").isNotNull()).select("batch").collect()}
+
+    def has_applied(self, batch: str) -> bool:
+        """Whether a batch is in the log, without reading the log into the driver."""
+        if self._head is None:
+            return False
+        return not self.spark.read.schema(LOG_SCHEMA).json(f"{self._log}/*.json").where(F.col("batch") == F.lit(batch)).isEmpty()
 
     def locations(self) -> dict[int, str]:
         head = self.head()
@@ -101,7 +143,8 @@ class BucketedTable:
     def commit(self, rows: DataFrame, touched: Sequence[int], batch: str | None = None) -> int:
         """Replace the contents of the ``touched`` buckets with ``rows``; returns the new version.
 
-        ``rows`` must hold the complete new contents of exactly those buckets.
+        ``rows`` must hold the complete new contents of exactly those buckets.  Raises
+        ``CommitRefused`` if another writer was faster.
         """
         head = self.head()
         version = (head.version + 1) if head else 1
@@ -127,7 +170,6 @@ class BucketedTable:
         loc.update({b: f"{folder}/bucket_id={b}" for b in written})
         row = Row(version=version, batch=batch, n_buckets=self.buckets,
                   buckets=[Row(bucket=b, location=l) for b, l in sorted(loc.items())])
-        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{attempt}")
-        self._entries = self._log() + [row]
+        self._publish(row)
+        self._head = row
         return version

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from printstock.functions.newsvendor import nan_to_null
 from printstock.schemas import LOST_ESTIMATES
+from printstock.session import stored_table
 from printstock.sources.keyed import BucketedTable
 
 KEY = ["shop_id", "title_id", "issue_date"]
@@ -53,9 +54,9 @@ def kept_table(spark: SparkSession, path: str, buckets: int | None = None) -> Bu
 
 def merge_kept(table: BucketedTable, changed: DataFrame, batch_id: str) -> None:
     """Fold a micro-batch of updated counts into the kept rows; only touched buckets are rewritten."""
-    if batch_id in table.applied_batches():
+    if table.has_applied(batch_id):
         return
-    changed = changed.select(*[f.name for f in KEPT.fields])
+    changed = stored_table(changed.select(*[f.name for f in KEPT.fields]), "estimate-batch")  # used twice below
     touched = table.touched(changed)
     if not touched:
         return

@@ -1,16 +1,14 @@
 """Keep the network policy current as deliveries and estimates arrive in batches.
 
-Three keyed tables, all bucketed by (shop_id, title_id), hold the state:
-
-* current delivery versions per (shop, title, issue day);
-* newest estimate rows per (shop, title, issue day), as counts per value;
-* the policy per (title, shop, weekday).
-
-A batch rewrites only the buckets it touches.  Every group of a shop and title
-lives in one bucket, so recomputing a touched bucket's policy from its state
-gives exactly the full recomputation for those groups; other buckets keep
-their files.  Each table records the batches it applied, so a batch replayed
-after a stop is skipped table by table and nothing is lost or doubled.
+Two keyed tables, bucketed by (shop_id, title_id), hold the state: current delivery
+versions, and the newest estimate rows as counts per value.  The policy is a table of
+changes: a batch adds the quantities of the shops and titles it touches, under the
+number of the state they come from, and readers take the newest of each.  Nothing
+else is computed or written.
+
+The state tables record the batches they applied, so a batch replayed after a stop
+changes them only once.  Its policy changes are computed again from the same state, and
+rows with the same number are the same rows, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -27,6 +25,7 @@ from printstock.operators import demand as dm
 from printstock.operators import quantile as qt
 from printstock.operators.deliveries import current_deliveries
 from printstock.schemas import SHOP_ISSUES
+from printstock.session import stored_table
 from printstock.sources.keyed import BucketedTable
 
 SHOP_TITLE = ["shop_id", "title_id"]
@@ -36,9 +35,11 @@ ESTIMATES = T.StructType([
     T.StructField("issue_key", T.IntegerType()), T.StructField("estimated_at", T.TimestampType()),
     T.StructField("lost_qty", T.DoubleType()), T.StructField("n_versions", T.LongType()),
 ])
-POLICY = T.StructType([
+#: ``listed`` is false in the one row of a shop and title that have no quantities any more.
+POLICY_CHANGES = T.StructType([
     T.StructField("shop_id", T.LongType()), T.StructField("title_id", T.LongType()),
     T.StructField("weekday", T.IntegerType()), T.StructField("q_opt", T.LongType()),
+    T.StructField("listed", T.BooleanType()), T.StructField("version", T.LongType()),
 ])
 
 
@@ -46,7 +47,7 @@ POLICY = T.StructType([
 class PolicyState:
     deliveries: BucketedTable
     estimates: BucketedTable
-    policy: BucketedTable
+    policy_path: str
     ratio: float
     start_key: int = 20230701
     product_group: int = 7
@@ -56,7 +57,7 @@ def open_state(spark: SparkSession, path: str, ratio: float, buckets: int | None
                product_group: int = 7) -> PolicyState:
     return PolicyState(BucketedTable(spark, f"{path}/deliveries", SHOP_ISSUES, SHOP_TITLE, buckets),
                        BucketedTable(spark, f"{path}/estimates", ESTIMATES, SHOP_TITLE, buckets),
-                       BucketedTable(spark, f"{path}/policy", POLICY, SHOP_TITLE, buckets),
+                       f"{path}/policy",
                        ratio, start_key, product_group)
 
 
@@ -85,26 +86,36 @@ def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, bat
                .where(F.col("issue_key") >= F.lit(state.start_key)))
     t_issue, t_est = touched_buckets(state, new_issues, new_est)
     touched = sorted(set(t_issue) | set(t_est))
-    if batch_id not in state.deliveries.applied_batches() and t_issue:
+    pairs = stored_table(new_issues.select(*SHOP_TITLE).union(new_est.select(*SHOP_TITLE)).distinct(), "touched-groups")
+    if t_issue and not state.deliveries.has_applied(batch_id):
         merged = current_deliveries(state.deliveries.read(t_issue).unionByName(new_issues))
         state.deliveries.commit(merged, t_issue, batch_id)
-    if batch_id not in state.estimates.applied_batches() and t_est:
+    if t_est and not state.estimates.has_applied(batch_id):
         merged = newest_counts(state.estimates.read(t_est).unionByName(new_est))
         state.estimates.commit(merged, t_est, batch_id)
-    if batch_id not in state.policy.applied_batches() and touched:
-        state.policy.commit(policy_of(state, touched), touched, batch_id)
+    if touched:
+        policy_changes(state, touched, pairs).write.mode("append").parquet(state.policy_path)
     return touched
 
 
-def policy_of(state: PolicyState, buckets: list[int] | None = None) -> DataFrame:
-    """The policy of some buckets (or all), recomputed from the stored state."""
-    deliveries = (state.deliveries.read(buckets)
+def policy_changes(state: PolicyState, buckets: list[int], pairs: DataFrame) -> DataFrame:
+    """The quantities of some shops and titles (all in ``buckets``), computed anew from the state."""
+    deliveries = (state.deliveries.read(buckets).join(pairs, SHOP_TITLE, "left_semi")
                   .where((F.col("product_group") == F.lit(state.product_group)) & F.col("weekday").isNotNull()))
-    est = state.estimates.read(buckets).select(*EST_KEY, "lost_qty", "n_versions")
+    est = state.estimates.read(buckets).join(pairs, SHOP_TITLE, "left_semi").select(*EST_KEY, "lost_qty", "n_versions")
     demand = dm.reconstruct_demand(deliveries, est)
-    return (qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio, colocate=True)
-            .select(*[f.name for f in POLICY.fields]))
+    policy = qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio, colocate=True)
+    version = sum(table.head().version for table in (state.deliveries, state.estimates) if table.head())
+    return pairs.join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
+        *SHOP_TITLE, "weekday", "q_opt", F.coalesce("listed", F.lit(False)).alias("listed"), F.lit(version).cast("long").alias("version"))
 
 
 def current_policy(state: PolicyState) -> DataFrame:
-    return state.policy.read().select("title_id", "shop_id", "weekday", "q_opt")
+    """(title_id, shop_id, weekday, q_opt) after all batches so far."""
+    spark = state.deliveries.spark
+    if state.deliveries.head() is None and state.estimates.head() is None:
+        return spark.createDataFrame([], "title_id long, shop_id long, weekday int, q_opt long")
+    changes = spark.read.schema(POLICY_CHANGES).parquet(state.policy_path)
+    newest = F.max("version").over(Window.partitionBy(*SHOP_TITLE))
+    return (changes.withColumn("_newest", newest).where(F.col("listed") & (F.col("version") == F.col("_newest")))
+            .select("title_id", "shop_id", "weekday", "q_opt").distinct())

@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from printstock.operators import bayes
 from printstock.plans import prices
 from printstock.session import fresh_output_path
-from printstock.sources.keyed import BucketedTable
+from printstock.sources.keyed import BucketedTable, CommitRefused
 from printstock.sources.tables import Tables
 from printstock.streaming import estimates as st
+from printstock.streaming import refresh
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
 
@@ -33,7 +34,7 @@ def test_a_stopped_commit_is_repeated(spark, monkeypatch, stop_at):
         if stop_at == "data":
             patch.setattr(type(newer), "inputFiles", stop)
         else:
-            patch.setattr(type(newer.write), "json", stop)
+            patch.setattr(BucketedTable, "_publish", stop)
         with pytest.raises(RuntimeError):
             table.commit(newer, range(4), "second")
     again = BucketedTable(spark, path, SCHEMA, ["k"])
@@ -43,6 +44,40 @@ def test_a_stopped_commit_is_repeated(spark, monkeypatch, stop_at):
     assert sorted(r.v for r in found.read().collect()) == list(range(100, 120))
 
 
+def test_two_writers_from_one_state(spark):
+    path = fresh_output_path(spark, "writers")
+    rows = spark.createDataFrame([(k, k) for k in range(20)], SCHEMA)
+    BucketedTable(spark, path, SCHEMA, ["k"], 4).commit(rows, range(4), "first")
+    one, two = (BucketedTable(spark, path, SCHEMA, ["k"]) for _ in range(2))
+    one.commit(one.read().unionByName(spark.createDataFrame([(100, 1)], SCHEMA)), range(4), "one")
+    more = spark.createDataFrame([(200, 2)], SCHEMA)
+    with pytest.raises(CommitRefused):
+        two.commit(two.read().unionByName(more), range(4), "two")
+    two = BucketedTable(spark, path, SCHEMA, ["k"])
+    assert two.has_applied("one") and not two.has_applied("two")
+    two.commit(two.read().unionByName(more), range(4), "two")
+    found = BucketedTable(spark, path, SCHEMA, ["k"])
+    assert found.applied_batches() == {"first", "one", "two"} and found.head().version == 3
+    assert sorted(r.k for r in found.read().collect()) == [*range(20), 100, 200]
+
+
+def test_a_batch_of_one_shop_writes_only_its_groups(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    state = refresh.open_state(spark, fresh_output_path(spark, "refresh"), 0.88, buckets=2)
+    refresh.apply_batch(state, tables.shop_issues, tables.lost_estimates, "all")
+    shop = refresh.current_policy(state).groupBy("shop_id").count().orderBy(F.desc("count")).first().shop_id
+    # Made up: the shop's deliveries all move to another product group, so its quantities go.
+    moved = tables.shop_issues.where(F.col("shop_id") == shop).withColumn("product_group", F.lit(1)).withColumn(
+        "loaded_at", F.col("loaded_at") + F.expr("interval 9 years"))
+    before = {tuple(r) for r in refresh.current_policy(state).collect()}
+    for _ in range(2):  # the second time as after a stop
+        refresh.apply_batch(state, moved, tables.lost_estimates.limit(0), "moved")
+        changes = spark.read.parquet(state.policy_path)
+        newest = changes.where(F.col("version") == changes.agg(F.max("version")).first()[0])
+        assert {r.shop_id for r in newest.collect()} == {shop}
+        assert {tuple(r) for r in refresh.current_policy(state).collect()} == {r for r in before if r[1] != shop}
+
+
 def test_a_stream_reads_a_file_and_a_folder_alike(spark, small_dir):
     file = f"{small_dir}/lost_estimates.parquet"
     folder = f"{fresh_output_path(spark, 'folder')}/lost_estimates.parquet"
