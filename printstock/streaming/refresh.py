@@ -69,12 +69,11 @@ def newest_counts(rows: DataFrame) -> DataFrame:
             .select(*[f.name for f in ESTIMATES.fields]))
 
 
-def touched_buckets(state: PolicyState, issues: DataFrame, estimates: DataFrame) -> tuple[list[int], list[int]]:
-    """Buckets touched by a batch's deliveries and by its estimates, found in one job."""
-    tagged = (issues.select(state.deliveries.bucket_of().alias("b"), F.lit(0).alias("t"))
-              .unionByName(estimates.select(state.estimates.bucket_of().alias("b"), F.lit(1).alias("t")))
-              .distinct().collect())
-    return sorted(r.b for r in tagged if r.t == 0), sorted(r.b for r in tagged if r.t == 1)
+def touched_groups(issues: DataFrame, estimates: DataFrame) -> DataFrame:
+    """(shop_id, title_id, issues, estimates): what a batch touches, and by which kind of rows."""
+    rows = issues.select(*SHOP_TITLE, F.lit(True).alias("issues"), F.lit(False).alias("estimates")).union(
+        estimates.select(*SHOP_TITLE, F.lit(False), F.lit(True)))
+    return rows.groupBy(*SHOP_TITLE).agg(F.max("issues").alias("issues"), F.max("estimates").alias("estimates"))
 
 
 def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, batch_id: str) -> list[int]:
@@ -84,9 +83,9 @@ def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, bat
                .select("shop_id", "title_id", date_to_key("issue_date").alias("issue_key"), "estimated_at",
                        nan_to_null("lost_qty").alias("lost_qty"), F.lit(1).cast("long").alias("n_versions"))
                .where(F.col("issue_key") >= F.lit(state.start_key)))
-    t_issue, t_est = touched_buckets(state, new_issues, new_est)
-    touched = sorted(set(t_issue) | set(t_est))
-    pairs = stored_table(new_issues.select(*SHOP_TITLE).union(new_est.select(*SHOP_TITLE)).distinct(), "touched-groups")
+    pairs = stored_table(touched_groups(new_issues, new_est), "touched-groups")
+    buckets = pairs.groupBy(state.deliveries.bucket_of().alias("b")).agg(F.max("issues").alias("i"), F.max("estimates").alias("e")).collect()
+    touched, t_issue, t_est = sorted(r.b for r in buckets), sorted(r.b for r in buckets if r.i), sorted(r.b for r in buckets if r.e)
     if t_issue and not state.deliveries.has_applied(batch_id):
         merged = current_deliveries(state.deliveries.read(t_issue).unionByName(new_issues))
         state.deliveries.commit(merged, t_issue, batch_id)
@@ -106,7 +105,7 @@ def policy_changes(state: PolicyState, buckets: list[int], pairs: DataFrame) ->
     demand = dm.reconstruct_demand(deliveries, est)
     policy = qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio, colocate=True)
     version = sum(table.head().version for table in (state.deliveries, state.estimates) if table.head())
-    return pairs.join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
+    return pairs.select(*SHOP_TITLE).join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
         *SHOP_TITLE, "weekday", "q_opt", F.coalesce("listed", F.lit(False)).alias("listed"), F.lit(version).cast("long").alias("version"))
 
 
