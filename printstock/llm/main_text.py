@@ -26,11 +26,12 @@ MARKS = {"article", "main"}
 #: Elements that never hold main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "noscript", "svg", "iframe",
          "template", "object", "canvas", "audio", "video", "head"}
-#: Words in class, id or role names of parts that aren't main text.
+#: Names (whole classes, ids or roles) of parts that aren't main text, unless labelled pages show them within it.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|nav|navbar|"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|alert|popup|modal|nav|navbar|"
     r"navigation|menu|sidebar|breadcrumbs?|header|footer|masthead|comments?|respond|replies|disqus|related|share|sharing|"
-    r"social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|complementary|contentinfo)(?=$|[\s_-])", re.I)
+    r"social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|complementary|contentinfo|"
+    r"(?!with|has|no)[a-z]+[_-](?:ads?|adverts?|cookies?|sidebar|breadcrumbs?|comments?|replies|newsletter|pagination))(?=$|\s)", re.I)
 #: Elements that end a line of text; all others stand within one.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "legend", "li",
@@ -48,13 +49,16 @@ _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 COMMON_SHARE = 1e-4
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
+def tokens(page: str, weights: Mapping[str, float] | None = None) -> Iterator[tuple[str, str, str, bool]]:
     """(tag, element, text, aside) for every tag and text in page order; ``tag`` is empty for texts.
 
     ``element`` is the tag with its first class, for a text that of the block around
-    it; ``aside`` is true inside elements that never hold main text.
+    it; ``aside`` is true inside elements that never hold main text.  A name alone
+    doesn't make an element one of those if its learned weight speaks against it.
     """
     around: list[tuple[str, str]] = [("", "")]
+    unclosed: Counter[str] = Counter()
+    weights = weights or {}
     aside, depth, at = "", 0, 0
     for match in _TOKEN.finditer(page):
         if match.start() > at:
@@ -73,14 +77,17 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
             if not depth or name in MARKS and not end:
                 aside = ""
         elif not end and name not in VOID and name not in MARKS | {"html", "body"} and (
-                name in ASIDE or any(ASIDE_NAMES.search(v) for v in named.values())):
+                name in ASIDE or weights.get("<" + key, 0.0) <= 0 and any(ASIDE_NAMES.search(v) for v in named.values())):
             aside, depth = name, 1
         if name in BLOCKS and name not in VOID:
             if not end:
                 around.append((name, key))
-            elif any(x[0] == name for x in around):
-                while around.pop()[0] != name:
-                    pass
+                unclosed[name] += 1
+            elif unclosed[name]:
+                last = None
+                while last != name:
+                    last = around.pop()[0]
+                    unclosed[last] -= 1
         yield ("/" if end else "") + name, ("/" if end else "") + key, "", bool(aside)
     if at < len(page):
         yield "", around[-1][1], page[at:], bool(aside)
@@ -154,7 +161,7 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def extract(page: str, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks, joined by line ends."""
     items, scores = [], []
-    for tag, key, text, aside in tokens(page):
+    for tag, key, text, aside in tokens(page, weights):
         if aside:
             score = -0.001  # left out of the text wherever it stands, so it must not cut an article in two
         elif tag:

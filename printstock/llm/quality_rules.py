@@ -57,32 +57,20 @@ class References:
 
 
 def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per language in one task: of every class (code below 8), of all words (8) and of common words (their hash).
-
-    A word below half the common share within a megabyte of text is left out there,
-    so a total falls short by less than that half share.
-    """
-    totals: dict[tuple[str, int, bool], int] = defaultdict(int)
+    """Counts per language and megabyte of text: of every class (code below 8), of all words (8) and of each word (its hash)."""
     for batch in batches:
-        languages = batch.column(1).to_pylist()
+        languages = np.array([x or "" for x in batch.column(1).to_pylist()], dtype=object)
         for part in slices(batch.column(0)):
             classes, words = class_counts(part), part.hashes().view(np.int64)
-            own = np.array([languages[i] or "" for i in part.rows])
+            names, own = np.unique(languages[part.rows.start:part.rows.stop].astype(str), return_inverse=True)
             spoken = np.repeat(own, np.diff(part.first))
-            for language in set(own.tolist()):
-                for k, n in enumerate(classes[own == language].sum(axis=0).tolist()):
-                    totals[language, k, False] += n
-                heard = words[spoken == language]
-                totals[language, CLASSES, False] += len(heard)
-                found, counts = np.unique(heard, return_counts=True)
-                common = counts >= max(1, COMMON_SHARE / 2 * len(heard))
-                for word, n in zip(found[common].tolist(), counts[common].tolist()):
-                    totals[language, word, True] += n
-    keys = list(totals)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()),
-         pa.array([k[2] for k in keys], pa.bool_()), pa.array([totals[k] for k in keys], pa.int64())],
-        names=["lang", "code", "word", "n"])
+            for k, language in enumerate(names.tolist()):
+                heard, counts = np.unique(words[spoken == k], return_counts=True)
+                codes = np.concatenate([np.arange(CLASSES + 1), heard])
+                found = np.concatenate([classes[own == k].sum(axis=0), [counts.sum()], counts])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.DictionaryArray.from_arrays(np.zeros(len(codes), np.int32), [language]).dictionary_decode(), pa.array(codes, pa.int64()),
+                     pa.array(np.arange(len(codes)) > CLASSES), pa.array(found, pa.int64())], names=["lang", "code", "word", "n"])
 
 
 def references(docs: DataFrame) -> References:

@@ -1,5 +1,7 @@
 """Main text of pages: hand-made pages with known articles, and a brute-force stretch search."""
 
+import time
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -38,6 +40,24 @@ def test_without_marked_pages():
     assert extract("<body><div class='menu'>a b c</div><div><p>Some text.</p><p>More.</p></div></body>", {}) == "Some text.\nMore."
 
 
+def test_names_alone_do_not_take_a_story_away():
+    # Made-up pages without an article element, whose names hold words such as sidebar or share.
+    story = "<p>" + "Once upon a time. " * 9 + "</p>"
+    text = ("Once upon a time. " * 9).strip()
+    assert extract(f"<body><div class='layout with-sidebar'>{story}<div class='sidebar'>Read this too.</div></div></body>", {}) == text
+    assert extract(f"<body>{story}<p class='share-price-alert'>Up by two.</p><section class='related-work'>Others say so.</section></body>", {}) == (
+        text + "\nUp by two.\nOthers say so.")
+    assert extract(f"<body>{story}<div class='user-comments'><p>{'I agree. ' * 50}</p></div></body>", {}) == text
+    notice = f"<body><div class='notice'>{story}</div></body>"
+    assert extract(notice, {}) == "" and extract(notice, {"<div.notice": 2.0}) == text
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert extract("<div>" * 100_000 + "Deep down." + "</p>" * 100_000, {}) == "Deep down."
+    assert time.process_time() - start < 20
+
+
 def test_tables_agree_with_the_marked_article(spark, small_dir):
     """On well-formed pages the text is what stands in the article element."""
     import html

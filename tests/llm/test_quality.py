@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from printstock.llm.quality_model import DIMENSIONS, ROWS, pooled, score_quality
-from printstock.llm.quality_rules import apply_rules
+from printstock.llm import words
+from printstock.llm.quality_rules import apply_rules, references
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -35,6 +36,18 @@ def test_counts(spark, mid_dir):
     assert apply_rules(docs.limit(0)).count() == 0
 
 
+def test_references_do_not_depend_on_partitions(spark, monkeypatch):
+    # Made up: one word is common in all, but rare in most parts of the table.
+    texts = ["common " * 30 + " ".join(f"w{i}x{k}" for k in range(400)) if i % 10 == 0 else " ".join(f"w{i}x{k}" for k in range(400)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' as lang")
+    whole = references(docs.coalesce(1))
+    monkeypatch.setattr(words, "SLICE_BYTES", 2000)
+    parts = references(docs.repartition(7))
+    assert len(whole.words["en"][0]) == 1 and whole.words["en"][1][0] == 180 / (180 + 60 * 400)
+    assert (whole.words["en"][0] == parts.words["en"][0]).all() and (whole.words["en"][1] == parts.words["en"][1]).all()
+    assert (whole.classes["en"] == parts.classes["en"]).all()
+
+
 def test_verdicts_follow_quality(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
     rows = apply_rules(docs).where("not base_failed").join(labels, "doc_id").select("kept", "quality").collect()
