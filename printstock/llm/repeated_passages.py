@@ -213,8 +213,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             left = [not s or bool(t.strip()) for t, s in zip(texts, shorter)]
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=names).filter(pa.array(left, pa.bool_()))
 
-    joined = docs.join(lost.select(F.col("doc_id").alias("_id"), F.col("lost").alias("_lost")).hint("merge"), F.col("doc_id") == F.col("_id"), "left")
-    return joined.select(*names, "_lost").mapInArrow(cut, docs.schema)
+    free = max(names, key=len)  # longer names than the longest given one clash with none
+    lost = lost.withColumnsRenamed({"doc_id": f"{free}_id", "lost": f"{free}_lost"}).hint("merge")
+    joined = docs.join(lost, F.col("doc_id") == F.col(f"{free}_id"), "left")
+    return joined.select(*names, f"{free}_lost").mapInArrow(cut, docs.schema)
 
 
 def repeated_passages_query(spark, tables_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Stages of the corpus pipeline on rows without an id and on repeated rows."""
+"""The corpus pipeline on rows without an id, repeated rows, clashing columns, and no rows."""
 
 import random
 
-from corpus_pipeline import cut_repeated_passages, keep_by_quality, keep_by_rules, keep_one_of_near_duplicates
+import pytest
+
+from corpus_pipeline import cut_repeated_passages, keep_by_quality, keep_by_rules, keep_one_of_near_duplicates, run
 
 
 def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
@@ -22,3 +24,18 @@ def test_rows_without_an_id_and_repeated_rows(spark, tmp_path):
     assert left(keep_by_quality(spark, docs, str(tmp_path))) == everything
     assert left(keep_one_of_near_duplicates(spark, docs, str(tmp_path))) == once
     assert left(cut_repeated_passages(spark, docs, str(tmp_path))) == once
+
+
+@pytest.mark.parametrize("rows", [0, 40])
+def test_all_stages(spark, tmp_path, rows):
+    """Every word of the made-up documents that are left is packed, whatever their other columns are called."""
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(120)) for _ in range(rows)]
+    docs = [(i, t, "en", len(t), 7, "same", None, None) for i, t in enumerate([*texts, *texts[:5]])] + [(None, None, None, None, 7, "", None, None)] * bool(rows)
+    schema = "doc_id long, text string, lang string, n_chars long, row_id int, given_id string, _id long, _lost long"
+    spark.createDataFrame(docs, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = run(spark, str(tmp_path)).collect()
+    assert sorted({p.doc_id for r in packed for p in r.pieces}) == list(range(rows))
+    kept = keep_by_rules(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert kept.columns[:8] == [c.split()[0] for c in schema.split(", ")] and kept.where("row_id <> 7").isEmpty()
