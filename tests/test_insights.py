@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from printstock.operators.levels import stretches
-from printstock.plans import insights, insights_sql, policy
+from printstock.plans import insights, insights_sql, policy, simulation, simulation_sql
 from tests.oracle import assert_same_rows
 
 CASES = [
     (insights.title_substitution_query, insights_sql.TITLE_SUBSTITUTION_SQL),
     (insights.unusual_issue_days_query, insights_sql.UNUSUAL_ISSUE_DAYS_SQL),
+    (simulation.simulate_weekly_planning_query, simulation_sql.SIMULATE_WEEKLY_PLANNING_SQL),
 ]
 
 
