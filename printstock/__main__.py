@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from printstock.plans import costs, ingestion, pilot, policy, prices, review, validation
+from printstock.plans import costs, ingestion, insights, pilot, planning, policy, prices, review, simulation, validation
 from printstock.session import build_session
 
 JOBS = {
@@ -48,6 +48,17 @@ JOBS = {
     "evaluate_pilot": pilot.evaluate_pilot_query,
     "sold_out_by_shop": pilot.sold_out_by_shop_query,
     "shop_timelines": pilot.shop_timelines_query,
+    "pilot_effect_vs_controls": pilot.pilot_effect_vs_controls_query,
+    "estimate_missed_sales": planning.estimate_missed_sales_query,
+    "allocate_print_run": planning.allocate_print_run_query,
+    "tune_history_window": planning.tune_history_window_query,
+    "forecast_order_quantities": planning.forecast_order_quantities_query,
+    "period_policies": planning.period_policies_query,
+    "simulate_weekly_planning": simulation.simulate_weekly_planning_query,
+    "title_substitution": insights.title_substitution_query,
+    "unusual_issue_days": insights.unusual_issue_days_query,
+    "demand_levels": insights.demand_levels_query,
+    "policy_confidence": insights.policy_confidence_query,
     "unmatched_shops": validation.unmatched_shops_query,
     "impute_ticket_prices": prices.impute_ticket_prices_query,
     "sample_ticket_prices": prices.sample_ticket_prices_query,

@@ -24,9 +24,9 @@ def critical_ratio(c_u: float, c_o: float) -> float:
     if c_u is None or c_o is None:
         raise ValueError("costs must not be null")
     if not c_u > 0:
-        raise ValueError("underage cost c_u must be strictly positive")
+        raise ValueError(f"pass a c_u above 0, so that a missing copy costs something; got {c_u}")
     if not c_o >= 0:
-        raise ValueError("overage cost c_o cannot be negative")
+        raise ValueError(f"pass a c_o of 0 or more for a copy left over; got {c_o}")
     return c_u / (c_u + c_o)
 
 

@@ -41,8 +41,8 @@ def scenario_ratios(cost_scenarios: DataFrame) -> DataFrame:
 def rejected_scenarios(cost_scenarios: DataFrame) -> DataFrame:
     """Error report: the scenarios that cannot give a ratio, and why."""
     reason = (F.when(F.col("c_u").isNull() | F.col("c_o").isNull(), F.lit("missing cost"))
-               .when(~(F.col("c_u") > 0), F.lit("underage cost c_u must be strictly positive"))
-               .when(~(F.col("c_o") >= 0), F.lit("overage cost c_o cannot be negative")))
+               .when(~(F.col("c_u") > 0), F.lit("a missing copy costs nothing (c_u isn't above 0)"))
+               .when(~(F.col("c_o") >= 0), F.lit("a copy left over brings money in (c_o is below 0)")))
     return (cost_scenarios.select("scenario", "c_u", "c_o", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
