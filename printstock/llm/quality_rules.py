@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from printstock.llm.storage import stored
 from printstock.llm.words import Slice, mix, slices
 
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
@@ -78,6 +79,7 @@ def references(docs: DataFrame) -> References:
     counts = (docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
               .mapInArrow(_histograms, "lang string, code long, word boolean, n long")
               .groupBy("lang", "code", "word").agg(F.sum("n").alias("n")))
+    counts = stored(counts, "word-counts")  # read twice below
     all_words = counts.where(~F.col("word") & (F.col("code") == CLASSES)).select("lang", F.col("n").alias("total"))
     rows = counts.join(all_words, "lang").where(~F.col("word") | (F.col("n") >= COMMON_SHARE * F.col("total"))).collect()
     classes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES))
