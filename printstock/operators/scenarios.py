@@ -1,9 +1,9 @@
 """Cost scenarios: named unit costs and their critical ratios.
 
 The scenario table is configuration, a handful of rows.  Jobs that evaluate
-several scenarios read it to the driver once (after checking its size) and turn
-each ratio into a literal, so one pass over the demand distribution serves all
-scenarios without a join.
+several scenarios turn each ratio into a literal, so one pass over the demand
+distribution serves a whole block of scenarios without a join; more scenarios than a
+block holds take more passes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from printstock.functions.newsvendor import critical_ratio, critical_ratio_column
 
-MAX_SCENARIOS = 256
+#: Scenarios that one pass evaluates side by side, a column each.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,11 @@ def rejected_scenarios(cost_scenarios: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def load_scenarios(cost_scenarios: DataFrame) -> list[Scenario]:
-    """All valid scenarios, read to the driver after a size check."""
-    rows = (scenario_ratios(cost_scenarios).where("valid")
-            .select("scenario", "c_u", "c_o").limit(MAX_SCENARIOS + 1).collect())
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} cost scenarios; evaluate them in groups")
-    return sorted((Scenario(r.scenario, r.c_u, r.c_o) for r in rows), key=lambda s: s.name)
+def scenario_blocks(cost_scenarios: DataFrame) -> list[list[Scenario]]:
+    """All valid scenarios by name, in blocks; one empty block if there are none."""
+    rows = scenario_ratios(cost_scenarios).where("valid").select("scenario", "c_u", "c_o").collect()
+    found = sorted((Scenario(r.scenario, r.c_u, r.c_o) for r in rows), key=lambda s: s.name)
+    return [found[k:k + BLOCK] for k in range(0, max(1, len(found)), BLOCK)]
 
 
 def get_scenario(cost_scenarios: DataFrame, name: str) -> Scenario:

@@ -7,6 +7,8 @@ days that feed it.  Each scope runs as one job over all its groups at once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
 from printstock.operators import hierarchy as hi
 from printstock.operators import quantile as qt
-from printstock.operators.scenarios import get_scenario, load_scenarios, rejected_scenarios, scenario_ratios
+from printstock.operators.scenarios import Scenario, get_scenario, rejected_scenarios, scenario_blocks, scenario_ratios
 from printstock.sources.tables import Tables
 
 GROUP = ["title_id", "shop_id", "weekday"]
@@ -224,9 +226,12 @@ def scenario_policies(shop_issues: DataFrame, lost_estimates: DataFrame, cost_sc
     One distribution, one aggregate with a column per scenario, then an
     unpivot: no join of demand with the scenario table.
     """
-    scenarios = load_scenarios(cost_scenarios)
     demand = dm.demand_rows(shop_issues, lost_estimates, product_group, start_key)
     dist = qt.demand_distribution(demand, GROUP, colocate=True)
+    return reduce(DataFrame.unionByName, (_policies_of(dist, block) for block in scenario_blocks(cost_scenarios)))
+
+
+def _policies_of(dist: DataFrame, scenarios: list[Scenario]) -> DataFrame:
     if not scenarios:
         return dist.select(F.lit(None).cast("string").alias("scenario"), *GROUP,
                            F.lit(None).cast("long").alias("q_opt")).where(F.lit(False))

@@ -22,6 +22,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
 from printstock.operators import hierarchy as hi
 from printstock.operators import quantile as qt
-from printstock.operators.scenarios import Scenario, get_scenario, load_scenarios
+from printstock.operators.scenarios import Scenario, get_scenario, scenario_blocks
 from printstock.plans.costs import BACKTEST_END, BACKTEST_START, backtest_rows, backtest_totals
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
 from printstock.sources.tables import Tables
@@ -59,10 +60,16 @@ def scenario_backtest(shop_issues: DataFrame, lost_estimates: DataFrame, cost_sc
     The history feeds one distribution and one aggregate with a quantity column
     per scenario; the test rows are joined to it once and every scenario's sums
     are taken in the same aggregate, so the work does not grow with the number
-    of scenarios beyond one column each.
+    of scenarios beyond one column each (and one more pass per block of them).
     """
-    scenarios = load_scenarios(cost_scenarios)
     ref = get_scenario(cost_scenarios, reference)
+    periods = (history_start, start_key, end_key, versions, product_group)
+    return reduce(DataFrame.unionByName, (_backtest_of(shop_issues, lost_estimates, block, ref, *periods)
+                                          for block in scenario_blocks(cost_scenarios)))
+
+
+def _backtest_of(shop_issues: DataFrame, lost_estimates: DataFrame, scenarios: list[Scenario], ref: Scenario, history_start: int,
+                 start_key: int, end_key: int, versions: str, product_group: int) -> DataFrame:
     spark = shop_issues.sparkSession
     if not scenarios:
         return spark.createDataFrame([], "scenario string, c_u double, c_o double, ratio double, rows bigint, "

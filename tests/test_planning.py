@@ -7,10 +7,10 @@ import os
 import numpy as np
 import pytest
 
-from printstock.operators import allocation, censored
+from printstock.operators import allocation, censored, scenarios
 from printstock.operators.pilot import effect_beyond_controls
 from printstock.operators.quantile import demand_distribution
-from printstock.plans import planning, planning_sql
+from printstock.plans import planning, planning_sql, policy, policy_sql, review, review_sql
 from printstock.schemas import SHOP_ISSUES
 from tests.oracle import assert_same_rows
 
@@ -37,6 +37,13 @@ def log_likelihood(mean, days):
     return total
 
 
+@pytest.mark.parametrize("query,sql", [(policy.scenario_policies_query, policy_sql.SCENARIO_POLICIES_SQL),
+                                       (review.scenario_backtest_query, review_sql.SCENARIO_BACKTEST_SQL)], ids=["policies", "backtest"])
+def test_more_scenarios_than_a_block_holds(spark, small_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(scenarios, "BLOCK", 2)
+    assert_same_rows(query(spark, small_dir), small_dir, sql)
+
+
 GROUPS = {
     "never sold out": [(3, False), (5, False), (4, False)],
     "partly": [(3, False), (5, True), (2, True), (6, False), (5, True)],
