@@ -126,6 +126,15 @@ def test_csv_round_trip_and_quarantine(spark, small_dir):
     assert bad.count() == 1
 
 
+def test_csv_fields_with_line_ends(spark):
+    folder = scratch() + "/csv"
+    schema = "obs_id long, fare string"
+    rows = [(1, "two\nlines"), (2, "one"), (3, None)]  # made up
+    spark.createDataFrame(rows, schema).coalesce(1).write.option("header", True).option("escape", '"').csv(folder)
+    good, bad = read_csv(spark, folder, spark.createDataFrame([], schema).schema, line_ends_in_fields=True)
+    assert sorted_rows(good) == sorted(rows) and bad.count() == 0
+
+
 def _workbook(values):
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
