@@ -21,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 #: Long texts are worked on in pieces of so many chunks, and so many different chunks and words are remembered.
 PIECE_CHUNKS, LONG, REMEMBERED = 1 << 17, 1 << 20, 1_200_000
@@ -66,6 +68,8 @@ class PairEncoder:
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word_pattern = regex.compile(split["pattern"]["Regex"] + "|\n")
+        self.normalizer = Tokenizer.from_file(path).normalizer
+        self.splitter = Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         self.known: tuple[dict[str, str], dict[str, str]] = {}, {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,6 +125,13 @@ class PairEncoder:
                  np.concatenate([at, leader[apart]]))
         return symbols[symbols != GONE]
 
+    def rare_words(self, chunk: str) -> list[str]:
+        """The words of a chunk with characters that Python doesn't know yet.
+
+        Whether they are letters, and their lower case, depends on the Unicode version; that of the file format's library counts.
+        """
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
+
     def learn(self, chunks: set[str]) -> None:
         """Encodes the chunks not met before; their new words go through one index together.
 
@@ -136,8 +147,11 @@ class PairEncoder:
             special = [c for c in new if self.added_pattern.search(c)]
         parts = {c: [p for p in self.added_pattern.split(c) if p] for c in special}
         new += [p for c in special for p in parts[c]]
-        plain = unicodedata.normalize("NFC", "\n".join(new)).replace("Σ", "σ").lower()
-        flat = self.word_pattern.findall(plain)
+        recent = {c for c in {*"".join(new)} if unicodedata.category(c) == "Cn"}
+        rare = [c for c in new if not recent.isdisjoint(c)] if recent else []
+        new = rare + [c for c in new if recent.isdisjoint(c)] if recent else new
+        plain = unicodedata.normalize("NFC", "\n".join(new[len(rare):])).replace("Σ", "σ").lower()
+        flat = [w for c in rare for w in [*self.rare_words(c), "\n"]] + self.word_pattern.findall(plain)
         words = list({*flat} - {"\n"})
         tokens = self.merge(words).tolist() if words else []
         for known, written, added in zip(self.known, self.written, (lambda t: str(self.added[t]), str)):

@@ -34,13 +34,21 @@ def test_odd_texts(library):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(codec="utf-8", exclude_categories=["Cn", "Co"]), max_size=60))
+@given(st.text(st.characters(codec="utf-8"), max_size=60))
 def test_any_text(text):
     library = Tokenizer.from_file(PATH) if not hasattr(test_any_text, "library") else test_any_text.library
     test_any_text.library = library
     assert next(byte_pairs._digests(byte_pairs.encoder(PATH), [text])) == expected(library, text)
 
 
+def test_every_code_point(library):
+    points = [chr(c) for c in range(0x40000) if not 0xD800 <= c < 0xE000]  # beyond, only private and unused ones
+    texts = [" ".join(f"a{c}1" for c in points[low:low + 4096]) for low in range(0, len(points), 4096)]
+    wrong = [i for i, (text, found) in enumerate(zip(texts, byte_pairs._digests(byte_pairs.encoder(PATH), texts)))
+             if found != expected(library, text)]
+    assert wrong == []
+
+
 def test_long_texts_are_worked_on_in_pieces(library, monkeypatch):
     text = "Éa in the %%% 12 of́ it's " * 40
     whole = expected(library, text)
