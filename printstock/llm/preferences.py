@@ -1,47 +1,65 @@
 """Formats pairs of conversations for preference training.
 
 The turns that the chosen and the rejected conversation share from the start are
-the prompt, rendered once; what follows are the two completions, in which only the
-assistant's turns are trained on.  Every turn is a row of its own, so a
-conversation of any length is never gathered in one place.
+the prompt, rendered once; what follows are the two completions, each in segments
+that are marked as trained on or masked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: How a turn is written: role, text.
-TURN = "<|%s|>\n%s<|end|>\n"
+#: How a turn is written: a head with its role, the text, and an end.
+HEAD, END = "<|%s|>\n", "<|end|>\n"
+#: Turn numbers that one row spans, so that a conversation of any length is never gathered in one place.
+SPAN = 256
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
     turn = F.struct(F.coalesce(F.col("role").cast("string"), F.lit("user")).alias("role"),
                     F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return (conversations.where("conv_id is not null")
-            .groupBy(F.col("conv_id").cast("long").alias("conv_id"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"))
-            .agg(F.min(turn).alias(side)))
+    return conversations.where("conv_id is not null").select(
+        F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), turn.alias(side))
+
+
+def _prompt(turns: Column) -> Column:
+    """The shared turns as one text."""
+    written = F.transform(F.filter(turns, lambda t: t.shared), lambda t: F.concat(F.format_string(HEAD, t.chosen.role), t.chosen.text, F.lit(END)))
+    return F.array_join(written, "")
+
+
+def _completion(turns: Column, side: str) -> Column:
+    """The turns of one side after the prompt; only what the assistant says is trained on, not the heads."""
+    own = F.filter(turns, lambda t: ~t.shared & t[side].isNotNull())
+    return F.flatten(F.transform(own, lambda t: F.array(
+        F.struct(F.format_string(HEAD, t[side].role).alias("text"), F.lit(False).alias("trained")),
+        F.struct(F.concat(t[side].text, F.lit(END)).alias("text"), (t[side].role == "assistant").alias("trained")))))
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Prompt and completions of the pairs that ``chosen`` and ``rejected`` (conv_id, turn, role, text) form.
-
-    (conv_id, part, turn, role, text, trained), where ``part`` is ``prompt``,
-    ``chosen`` or ``rejected``; joined in the order of ``turn``, the texts of a part
-    are what the model reads.  ``trained`` marks the assistant's turns of the
-    completions.  Conversations that are equal, or on one side only, are no pairs and
-    give no rows.  A null role counts as the user, a null text as empty, a null turn
-    as one before all others; of several rows for a turn the first in the order of
-    role and text counts.
+    """Prompt and both completions of each pair that ``chosen`` and ``rejected`` (conv_id, turn, role, text) form.
+
+    (conv_id, part, prompt, chosen, rejected): ``prompt`` is a text, a completion an
+    array of (text, trained), whose texts joined are what the model reads.  A pair is
+    one row, part 0, unless its turn numbers span more than ``SPAN``; then its rows, in
+    the order of ``part``, continue each other.  If one conversation only continues the
+    other, the shorter one's completion is an empty array.  Conversations that are
+    equal, or on one side only, are no pairs and give no rows.
+
+    A null role counts as the user, a null text as empty; a null turn comes before all
+    others.  Of several rows for a turn the first in the order of role and text counts.
     """
-    both = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["conv_id", "turn"], "full")
-    parts = both.groupBy("conv_id").agg(
-        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("split"),
+    said = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"), allowMissingColumns=True)
+    both = said.groupBy("conv_id", "turn").agg(F.min("chosen").alias("chosen"), F.min("rejected").alias("rejected"))
+    both = both.withColumn("at", F.struct(F.col("turn").isNotNull().alias("given"), "turn"))
+    pairs = both.groupBy("conv_id").agg(
+        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("at"))).alias("split"),
+        F.coalesce(F.floor(F.min("turn") / SPAN), F.lit(0)).alias("first"),
         F.count("chosen").alias("n_chosen"), F.count("rejected").alias("n_rejected"))
-    parts = parts.where("split is not null and n_chosen > 0 and n_rejected > 0").select("conv_id", "split")
-    sides = F.when(F.col("turn") < F.col("split"), F.array(F.struct(F.lit("prompt").alias("part"), F.col("chosen").alias("said")))).otherwise(
-        F.array(*(F.struct(F.lit(s).alias("part"), F.col(s).alias("said")) for s in ("chosen", "rejected"))))
-    rows = both.join(parts, "conv_id").select("conv_id", "turn", F.inline(sides)).where("said is not null")
-    return rows.select("conv_id", "part", "turn", F.col("said.role").alias("role"),
-                       F.format_string(TURN, "said.role", "said.text").alias("text"),
-                       ((F.col("part") != "prompt") & (F.col("said.role") == "assistant")).alias("trained"))
+    pairs = pairs.where("split is not null and n_chosen > 0 and n_rejected > 0")
+    part = F.coalesce(F.floor(F.col("turn") / SPAN) - F.col("first"), F.lit(0)).alias("part")
+    turns = both.join(pairs, "conv_id").select("conv_id", part, F.struct("at", (F.col("at") < F.col("split")).alias("shared"), "chosen", "rejected").alias("turn"))
+    rows = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
+    return rows.select("conv_id", "part", _prompt(F.col("turns")).alias("prompt"),
+                       *(_completion(F.col("turns"), side).alias(side) for side in ("chosen", "rejected")))

@@ -1,8 +1,8 @@
-"""The audit finds exactly the damaged records; preferences keep every turn once."""
+"""The audit finds exactly the damaged records; preferences equal a plain version, turn by turn."""
 
 from pyspark.sql import functions as F
 
-from printstock.llm import fixity
+from printstock.llm import fixity, preferences
 from printstock.llm.preferences import format_preferences
 
 
@@ -22,15 +22,50 @@ def test_audit(spark, mid_dir, monkeypatch):
     assert fixity.audit_replica(records.limit(0), records.limit(0)).count() == 0
 
 
-def test_preferences(spark):
-    # Made-up conversations.
-    schema = "conv_id long, turn int, role string, text string, part string"
-    chosen = spark.createDataFrame([
-        (1, 0, "user", "hi", ""), (1, 1, "assistant", "good", ""), (1, 2, "user", "more", ""), (1, 2, "user", "more", ""),
-        (2, 0, "user", "same", ""), (3, 0, "user", "only here", ""), (4, None, None, None, ""), (4, 1, "assistant", "a", ""), (None, 0, "user", "x", "")], schema)
-    rejected = spark.createDataFrame([
-        (1, 0, "user", "hi", ""), (1, 1, "assistant", "bad", ""), (2, 0, "user", "same", ""), (4, None, None, None, "")], schema)
-    rows = {(r.conv_id, r.part, r.turn, r.text.split("\n")[1], r.trained) for r in format_preferences(chosen, rejected).collect()}
-    assert rows == {(1, "prompt", 0, "hi<|end|>", False), (1, "chosen", 1, "good<|end|>", True), (1, "chosen", 2, "more<|end|>", False),
-                    (1, "rejected", 1, "bad<|end|>", True), (4, "prompt", -1, "<|end|>", False), (4, "chosen", 1, "a<|end|>", True)}
+SCHEMA = "conv_id long, turn int, role string, text string, part string"
+
+
+def plain_pair(ours, theirs):
+    """Prompt and completions of two lists of (role, text), turn by turn."""
+    shared = 0
+    while shared < min(len(ours), len(theirs)) and ours[shared] == theirs[shared]:
+        shared += 1
+    prompt = "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in ours[:shared])
+    return prompt, *([x for role, text in side[shared:] for x in ((f"<|{role}|>\n", False), (f"{text}<|end|>\n", role == "assistant"))]
+                     for side in (ours, theirs))
+
+
+def joined(rows):
+    """(prompt, chosen, rejected) per conversation, its rows put together."""
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.conv_id, r.part)):
+        prompt, ours, theirs = found.get(r.conv_id, ("", [], []))
+        found[r.conv_id] = prompt + r.prompt, ours + [tuple(x) for x in r.chosen], theirs + [tuple(x) for x in r.rejected]
+    return found
+
+
+def test_preferences(spark, monkeypatch):
+    # Made-up conversations: they part at a turn, one continues the other, they part at once, a very long text.
+    pairs = {1: ([("user", "hi"), ("assistant", "good"), ("user", "more")], [("user", "hi"), ("assistant", "bad")]),
+             2: ([("user", "a"), ("assistant", "b")], [("user", "a")]),
+             3: ([("user", "x")], [("user", "y"), ("assistant", "z")]),
+             4: ([("user", "q"), ("assistant", "long " * 400_000)], [("user", "q"), ("assistant", "")]),
+             5: ([("user", f"{i}") for i in range(40)], [("user", f"{i}") for i in range(30)] + [("assistant", "end")])}
+    sides = [spark.createDataFrame([(c, i, *turn, "") for c, pair in pairs.items() for i, turn in enumerate(pair[side])] * 2, SCHEMA)
+             for side in (0, 1)]
+    expected = {c: plain_pair(*pair) for c, pair in pairs.items()}
+    rows = format_preferences(*sides).collect()
+    assert len(rows) == len(pairs) and joined(rows) == expected
+    monkeypatch.setattr(preferences, "SPAN", 7)
+    rows = format_preferences(*sides).collect()
+    assert len(rows) == 4 + 6 and joined(rows) == expected
+
+
+def test_odd_conversations(spark):
+    # Made-up: equal ones, one side only, null turns, roles, texts and ids, a turn numbered -1.
+    chosen = spark.createDataFrame([(2, 0, "user", "same", ""), (3, 0, "user", "only here", ""), (None, 0, "user", "x", ""),
+                                    (4, None, None, None, ""), (4, -1, "user", "first", ""), (4, 1, "assistant", "a", "")], SCHEMA)
+    rejected = spark.createDataFrame([(2, 0, "user", "same", ""), (4, None, None, None, ""), (4, -1, "user", "first", "")], SCHEMA)
+    assert joined(format_preferences(chosen, rejected).collect()) == {4: plain_pair(
+        [("user", ""), ("user", "first"), ("assistant", "a")], [("user", ""), ("user", "first")])}
     assert format_preferences(chosen.limit(0), rejected).count() == 0
