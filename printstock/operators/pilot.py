@@ -142,6 +142,16 @@ def phase_kpis(rows: DataFrame, by: Sequence[str], c_u: float, c_o: float) -> Da
     return agg.withColumn("cost_change_pct", F.when(F.col("before_mean_cost") != 0, change))
 
 
+def shop_days(rows: DataFrame) -> DataFrame:
+    """Per shop and issue day: copies short and over, rows with a known cost, and the largest missed-sales estimate."""
+    keep = F.col("supply").isNotNull() & F.col("demand").isNotNull()
+    w = F.when(keep, _w()).otherwise(0)
+    return rows.groupBy("shop_id", "issue_key").agg(
+        F.coalesce(F.sum(shortfall("supply", "demand") * w), F.lit(0)).alias("short"),
+        F.coalesce(F.sum(surplus("supply", "demand") * w), F.lit(0)).alias("over"),
+        F.sum(w).alias("n"), F.max("lost_qty").alias("lost_qty"))
+
+
 def effect_beyond_controls(rows: DataFrame, listing: DataFrame, c_u: float, c_o: float, days_before: int = 14) -> DataFrame:
     """Mean cost before and during each trial, for its shops and for shops on no list, and the difference of the changes.
 
@@ -150,14 +160,8 @@ def effect_beyond_controls(rows: DataFrame, listing: DataFrame, c_u: float, c_o:
     Shops on no list are the same for every trial, so their days are added up once,
     as running sums from which each trial takes the difference between its first and last day.
     """
-    keep = F.col("supply").isNotNull() & F.col("demand").isNotNull()
-    w = F.when(keep, _w()).otherwise(0)
     sums = ["short", "over", "n"]
-    days = rows.groupBy("shop_id", "issue_key").agg(
-        F.coalesce(F.sum(shortfall("supply", "demand") * w), F.lit(0)).alias("short"),
-        F.coalesce(F.sum(surplus("supply", "demand") * w), F.lit(0)).alias("over"),
-        F.sum(w).alias("n"), F.max("lost_qty").alias("lost_qty"))
-    days = stored_table(days, "shop-days")
+    days = stored_table(shop_days(rows), "shop-days")
 
     def mean(part: str) -> Column:
         return F.try_divide(priced(F.col(f"{part}_short"), F.col(f"{part}_over"), c_u, c_o), F.col(f"{part}_n"))

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from printstock.functions.periods import comparison_windows
+from printstock.operators import chance
 from printstock.operators import demand as dm
 from printstock.operators import hierarchy as hi
 from printstock.operators import pilot as pl
 from printstock.operators import quantile as qt
 from printstock.operators.scenarios import Scenario, get_scenario
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
+from printstock.session import stored_table
 from printstock.sources.tables import Tables
 
 SCORE_START, SCORE_END = 20230101, 20240301
@@ -110,7 +112,7 @@ def plan_pilot(shop_issues: DataFrame, lost_estimates: DataFrame, outlets: DataF
     columns over titles double-counts).
     """
     chosen = pilot_candidates(shop_issues, lost_estimates, outlets, branch_id, scenario, k)
-    shops = chosen.select("shop_id", "rank")
+    shops = stored_table(chosen.select("shop_id", "rank"), "chosen-shops")
     demand = hi.restrict_to_shops(dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, HISTORY_START), shops)
     policy = qt.optimal_quantity(demand, GROUP, scenario.ratio, colocate=True)
     listing = shops.select(F.lit("pilot").alias("cohort_name"), "shop_id")
@@ -167,6 +169,20 @@ def pilot_effect_vs_controls_query(spark: SparkSession, tables_dir: str) -> Data
     return pilot_effect_vs_controls(t.shop_issues, t.lost_estimates, t.pilot_shops, get_scenario(t.cost_scenarios, SCENARIO))
 
 
+def pilot_chance_test(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shops: DataFrame, scenario: Scenario) -> DataFrame:
+    """Per list: the mean change in cost of its shops, and how often equally many random shops do as well."""
+    rows = dm.demand_rows(shop_issues, lost_estimates, PRODUCT_GROUP, require_weekday=False)
+    listing = hi.cohorts(pilot_shops)
+    found = chance.chance_of_change(chance.shop_changes(rows, listing, scenario.c_u, scenario.c_o))
+    counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("pilot_shops", "control_shops"))
+    return listing.select("cohort_name").distinct().join(found, "cohort_name", "left").select("cohort_name", *counts, "pilot_change", "chance")
+
+
+def pilot_chance_test_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pilot_chance_test(t.shop_issues, t.lost_estimates, t.pilot_shops, get_scenario(t.cost_scenarios, SCENARIO))
+
+
 def sold_out_by_shop(shop_issues: DataFrame, lost_estimates: DataFrame, pilot_shops: DataFrame,
                      scenario: Scenario) -> DataFrame:
     """The pilot evaluation per list and shop."""
