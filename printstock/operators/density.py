@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from printstock.operators.joins import broadcast_if_small, spread_for_generation
 
 POINTS = 128
+#: Bandwidths from its centre at which the kernel has fallen below the precision of a double.
+REACH = 9
 
 
 def kde_grid(df: DataFrame, by: Sequence[str], column: str, points: int = POINTS) -> DataFrame:
@@ -81,7 +83,8 @@ def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: st
 
     The grid must hold all values (``widen_grid``).  Values are split linearly
     between the two nearest grid points, counted per set and point, and the counts
-    convolved with the whole kernel, so every set has a density at every point.
+    convolved with the kernel as far as ``REACH`` bandwidths.  A set's lowest count
+    goes to every grid point, so every set has a density at every point.
     Error is of the order of (step / h)^2 / 12.
     """
     g = broadcast_if_small(grid)
@@ -96,10 +99,13 @@ def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: st
     # Each value's two weights sum to 1, so a set's size is the sum of all its
     # weights, in range or not: no second pass over the values.
     bins = (spread.groupBy(*by, *sets, "i").agg(F.sum("w").alias("w"))
-            .withColumn("_n", F.sum("w").over(Window.partitionBy(*by, *sets))))
+            .withColumn("_n", F.sum("w").over(Window.partitionBy(*by, *sets)))
+            .withColumn("_lowest", F.min("i").over(Window.partitionBy(*by, *sets)) == F.col("i")))
+    last, near = F.col("points") - 1, F.ceil(F.lit(REACH) * F.col("h") / F.col("step")).cast("int")
     conv = (bins.join(g, list(by))
-            .select(*by, *sets, "i", "w", "_n", "h", "lo", "step",
-                    F.explode(F.sequence(F.lit(0), F.col("points") - 1)).alias("target"))
+            .select(*by, *sets, "i", "w", "_n", "h", "lo", "step", F.explode(F.sequence(
+                F.when(F.col("_lowest"), F.lit(0)).otherwise(F.greatest(F.lit(0), F.col("i") - near)),
+                F.when(F.col("_lowest"), last).otherwise(F.least(last, F.col("i") + near)))).alias("target"))
             .withColumn("m", F.col("target") - F.col("i"))
             .groupBy(*by, *sets, "target", "_n", "h", "lo", "step")
             .agg(F.sum(F.col("w") * F.exp(-F.lit(0.5) * (F.col("m") * F.col("step") / F.col("h")) ** 2)).alias("_k")))
