@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from printstock.functions.newsvendor import critical_ratio_column, shortfall, surplus
@@ -26,6 +26,7 @@ from printstock.operators import deliveries as dl
 from printstock.operators import demand as dm
 from printstock.operators import forecast as fc
 from printstock.operators import quantile as qt
+from printstock.operators import replay as rp
 from printstock.operators.costs import priced
 from printstock.operators.scenarios import Scenario, get_scenario
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
@@ -115,30 +116,19 @@ def tune_history_window(shop_issues: DataFrame, lost_estimates: DataFrame, scena
     """
     months = month_windows(year, weeks)
     rows = dm.demand_rows(shop_issues, lost_estimates, product_group, min(min(m[3]) for m in months))
-    rows = stored_table(rows.select(*GROUP, "issue_key", "demand", "lost_qty", "n_rows"), "demand-rows")
+    key, n = F.col("issue_key"), F.col("n_rows")
+    # A row is history from the first month after it to the last one whose window reaches back to it.
+    rows = stored_table(rows.select(
+        *GROUP, "issue_key", "demand", "lost_qty", "n_rows", rp.passed(key, [m[1] for m in months]).alias("since"),
+        *(rp.passed(key, [m[3][i] for m in months]).alias(f"upto_{i}") for i in range(len(weeks)))), "demand-rows")
     horizon = rows.where("lost_qty > 0").agg(F.max("issue_key")).first()[0] or 0
-    key = F.col("issue_key")
-    uses = F.array(*(F.when((key >= min(windows)) & (key < end), F.struct(
-        F.lit(month).alias("month"), (key >= start).alias("tested"),
-        *(((key >= w) & (key < start)).alias(f"in_{i}") for i, w in enumerate(windows)))) for month, start, end, windows in months))
-    used = rows.repartition(*GROUP).select(*GROUP, "issue_key", "demand", "n_rows", F.explode(F.filter(uses, lambda u: u.isNotNull())).alias("use"))
-    n = F.col("n_rows")
-    tested = F.col("use.tested") & (key <= F.lit(horizon))
-    group = [*GROUP, "month"]
-    counts = used.groupBy(*GROUP, F.col("use.month").alias("month"), "demand").agg(
-        F.sum(F.when(tested, n).otherwise(0)).alias("tested"),
-        *(F.sum(F.when(F.col(f"use.in_{i}"), n).otherwise(0)).alias(f"n_{i}") for i in range(len(weeks))))
-    order = Window.partitionBy(*group).orderBy(F.col("demand").asc_nulls_first())
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    known = F.col("demand").isNotNull()
-    for i in range(len(weeks)):
-        upto = F.sum(F.when(known, F.col(f"n_{i}")).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        counts = counts.withColumn(f"share_{i}", F.when(known & (F.col(f"n_{i}") > 0), F.try_divide(upto, F.sum(f"n_{i}").over(whole))))
-    for i in range(len(weeks)):
-        counts = counts.withColumn(f"q_{i}", F.min(F.when(F.col(f"share_{i}") >= scenario.ratio, F.col("demand"))).over(whole))
-    counts = counts.where(known & (F.col("tested") > 0) & F.concat(*(F.col(f"q_{i}").cast("string") for i in range(len(weeks)))).isNotNull())
-    totals = counts.groupBy("month").agg(F.sum("tested").alias("rows"), *(
-        F.sum(f(f"q_{i}", "demand") * F.col("tested")).alias(f"{name}_{i}")
+    tested = (F.col("since") > 0) & (key < F.lit(months[-1][2])) & (key <= F.lit(horizon)) & F.col("demand").isNotNull()
+    # The month that a row tests is the last one that has begun.
+    used = rp.deal_by_group(rows, GROUP).select(
+        *GROUP, "demand", "n_rows", "since", *(f"upto_{i}" for i in range(len(weeks))), F.when(tested, F.col("since") - 1).alias("plan"))
+    found = rp.planned(used, GROUP, {f"q_{i}": f"upto_{i}" for i in range(len(weeks))}, scenario.ratio)
+    totals = found.where(F.concat(*(F.col(f"q_{i}").cast("string") for i in range(len(weeks)))).isNotNull()).groupBy((F.col("plan") + 1).alias("month")).agg(F.sum(n).alias("rows"), *(
+        F.sum(f(f"q_{i}", "demand") * n).alias(f"{name}_{i}")
         for i in range(len(weeks)) for name, f in (("short", shortfall), ("over", surplus))))
     return totals.select("month", "rows", F.inline(F.array(*(F.struct(
         F.lit(w).alias("weeks"), priced(F.col(f"short_{i}"), F.col(f"over_{i}"), scenario.c_u, scenario.c_o).alias("policy_cost"))
