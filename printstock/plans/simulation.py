@@ -16,6 +16,7 @@ from printstock.functions.newsvendor import shortfall, surplus
 from printstock.operators import deliveries as dl
 from printstock.operators import demand as dm
 from printstock.operators import estimates as es
+from printstock.operators import replay as rp
 from printstock.operators.costs import priced
 from printstock.operators.scenarios import Scenario, get_scenario
 from printstock.plans.policy import GROUP, PRODUCT_GROUP, SCENARIO
@@ -80,26 +81,18 @@ def simulate_weekly_planning(shop_issues: DataFrame, lost_estimates: DataFrame,
     """
     days = mondays(year)
     keys = [d.year * 10000 + d.month * 100 + d.day for d in [*days, days[-1] + dt.timedelta(weeks=1)]]
-    rows = stored_table(known_demand(shop_issues, lost_estimates, days[0], len(days), product_group), "known-demand")
-    horizon = rows.where("last and lost_qty > 0").agg(F.max("issue_key")).first()[0] or 0
     key, n = F.col("issue_key"), F.col("n_rows")
     # Planning days up to the issue day; the last of them starts its week.
-    passed = F.size(F.filter(F.array(*map(F.lit, keys)), lambda k: k <= key))
-    rows = rows.repartition(*GROUP).withColumn("passed", passed).withColumn("since", F.greatest("since", "passed"))
-    history = rows.where("since < upto").select(*GROUP, "demand", n.alias("n"), F.explode(F.sequence("since", F.col("upto") - 1)).alias("week"))
-    history = history.groupBy(*GROUP, "week", "demand").agg(F.sum("n").alias("n"))
-    tested = rows.where(F.col("last") & (key <= F.lit(horizon)) & F.col("demand").isNotNull() & F.col("passed").between(1, len(days)))
-    tested = tested.groupBy(*GROUP, (F.col("passed") - 1).alias("week"), "demand").agg(
-        F.sum(n).alias("tested"), F.sum(shortfall("supply", "demand") * n).alias("short"), F.sum(surplus("supply", "demand") * n).alias("over"))
-    both = history.unionByName(tested, allowMissingColumns=True)
-    order = Window.partitionBy(*GROUP, "week").orderBy(F.col("demand").asc_nulls_first())
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = F.sum(F.when(F.col("demand").isNotNull(), F.col("n"))).over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    both = both.withColumn("share", F.when(F.col("demand").isNotNull() & F.col("n").isNotNull(), upto / F.sum("n").over(whole)))
-    both = both.withColumn("q_opt", F.min(F.when(F.col("share") >= F.lit(scenario.ratio), F.col("demand"))).over(whole))
-    totals = both.where("tested > 0 and q_opt is not null").groupBy("week").agg(
-        F.sum("tested").alias("rows"), F.coalesce(F.sum("short"), F.lit(0)).alias("short"), F.coalesce(F.sum("over"), F.lit(0)).alias("over"),
-        F.sum(shortfall("q_opt", "demand") * F.col("tested")).alias("p_short"), F.sum(surplus("q_opt", "demand") * F.col("tested")).alias("p_over"))
+    rows = known_demand(shop_issues, lost_estimates, days[0], len(days), product_group).withColumn("passed", rp.passed(key, keys))
+    rows = stored_table(rows, "known-demand")
+    horizon = rows.where("last and lost_qty > 0").agg(F.max("issue_key")).first()[0] or 0
+    tested = F.col("last") & (key <= F.lit(horizon)) & F.col("demand").isNotNull() & F.col("passed").between(1, len(days))
+    rows = rp.deal_by_group(rows, GROUP).select(
+        *GROUP, "demand", "supply", "n_rows", F.greatest("since", "passed").alias("since"), "upto", F.when(tested, F.col("passed") - 1).alias("plan"))
+    both = rp.planned(rows.where("plan is not null or since < upto"), GROUP, {"q_opt": "upto"}, scenario.ratio)
+    totals = both.where("q_opt is not null").groupBy(F.col("plan").alias("week")).agg(
+        F.sum(n).alias("rows"), F.sum(shortfall("supply", "demand") * n).alias("short"), F.sum(surplus("supply", "demand") * n).alias("over"),
+        F.sum(shortfall("q_opt", "demand") * n).alias("p_short"), F.sum(surplus("q_opt", "demand") * n).alias("p_over"))
     return totals.select(F.date_add(F.lit(days[0]), F.col("week") * 7).alias("week_start"), "rows",
                          priced(F.col("short"), F.col("over"), scenario.c_u, scenario.c_o).alias("actual_cost"),
                          priced(F.col("p_short"), F.col("p_over"), scenario.c_u, scenario.c_o).alias("policy_cost"))
