@@ -23,8 +23,10 @@ from printstock.operators import demand as dm
 from printstock.operators import hierarchy as hi
 from printstock.operators import levels as lv
 from printstock.operators import quantile as qt
+from printstock.operators import replay as rp
 from printstock.operators.scenarios import get_scenario
 from printstock.plans.policy import GROUP, HISTORY_START, PRODUCT_GROUP, SCENARIO
+from printstock.session import stored_table
 from printstock.sources.tables import Tables
 
 NEAR_DAYS = 28
@@ -66,8 +68,9 @@ def unusual_issue_days(shop_issues: DataFrame, lost_estimates: DataFrame, outlet
     ``near_days`` before or after; rows without such days don't count.
     """
     rows = dm.demand_rows(shop_issues, lost_estimates, product_group).where(F.col("demand").isNotNull() & is_valid_key("issue_key"))
+    rows = stored_table(rows.select(*GROUP, "issue_key", "demand", "n_rows"), "known-demand")
     n = F.col("n_rows")
-    days = rows.repartition(*GROUP).groupBy(*GROUP, "issue_key").agg(F.sum(n).alias("rows"), F.sum(F.col("demand") * n).alias("demand"))
+    days = rp.deal_by_group(rows, GROUP).groupBy(*GROUP, "issue_key").agg(F.sum(n).alias("rows"), F.sum(F.col("demand") * n).alias("demand"))
     days = days.withColumn("day", F.unix_date(key_to_date("issue_key")))
     near = Window.partitionBy(*GROUP).orderBy("day").rangeBetween(-near_days, near_days)
     others, their_rows = F.sum("demand").over(near) - F.col("demand"), F.sum("rows").over(near) - F.col("rows")
