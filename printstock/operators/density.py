@@ -87,22 +87,26 @@ def binned_kde(df: DataFrame, by: Sequence[str], sets: Sequence[str], column: st
     goes to every grid point, so every set has a density at every point.
     Error is of the order of (step / h)^2 / 12.
     """
-    g = broadcast_if_small(grid)
+    # Groups go by number: the values of all sets are counted by short keys of fixed width.
+    g = broadcast_if_small(grid.withColumn("_g", F.monotonically_increasing_id()))
+    one = ["_g", *sets]
     t = (F.col(column) - F.col("lo")) / F.col("step")
-    i0 = F.floor(t).cast("int")
-    frac = t - F.floor(t)
-    spread = (df.where(F.col(column).isNotNull()).join(g, list(by))
-              .select(*by, *sets, F.explode(F.array(
-                  F.struct(i0.alias("i"), (F.lit(1.0) - frac).alias("w")),
-                  F.struct((i0 + 1).alias("i"), frac.alias("w")))).alias("_b"))
-              .select(*by, *sets, F.col("_b.i").alias("i"), F.col("_b.w").alias("w")))
+    # A value's weights depend on its place between two points alone, so places are summed first and split afterwards.
+    cells = (df.where(F.col(column).isNotNull()).join(g, list(by))
+             .select(*one, F.floor(t).cast("int").alias("i"), (t - F.floor(t)).alias("_f"))
+             .groupBy(*one, "i").agg(F.count("_f").alias("_c"), F.sum("_f").alias("_f")))
+    spread = (cells.repartition(*one)
+              .select(*one, F.explode(F.array(
+                  F.struct(F.col("i"), (F.col("_c") - F.col("_f")).alias("w")),
+                  F.struct((F.col("i") + 1).alias("i"), F.col("_f").alias("w")))).alias("_b"))
+              .select(*one, F.col("_b.i").alias("i"), F.col("_b.w").alias("w")))
     # Each value's two weights sum to 1, so a set's size is the sum of all its
     # weights, in range or not: no second pass over the values.
-    bins = (spread.groupBy(*by, *sets, "i").agg(F.sum("w").alias("w"))
-            .withColumn("_n", F.sum("w").over(Window.partitionBy(*by, *sets)))
-            .withColumn("_lowest", F.min("i").over(Window.partitionBy(*by, *sets)) == F.col("i")))
+    bins = (spread.groupBy(*one, "i").agg(F.sum("w").alias("w"))
+            .withColumn("_n", F.sum("w").over(Window.partitionBy(*one)))
+            .withColumn("_lowest", F.min("i").over(Window.partitionBy(*one)) == F.col("i")))
     last, near = F.col("points") - 1, F.ceil(F.lit(REACH) * F.col("h") / F.col("step")).cast("int")
-    conv = (bins.join(g, list(by))
+    conv = (bins.join(g, "_g")
             .select(*by, *sets, "i", "w", "_n", "h", "lo", "step", F.explode(F.sequence(
                 F.when(F.col("_lowest"), F.lit(0)).otherwise(F.greatest(F.lit(0), F.col("i") - near)),
                 F.when(F.col("_lowest"), last).otherwise(F.least(last, F.col("i") + near)))).alias("target"))
