@@ -3,7 +3,8 @@
 A record replaces the stored one only if it was loaded later (at equal load
 time, the larger ``returned``, NULL last, then the larger ``supply``), which is
 exactly the rule ``current_deliveries`` applies; merging is therefore
-order-free and idempotent, and replaying a batch changes nothing.
+order-free and idempotent, and replaying a batch changes nothing.  A batch is
+stored beside the earlier ones, and the rule is applied when the table is read.
 """
 
 from __future__ import annotations
@@ -17,20 +18,19 @@ from printstock.sources.keyed import BucketedTable
 
 def issues_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
     """The keyed table of current delivery records at ``path``."""
-    return BucketedTable(spark, path, SHOP_ISSUES, KEY, buckets)
+    return BucketedTable(spark, path, SHOP_ISSUES, KEY, buckets, current_deliveries)
 
 
 def merge_issue_batch(table: BucketedTable, batch: DataFrame, batch_id: str) -> bool:
-    """Upsert one batch; only the buckets it touches are rewritten.
+    """Upsert one batch; what is written grows with the batch, not with the table.
 
     Returns False when the batch was applied before (after a restart, say).
     """
     if table.has_applied(batch_id):
         return False
-    incoming = current_deliveries(batch.select(*[f.name for f in SHOP_ISSUES.fields]))
-    touched = table.touched(incoming)
+    rows = batch.select(*SHOP_ISSUES.names)
+    touched = table.touched(rows)
     if not touched:
         return False
-    merged = current_deliveries(table.read(touched).unionByName(incoming))
-    table.commit(merged, touched, batch_id)
+    table.add(rows, touched, batch_id)
     return True

@@ -4,7 +4,7 @@ The stream keeps, in Spark's state store, a running count of rows per
 (shop, title, issue day, estimated_at, lost_qty): a streaming aggregation, so
 the state survives restarts through the checkpoint and is updated on the JVM.
 Each micro-batch emits the counts that changed; ``merge_kept`` folds them into
-a ``BucketedTable`` that holds, per key, only the rows at its newest
+a ``BucketedTable`` that gives, per key, only the rows at its newest
 timestamp.  An older version arriving late changes nothing, an equal one adds
 its rows, a newer one replaces them: the result is the same whatever the
 arrival order, and the batch id makes a replay after a restart a no-op.
@@ -49,18 +49,18 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 
 def kept_table(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedTable:
-    return BucketedTable(spark, path, KEPT, KEY, buckets)
+    return BucketedTable(spark, path, KEPT, KEY, buckets, newest_rows)
 
 
 def merge_kept(table: BucketedTable, changed: DataFrame, batch_id: str) -> None:
-    """Fold a micro-batch of updated counts into the kept rows; only touched buckets are rewritten."""
+    """Fold a micro-batch of updated counts into the kept rows; what is written grows with the batch."""
     if table.has_applied(batch_id):
         return
     changed = stored_table(changed.select(*[f.name for f in KEPT.fields]), "estimate-batch")  # used twice below
     touched = table.touched(changed)
     if not touched:
         return
-    table.commit(newest_rows(table.read(touched).unionByName(changed)), touched, batch_id)
+    table.add(changed, touched, batch_id)
 
 
 def run_latest_estimates_stream(spark: SparkSession, source: str, table_path: str, checkpoint_path: str,

@@ -5,13 +5,14 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from printstock.operators import bayes
 from printstock.plans import prices
 from printstock.session import fresh_output_path
-from printstock.sources.keyed import BucketedTable, CommitRefused
+from printstock.sources.keyed import PIECES, BucketedTable, CommitRefused
 from printstock.sources.tables import Tables
 from printstock.streaming import estimates as st
 from printstock.streaming import refresh
@@ -61,6 +62,40 @@ def test_two_writers_from_one_state(spark):
     assert sorted(r.k for r in found.read().collect()) == [*range(20), 100, 200]
 
 
+def test_added_rows_are_stored_beside_the_others(spark):
+    def largest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = BucketedTable(spark, fresh_output_path(spark, "added"), SCHEMA, ["k"], 2, largest)
+    table.add(spark.createDataFrame([(k, 0) for k in range(100)], SCHEMA), range(2), "first")
+    want = dict.fromkeys(range(100), 0)
+    for i in range(1, 2 * PIECES + 2):
+        batch = {k: (i * 7 + k) % 11 for k in (0, 1, 2, 3, 100 + i)}
+        rows = spark.createDataFrame(list(batch.items()), SCHEMA)
+        table.add(rows, table.touched(rows), f"batch {i}")
+        if i < PIECES - 1:
+            assert spark.read.parquet(f"{table.path}/data/v{i + 1:010d}-*").count() == len(batch)
+        want.update({k: max(v, want.get(k, 0)) for k, v in batch.items()})
+    assert max(len(pieces) for pieces in table.pieces().values()) < PIECES
+    again = BucketedTable(spark, table.path, SCHEMA, ["k"], merge=largest)
+    assert {r.k: r.v for r in again.read().collect()} == want
+
+
+def test_a_table_logged_without_levels_takes_more_rows(spark):
+    path = fresh_output_path(spark, "levels")
+    table = BucketedTable(spark, path, SCHEMA, ["k"], 1, DataFrame.distinct)
+    table.commit(spark.createDataFrame([(1, 1)], SCHEMA), [0], "first")
+    entry = spark.read.json(f"{path}/commits/0000000001.json").first().asDict(recursive=True)
+    entry["version"] = 2
+    for piece in entry["buckets"]:
+        del piece["level"]
+    table._publish(Row(**entry))
+    table = BucketedTable(spark, path, SCHEMA, ["k"], merge=DataFrame.distinct)
+    for k in range(2, PIECES + 2):
+        table.add(spark.createDataFrame([(k, k), (1, 1)], SCHEMA), [0])
+    assert sorted(r.k for r in table.read().collect()) == list(range(1, PIECES + 2))
+
+
 def test_a_batch_of_one_shop_writes_only_its_groups(spark, small_dir):
     tables = Tables(spark, small_dir)
     state = refresh.open_state(spark, fresh_output_path(spark, "refresh"), 0.88, buckets=2)

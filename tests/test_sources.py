@@ -55,6 +55,18 @@ def test_merge_is_order_and_batch_free_and_replay_safe(spark, small_dir):
         raise AssertionError("a table was reopened with another bucket count")
 
 
+def test_a_correction_writes_only_its_own_rows(spark, small_dir):
+    issues = spark.read.schema(SHOP_ISSUES).parquet(f"{small_dir}/shop_issues.parquet")
+    table = issues_table(spark, scratch() + "/t", buckets=2)
+    merge_issue_batch(table, issues, "all")
+    # Made up: a few records loaded again, later and with another supply; they lie in both buckets.
+    late = current_deliveries(issues).orderBy("shop_id", "title_id", "issue_key").limit(20).withColumn(
+        "loaded_at", F.col("loaded_at") + F.expr("interval 9 years")).withColumn("supply", F.lit(77).cast("long"))
+    merge_issue_batch(table, late, "late")
+    assert spark.read.parquet(f"{table.path}/data/v0000000002-*").count() == 20
+    assert sorted_rows(table.read()) == sorted_rows(current_deliveries(issues.unionByName(late)))
+
+
 def test_one_bucket_holding_every_row_is_written_by_many_tasks(spark, small_dir):
     issues = spark.read.schema(SHOP_ISSUES).parquet(f"{small_dir}/shop_issues.parquet")
     one = issues_table(spark, scratch() + "/t", buckets=1)
