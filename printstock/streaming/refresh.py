@@ -1,7 +1,8 @@
 """Keep the network policy current as deliveries and estimates arrive in batches.
 
-Two keyed tables, bucketed by (shop_id, title_id), hold the state: current delivery
-versions, and the newest estimate rows as counts per value.  The policy is a table of
+Two keyed tables, bucketed by (shop_id, title_id), hold the state: delivery versions,
+and estimate rows as counts per version and value.  A batch is stored beside the earlier
+ones; which versions count is decided when they are read.  The policy is a table of
 changes: a batch adds the quantities of the shops and titles it touches, under the
 number of the state they come from, and readers take the newest of each.  Nothing
 else is computed or written.
@@ -24,6 +25,7 @@ from printstock.functions.newsvendor import nan_to_null
 from printstock.operators import demand as dm
 from printstock.operators import quantile as qt
 from printstock.operators.deliveries import current_deliveries
+from printstock.operators.joins import BROADCAST_ROWS
 from printstock.schemas import SHOP_ISSUES
 from printstock.session import stored_table
 from printstock.sources.keyed import BucketedTable
@@ -55,18 +57,27 @@ class PolicyState:
 
 def open_state(spark: SparkSession, path: str, ratio: float, buckets: int | None = None, start_key: int = 20230701,
                product_group: int = 7) -> PolicyState:
-    return PolicyState(BucketedTable(spark, f"{path}/deliveries", SHOP_ISSUES, SHOP_TITLE, buckets),
-                       BucketedTable(spark, f"{path}/estimates", ESTIMATES, SHOP_TITLE, buckets),
+    return PolicyState(BucketedTable(spark, f"{path}/deliveries", SHOP_ISSUES, SHOP_TITLE, buckets, current_deliveries),
+                       BucketedTable(spark, f"{path}/estimates", ESTIMATES, SHOP_TITLE, buckets, newest_counts),
                        f"{path}/policy",
                        ratio, start_key, product_group)
 
 
-def newest_counts(rows: DataFrame) -> DataFrame:
-    """Rows at each key's newest timestamp, as counts per (timestamp, value)."""
+def version_counts(rows: DataFrame) -> DataFrame:
+    """Repeated rows as one row with their number."""
     counted = rows.groupBy(*EST_KEY, "estimated_at", "lost_qty").agg(F.sum("n_versions").alias("n_versions"))
+    return counted.select(*ESTIMATES.names)
+
+
+def newest_counts(rows: DataFrame) -> DataFrame:
+    """Rows at each key's newest timestamp, as counts per (timestamp, value).
+
+    Expects repeated rows to be counted within each batch, so that a key has few rows:
+    they are brought together once, to be counted and compared in one place.
+    """
     newest = F.max("estimated_at").over(Window.partitionBy(*EST_KEY))
-    return (counted.withColumn("_newest", newest).where(F.col("estimated_at") == F.col("_newest"))
-            .select(*[f.name for f in ESTIMATES.fields]))
+    return (version_counts(rows.repartition(*EST_KEY)).withColumn("_newest", newest)
+            .where(F.col("estimated_at") == F.col("_newest")).select(*ESTIMATES.names))
 
 
 def touched_groups(issues: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -87,23 +98,33 @@ def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, bat
     buckets = pairs.groupBy(state.deliveries.bucket_of().alias("b")).agg(F.max("issues").alias("i"), F.max("estimates").alias("e")).collect()
     touched, t_issue, t_est = sorted(r.b for r in buckets), sorted(r.b for r in buckets if r.i), sorted(r.b for r in buckets if r.e)
     if t_issue and not state.deliveries.has_applied(batch_id):
-        merged = current_deliveries(state.deliveries.read(t_issue).unionByName(new_issues))
-        state.deliveries.commit(merged, t_issue, batch_id)
+        state.deliveries.add(new_issues, t_issue, batch_id)
     if t_est and not state.estimates.has_applied(batch_id):
-        merged = newest_counts(state.estimates.read(t_est).unionByName(new_est))
-        state.estimates.commit(merged, t_est, batch_id)
+        state.estimates.add(version_counts(new_est), t_est, batch_id)
     if touched:
         policy_changes(state, touched, pairs).write.mode("append").parquet(state.policy_path)
     return touched
 
 
 def policy_changes(state: PolicyState, buckets: list[int], pairs: DataFrame) -> DataFrame:
-    """The quantities of some shops and titles (all in ``buckets``), computed anew from the state."""
-    deliveries = (state.deliveries.read(buckets).join(pairs, SHOP_TITLE, "left_semi")
+    """The quantities of some shops and titles (all in ``buckets``), computed anew from the state.
+
+    A few pairs are sent to every task, which then leaves out other rows before any
+    shuffle.  Many pairs would need a shuffle of the whole state for that, so they meet the
+    demand rows instead, which are brought together by shop and title anyway.
+    """
+    few = pairs.count() <= BROADCAST_ROWS
+
+    def of_pairs(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(pairs), SHOP_TITLE, "left_semi") if few else rows
+
+    deliveries = (current_deliveries(of_pairs(state.deliveries.stored(buckets)))
                   .where((F.col("product_group") == F.lit(state.product_group)) & F.col("weekday").isNotNull()))
-    est = state.estimates.read(buckets).join(pairs, SHOP_TITLE, "left_semi").select(*EST_KEY, "lost_qty", "n_versions")
-    demand = dm.reconstruct_demand(deliveries, est)
-    policy = qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio, colocate=True)
+    est = newest_counts(of_pairs(state.estimates.stored(buckets))).select(*EST_KEY, "lost_qty", "n_versions")
+    demand = dm.reconstruct_demand(deliveries, est).select(*SHOP_TITLE, "weekday", "demand", "n_rows").repartition(*SHOP_TITLE)
+    if not few:
+        demand = demand.join(pairs, SHOP_TITLE, "left_semi")
+    policy = qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio)
     version = sum(table.head().version for table in (state.deliveries, state.estimates) if table.head())
     return pairs.select(*SHOP_TITLE).join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
         *SHOP_TITLE, "weekday", "q_opt", F.coalesce("listed", F.lit(False)).alias("listed"), F.lit(version).cast("long").alias("version"))

@@ -124,6 +124,24 @@ def test_refresh_equals_full_recomputation(spark, small_dir):
     assert sorted_rows(current_policy(state)) == sorted_rows(full)
 
 
+def test_refresh_stores_only_the_rows_of_a_batch(spark, small_dir, monkeypatch):
+    issues = spark.read.schema(SHOP_ISSUES).parquet(f"{small_dir}/shop_issues.parquet")
+    est = spark.read.schema(LOST_ESTIMATES).parquet(f"{small_dir}/lost_estimates.parquet")
+    monkeypatch.setattr("printstock.streaming.refresh.BROADCAST_ROWS", 5)    # the first batch has many pairs, the second few
+    state = open_state(spark, scratch(), 0.88, buckets=1)
+    apply_batch(state, issues, est, "all")
+    assert sorted_rows(current_policy(state)) == sorted_rows(policy.network_policy(issues, est, 0.88))
+    # Made up: one delivery and one estimate that came later.
+    late = issues.where("issue_key >= 20230701").orderBy(*issues.columns).limit(1).withColumn(
+        "loaded_at", F.col("loaded_at") + F.expr("interval 9 years"))
+    newer = est.where("estimated_at is not null and issue_date >= '2023-07-01'").orderBy(*est.columns).limit(1).withColumn(
+        "estimated_at", F.col("estimated_at") + F.expr("interval 9 years")).withColumn("lost_qty", F.lit(50.0))
+    apply_batch(state, late, newer, "late")
+    for table in (state.deliveries, state.estimates):
+        assert spark.read.parquet(f"{table.path}/data/v0000000002-*").count() == 1
+    assert sorted_rows(current_policy(state)) == sorted_rows(policy.network_policy(issues.unionByName(late), est.unionByName(newer), 0.88))
+
+
 def test_csv_round_trip_and_quarantine(spark, small_dir):
     tickets = spark.read.schema(TICKET_PRICES).parquet(f"{small_dir}/ticket_prices.parquet")
     folder = scratch() + "/csv"
