@@ -83,6 +83,7 @@ class BucketedTable:
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(self._log).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._head = self._newest()
+        self._added: Sequence[Row] | None = None
         stored = self._head.n_buckets if self._head is not None else None
         if stored is not None and buckets is not None and stored != buckets:
             raise ValueError(f"{self.path} has {stored} buckets, not {buckets}")
@@ -175,17 +176,19 @@ class BucketedTable:
         ``CommitRefused`` if another writer was faster.
         """
         kept = {b: p for b, p in self.pieces().items() if b not in set(touched)}
-        return self._write(rows, kept, {}, batch)
+        return self._record(kept, self._write(rows, {}), batch)
 
-    def add(self, rows: DataFrame, touched: Sequence[int], batch: str | None = None) -> int:
+    def add(self, rows: DataFrame, touched: Sequence[int] | None = None, batch: str | None = None) -> int:
         """Add ``rows``, which lie in the ``touched`` buckets, to what these hold; returns the new version.
 
-        Raises ``CommitRefused`` if another writer was faster.
+        Without ``touched``, ``rows`` are computed only once, to be written.  If there is
+        nothing to write, the version stays.  Raises ``CommitRefused`` if another writer was
+        faster.
         """
         if self.merge is None:
             raise ValueError(f"{self.path} was opened without a way to merge rows")
         kept, levels, complete = self.pieces(), {}, []
-        for b in touched:
+        for b in range(self.buckets) if touched is None else touched:
             pieces, level = kept.get(b, []), 0
             while [p.level or 0 for p in pieces[1 - PIECES:]] == [level] * (PIECES - 1):
                 complete += pieces[1 - PIECES:]
@@ -193,10 +196,18 @@ class BucketedTable:
             kept[b], levels[b] = pieces, level
         if complete:
             rows = self.merge(self._rows(complete).unionByName(rows.select(*self.schema.names)))
-        return self._write(rows, kept, levels, batch)
-
-    def _write(self, rows: DataFrame, kept: dict[int, list[Row]], levels: dict[int, int], batch: str | None) -> int:
-        """Write ``rows`` as one new piece per bucket, beside the ``kept`` ones, and publish both."""
+        new = self._write(rows, levels)
+        if new:
+            self._record(kept, new, batch)
+        self._added = None if complete else [p for pieces in new.values() for p in pieces]
+        return self._head.version if self._head else 0
+
+    def added(self) -> DataFrame | None:
+        """The rows of the last ``add`` as they were stored, or None if they were merged with earlier ones."""
+        return None if self._added is None else self._rows(self._added)
+
+    def _write(self, rows: DataFrame, levels: dict[int, int]) -> dict[int, list[Row]]:
+        """Write ``rows`` as one new piece per bucket that they lie in."""
         version = self._head.version + 1 if self._head else 1
         folder = f"{self.path}/data/v{version:010d}-{uuid.uuid4().hex}"
         # Each bucket is split over about shuffle_partitions / buckets tasks by a
@@ -221,7 +232,11 @@ class BucketedTable:
             part = [p for p in f.split("/") if p.startswith("bucket_id=")]
             if part:
                 written.add(int(part[0].split("=", 1)[1]))
-        new = {b: [Row(bucket=b, location=f"{folder}/bucket_id={b}", level=levels.get(b, 0))] for b in written}
+        return {b: [Row(bucket=b, location=f"{folder}/bucket_id={b}", level=levels.get(b, 0))] for b in written}
+
+    def _record(self, kept: dict[int, list[Row]], new: dict[int, list[Row]], batch: str | None) -> int:
+        """Publish the ``new`` pieces beside the ``kept`` ones; returns the new version."""
+        version = self._head.version + 1 if self._head else 1
         row = Row(version=version, batch=batch, n_buckets=self.buckets,
                   buckets=[p for b in sorted({*kept, *new}) for p in [*kept.get(b, []), *new.get(b, [])]])
         self._publish(row)

@@ -81,10 +81,20 @@ def newest_counts(rows: DataFrame) -> DataFrame:
 
 
 def touched_groups(issues: DataFrame, estimates: DataFrame) -> DataFrame:
-    """(shop_id, title_id, issues, estimates): what a batch touches, and by which kind of rows."""
-    rows = issues.select(*SHOP_TITLE, F.lit(True).alias("issues"), F.lit(False).alias("estimates")).union(
-        estimates.select(*SHOP_TITLE, F.lit(False), F.lit(True)))
-    return rows.groupBy(*SHOP_TITLE).agg(F.max("issues").alias("issues"), F.max("estimates").alias("estimates"))
+    """(shop_id, title_id): what a batch touches."""
+    return issues.select(*SHOP_TITLE).union(estimates.select(*SHOP_TITLE)).distinct()
+
+
+def add_batch(table: BucketedTable, rows: DataFrame, batch_id: str) -> DataFrame:
+    """Adds a batch unless ``table`` has it; returns its rows, from the table where it keeps them apart.
+
+    The batch itself may be costly to read: a filter over all that ever arrived, say.
+    """
+    if table.has_applied(batch_id):
+        return rows
+    table.add(rows, batch=batch_id)
+    stored = table.added()
+    return rows if stored is None else stored
 
 
 def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, batch_id: str) -> list[int]:
@@ -94,13 +104,10 @@ def apply_batch(state: PolicyState, issues: DataFrame, estimates: DataFrame, bat
                .select("shop_id", "title_id", date_to_key("issue_date").alias("issue_key"), "estimated_at",
                        nan_to_null("lost_qty").alias("lost_qty"), F.lit(1).cast("long").alias("n_versions"))
                .where(F.col("issue_key") >= F.lit(state.start_key)))
+    new_issues = add_batch(state.deliveries, new_issues, batch_id)
+    new_est = add_batch(state.estimates, version_counts(new_est), batch_id)
     pairs = stored_table(touched_groups(new_issues, new_est), "touched-groups")
-    buckets = pairs.groupBy(state.deliveries.bucket_of().alias("b")).agg(F.max("issues").alias("i"), F.max("estimates").alias("e")).collect()
-    touched, t_issue, t_est = sorted(r.b for r in buckets), sorted(r.b for r in buckets if r.i), sorted(r.b for r in buckets if r.e)
-    if t_issue and not state.deliveries.has_applied(batch_id):
-        state.deliveries.add(new_issues, t_issue, batch_id)
-    if t_est and not state.estimates.has_applied(batch_id):
-        state.estimates.add(version_counts(new_est), t_est, batch_id)
+    touched = state.deliveries.touched(pairs)
     if touched:
         policy_changes(state, touched, pairs).write.mode("append").parquet(state.policy_path)
     return touched
@@ -126,7 +133,7 @@ def policy_changes(state: PolicyState, buckets: list[int], pairs: DataFrame) ->
         demand = demand.join(pairs, SHOP_TITLE, "left_semi")
     policy = qt.optimal_quantity(demand, ["title_id", "shop_id", "weekday"], state.ratio)
     version = sum(table.head().version for table in (state.deliveries, state.estimates) if table.head())
-    return pairs.select(*SHOP_TITLE).join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
+    return pairs.join(policy.withColumn("listed", F.lit(True)), SHOP_TITLE, "left").select(
         *SHOP_TITLE, "weekday", "q_opt", F.coalesce("listed", F.lit(False)).alias("listed"), F.lit(version).cast("long").alias("version"))
 
 

@@ -81,6 +81,33 @@ def test_added_rows_are_stored_beside_the_others(spark):
     assert {r.k: r.v for r in again.read().collect()} == want
 
 
+def test_a_batch_is_found_again_until_it_is_merged(spark):
+    table = BucketedTable(spark, fresh_output_path(spark, "found"), SCHEMA, ["k"], 3, DataFrame.distinct)
+    assert table.add(spark.createDataFrame([], SCHEMA)) == 0 and table.head() is None and table.added().isEmpty()
+    for i in range(1, PIECES):
+        batch = [(i, i), (i, i), (None, i), (1, None)]
+        assert table.add(spark.createDataFrame(batch, SCHEMA), batch=f"batch {i}") == i
+        assert sorted(map(str, table.added().collect())) == sorted(str(Row(k=k, v=v)) for k, v in batch)
+    assert table.add(spark.createDataFrame([(0, 0)], SCHEMA)) == PIECES and table.added() is None
+    want = {(i, i) for i in range(PIECES)} | {(None, i) for i in range(1, PIECES)} | {(1, None)}
+    assert {tuple(r) for r in table.read().collect()} == want
+
+
+def test_a_refresh_computes_its_batch_once(spark, small_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    tables = Tables(spark, small_dir)
+    state = refresh.open_state(spark, fresh_output_path(spark, "refresh"), 0.88, buckets=2)
+    issues, estimates = (t.mapInArrow(counted, t.schema) for t in (tables.shop_issues, tables.lost_estimates))
+    refresh.apply_batch(state, issues, estimates, "all")
+    assert seen.value == tables.shop_issues.count() + tables.lost_estimates.count()
+
+
 def test_a_table_logged_without_levels_takes_more_rows(spark):
     path = fresh_output_path(spark, "levels")
     table = BucketedTable(spark, path, SCHEMA, ["k"], 1, DataFrame.distinct)
