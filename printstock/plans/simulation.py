simulate_weekly_planning: shuffle the estimates twice, not five times

Symptom: The weekly replay wrote 6.6 times its input to shuffle files.
Evidence: On 0.09 GB of input 608 MB were shuffled. Estimates were dealt anew for every step (count copies, collect a version's values, find the next version), and read and dealt once more for the days before the first estimate. Deliveries carried their load time twice, and the last shuffle carried columns that only served to compute others.
Fix: After copies are counted, the counts of a shop, title and day are brought together once for all steps up to the join, and the days before the first estimate come from the same rows. Columns no longer needed are dropped before a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 1008 s, shuffle 7.05 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.39 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 453 MB; at 6 GB of input CPU 6946 -> 4636 s, shuffle 44.87 -> 21.86 GB, spill 5.52 -> 5.07 GB, read 10.01 -> 8.94 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1208 -> 1040 MB; with hot keys, at 1 GB of input CPU 1456 -> 962 s, shuffle 6.57 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.30 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -40,9 +40,12 @@ def _plan_after(moment: Column, first: dt.date, plans: int) -> Column:
 
 
 def _spans(versions: DataFrame, stamp: str, first: dt.date, plans: int) -> DataFrame:
-    """``versions`` with the planning days [since, upto) on which each was its key's newest; ``last`` marks those that still are."""
-    later = F.lead(stamp).over(Window.partitionBy(*dm.KEY).orderBy(stamp))
-    return (versions.withColumn("_later", later)
+    """``versions`` with the planning days [since, upto) on which each was its key's newest.
+
+    ``first`` marks each key's oldest version, ``last`` the one that is still its newest.
+    """
+    order = Window.partitionBy(*dm.KEY).orderBy(stamp)
+    return (versions.withColumn("_later", F.lead(stamp).over(order)).withColumn("first", F.lag(stamp).over(order).isNull())
             .withColumn("since", _plan_after(F.col(stamp), first, plans))
             .withColumn("upto", F.when(F.col("_later").isNull(), plans).otherwise(_plan_after(F.col("_later"), first, plans)))
             .withColumn("last", F.col("_later").isNull()).drop("_later"))
@@ -51,20 +54,23 @@ def _spans(versions: DataFrame, stamp: str, first: dt.date, plans: int) -> DataF
 def known_demand(shop_issues: DataFrame, lost_estimates: DataFrame, first: dt.date, plans: int,
                  product_group: int = PRODUCT_GROUP) -> DataFrame:
     """Weighted demand rows, each with the planning days [since, upto) on which it was what the tables said, and ``last``."""
-    loads = shop_issues.groupBy(*dm.KEY, "loaded_at").agg(F.max(dl.version_order()).alias("v"))
-    loads = _spans(loads, "loaded_at", first, plans).where((F.col("v.product_group") == F.lit(product_group)) & F.col("v.weekday").isNotNull())
-    loads = loads.select(*dm.KEY, "v.weekday", "v.supply", "v.returned", "since", "upto", "last")
+    loads = shop_issues.groupBy(*dm.KEY, "loaded_at").agg(F.max(dl.version_order().dropFields("loaded_at")).alias("v")).select(*dm.KEY, "loaded_at", "v.*")
+    loads = _spans(loads, "loaded_at", first, plans).where((F.col("product_group") == F.lit(product_group)) & F.col("weekday").isNotNull())
+    loads = loads.select(*dm.KEY, "weekday", "supply", "returned", "since", "upto", "last")
 
     dated = es.dated_versions(lost_estimates).where(F.col("estimated_at").isNotNull())
-    counts = dated.groupBy(*dm.KEY, "estimated_at", "lost_qty").agg(F.count("*").alias("n_versions"))
+    # Copies are counted before the counts of a key are brought together, for all steps up to the join.
+    counts = dated.groupBy(*dm.KEY, "estimated_at", "lost_qty").agg(F.count("*").alias("n_versions")).repartition(*dm.KEY)
     versions = counts.groupBy(*dm.KEY, "estimated_at").agg(F.collect_list(F.struct("lost_qty", "n_versions")).alias("rows"))
     versions = _spans(versions, "estimated_at", first, plans)
-    # Until the first estimate there was none.
-    none = versions.groupBy(*dm.KEY).agg(F.min("since").alias("upto")).select(
-        *dm.KEY, F.lit(None).cast("double").alias("lost_qty"), F.lit(1).cast("long").alias("n_versions"),
-        F.lit(0).alias("e_since"), F.col("upto").alias("e_upto"), F.lit(False).alias("e_last"))
-    versions = versions.select(*dm.KEY, F.col("since").alias("e_since"), F.col("upto").alias("e_upto"), F.col("last").alias("e_last"), F.inline("rows"))
-    rows = dm.reconstruct_demand(loads, versions.select(none.columns).unionByName(none))
+    # Until the first estimate there was none, so the first one comes with a row for the days before it.
+    versions = versions.withColumn("none", F.explode(F.when(F.col("first"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    no_rows = F.array(F.struct(F.lit(None).cast("double").alias("lost_qty"), F.lit(1).cast("long").alias("n_versions")))
+    versions = versions.select(
+        *dm.KEY, F.when(F.col("none"), 0).otherwise(F.col("since")).alias("e_since"),
+        F.when(F.col("none"), F.col("since")).otherwise(F.col("upto")).alias("e_upto"), (F.col("last") & ~F.col("none")).alias("e_last"),
+        F.inline(F.when(F.col("none"), no_rows).otherwise(F.col("rows"))))
+    rows = dm.reconstruct_demand(loads, versions)
     return rows.select(*dm.KEY, "weekday", "supply", "lost_qty", "demand", "n_rows",
                        F.greatest("since", F.coalesce("e_since", F.lit(0))).alias("since"),
                        F.least("upto", F.coalesce("e_upto", F.lit(plans))).alias("upto"),
@@ -87,9 +93,9 @@ def simulate_weekly_planning(shop_issues: DataFrame, lost_estimates: DataFrame,
     rows = stored_table(rows, "known-demand")
     horizon = rows.where("last and lost_qty > 0").agg(F.max("issue_key")).first()[0] or 0
     tested = F.col("last") & (key <= F.lit(horizon)) & F.col("demand").isNotNull() & F.col("passed").between(1, len(days))
-    rows = rp.deal_by_group(rows, GROUP).select(
-        *GROUP, "demand", "supply", "n_rows", F.greatest("since", "passed").alias("since"), "upto", F.when(tested, F.col("passed") - 1).alias("plan"))
-    both = rp.planned(rows.where("plan is not null or since < upto"), GROUP, {"q_opt": "upto"}, scenario.ratio)
+    rows = rows.select(*GROUP, "demand", "supply", "n_rows", F.greatest("since", "passed").alias("since"), "upto",
+                       F.when(tested, F.col("passed") - 1).alias("plan"))
+    both = rp.planned(rp.deal_by_group(rows, GROUP).where("plan is not null or since < upto"), GROUP, {"q_opt": "upto"}, scenario.ratio)
     totals = both.where("q_opt is not null").groupBy(F.col("plan").alias("week")).agg(
         F.sum(n).alias("rows"), F.sum(shortfall("supply", "demand") * n).alias("short"), F.sum(surplus("supply", "demand") * n).alias("over"),
         F.sum(shortfall("q_opt", "demand") * n).alias("p_short"), F.sum(surplus("q_opt", "demand") * n).alias("p_over"))

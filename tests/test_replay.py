@@ -1,8 +1,13 @@
 """Quantities of many planning dates at once, against a plain search; and the number of tasks."""
 
+import datetime as dt
 import random
 
 from printstock.operators import replay as rp
+from printstock.plans import simulation
+from printstock.schemas import LOST_ESTIMATES, SHOP_ISSUES
+from printstock.sources.tables import Tables
+from tests.test_plans import exchanges, planned
 
 COLUMNS = "title_id long, shop_id long, demand long, n_rows long, since int, upto int, plan int"
 
@@ -38,3 +43,29 @@ def test_quantities_of_all_dates_equal_a_plain_search(spark):
 def test_more_rows_are_dealt_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(rp, "ROWS_PER_TASK", 10)
     assert rp.deal_by_group(spark.range(1000), ["id"]).rdd.getNumPartitions() == 100
+
+
+def made_up_history(spark):
+    """Two deliveries, one without a title, and versions of estimates: repeated, tied, undated, without a title."""
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    days = dt.timedelta(days=1)
+    issues = [(1, 2, 20231225, 1, 7, 10, 4, day - 6 * days)] * 2 + [(1, None, 20231226, 2, 7, 5, 0, day + 8 * days)]
+    estimates = [(1, 2, dt.date(2023, 12, 25), *v) for v in (
+        (2.0, day + 2 * days), (2.0, day + 2 * days), (None, day + 2 * days), (1.0, day + 9 * days), (99.0, None))]
+    estimates.append((1, None, dt.date(2023, 12, 26), 3.0, day))
+    return spark.createDataFrame(issues, SHOP_ISSUES), spark.createDataFrame(estimates, LOST_ESTIMATES)
+
+
+def test_what_was_known_on_each_planning_day(spark):
+    known = simulation.known_demand(*made_up_history(spark), dt.date(2024, 1, 1), 3)
+    found = known.select("title_id", "lost_qty", "demand", "n_rows", "since", "upto", "last").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (2, None, 6, 1, 0, 1, False), (2, 2.0, 8, 2, 1, 2, False), (2, None, 6, 1, 1, 2, False), (2, 1.0, 7, 1, 2, 3, True),
+        (None, None, 5, 1, 2, 3, True)], key=str)
+
+
+def test_a_replay_shuffles_each_table_twice(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    plan = planned(spark, simulation.known_demand(tables.shop_issues, tables.lost_estimates, dt.date(2024, 1, 1), 53))
+    # To collapse copies, and to bring the versions of a key together.
+    assert len(exchanges(plan)) == 4 and plan.count("ReadSchema") == 2
