demand_levels: leave titles of other product groups out before the shuffles

Symptom: Finding the levels of demand shuffled 3.4 times its input.
Evidence: On 0.09 GB of input 310 MB were shuffled. The product group of a delivery is that of its newest load, so all loads and all estimates were shuffled, and two fifths of the deliveries dropped only after that.
Fix: The titles that any load puts in the product group are listed first, from two columns, and loads and estimates of other titles are left out when they are read. Of more than 100,000 such titles none is sent to the tasks, and the tables are shuffled whole as before.
Effect: at 1 GB of input CPU 1584 -> 1355 s, shuffle 3.56 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.04 GB, longest task 79 -> 80 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8779 -> 7715 s, shuffle 22.78 -> 13.79 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 6.32 GB, longest task 105 -> 99 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1139 -> 1230 s, shuffle 3.04 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.03 GB, longest task 54 -> 65 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -17,8 +17,29 @@ from pyspark.sql import functions as F
 from printstock.functions.newsvendor import fill_lost_sales, integer_demand, net_sales
 from printstock.operators import deliveries as dl
 from printstock.operators import estimates as es
+from printstock.session import stored_table
 
 KEY = ["shop_id", "title_id", "issue_key"]
+#: Titles that are sent to every task, at most.
+MOST_TITLES = 100_000
+
+
+def of_titles_in_group(shop_issues: DataFrame, lost_estimates: DataFrame, product_group: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Both tables without titles that no load ever put in ``product_group``.
+
+    The group of a delivery is that of its newest load, so it is only known after the
+    loads have been shuffled.  A title outside the group can be left out before: none of its
+    loads can win.  What stays is the same demand.  A catalogue of more than ``MOST_TITLES``
+    titles in the group isn't sent to every task, and the tables stay as they are.
+    """
+    # A missing title is kept or left out together with title 0.
+    title = F.coalesce("title_id", F.lit(0))
+    titles = shop_issues.where(F.col("product_group") == F.lit(product_group)).select(title.alias("_title")).distinct()
+    titles = stored_table(titles, "titles")
+    if titles.count() > MOST_TITLES:
+        return shop_issues, lost_estimates
+    issues, estimates = (rows.join(F.broadcast(titles), title == F.col("_title"), "left_semi") for rows in (shop_issues, lost_estimates))
+    return issues, estimates
 
 
 def reconstruct_demand(deliveries: DataFrame, versions: DataFrame, round_demand: bool = True,

@@ -1,5 +1,6 @@
 """Insight jobs against reference SQL and plain searches."""
 
+import datetime as dt
 import itertools
 import os
 
@@ -8,9 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from printstock.operators import demand as dm
 from printstock.operators.levels import stretches
 from printstock.plans import insights, insights_sql, policy, simulation, simulation_sql
+from printstock.schemas import LOST_ESTIMATES, SHOP_ISSUES
 from tests.oracle import assert_same_rows
+from tests.test_plans import planned
 
 CASES = [
     (insights.title_substitution_query, insights_sql.TITLE_SUBSTITUTION_SQL),
@@ -26,6 +30,26 @@ def test_matches_reference_sql(spark, query, sql, scale):
     assert_same_rows(query(spark, tables), tables, sql)
 
 
+@pytest.mark.parametrize("query", [insights.demand_levels_query])
+def test_titles_of_other_groups_are_left_out_before_any_shuffle(spark, small_dir, query):
+    assert planned(spark, query(spark, small_dir)).count("BroadcastHashJoin LeftSemi") >= 2
+
+
+def test_demand_of_a_group_needs_only_its_titles(spark, monkeypatch):
+    # Made up: title 1 left the group, title 2 came into it, title 3 was never in it, one title is missing; rows repeat.
+    day = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    later = day + dt.timedelta(days=1)
+    issues = spark.createDataFrame([(9, title, 20240101, 1, group, 5, sent_back, at) for title, group, sent_back, at in (
+        (1, 7, 0, day), (1, 5, 0, later), (2, 5, 1, day), (2, 7, 2, later), (2, 7, 2, later), (3, 5, 0, day), (3, None, 0, later), (None, 7, None, day))], SHOP_ISSUES)
+    estimates = spark.createDataFrame([(9, title, day.date(), 2.0, at) for title in (1, 2, 2, 3, None) for at in (day, None)], LOST_ESTIMATES)
+    want = sorted(map(str, dm.demand_rows(issues, estimates).collect()))
+    fewer = dm.of_titles_in_group(issues, estimates)
+    assert sorted(map(str, dm.demand_rows(*fewer).collect())) == want and len(want) == 2
+    assert [{r.title_id for r in rows.collect()} for rows in fewer] == [{1, 2, None}] * 2
+    monkeypatch.setattr(dm, "MOST_TITLES", 2)
+    assert dm.of_titles_in_group(issues, estimates) == (issues, estimates)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=15))
 def test_stretches_are_the_cheapest_of_all_cuts(demand):
