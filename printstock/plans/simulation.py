simulate_weekly_planning: leave titles of other product groups out before the shuffles

Symptom: The weekly replay still shuffled 5.3 times its input.
Evidence: On 0.09 GB of input 484 MB were shuffled. Of 5.4 million loads that went through two shuffles, more than two fifths belonged to product groups that aren't planned.
Fix: Loads and estimates of titles that no load puts in the product group are left out when they are read, as for the levels of demand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 1008 s, shuffle 7.05 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.39 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 453 MB; at 6 GB of input CPU 6946 -> 4636 s, shuffle 44.87 -> 21.86 GB, spill 5.52 -> 5.07 GB, read 10.01 -> 8.94 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1208 -> 1040 MB; with hot keys, at 1 GB of input CPU 1456 -> 962 s, shuffle 6.57 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.30 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -89,7 +89,8 @@ def simulate_weekly_planning(shop_issues: DataFrame, lost_estimates: DataFrame,
     keys = [d.year * 10000 + d.month * 100 + d.day for d in [*days, days[-1] + dt.timedelta(weeks=1)]]
     key, n = F.col("issue_key"), F.col("n_rows")
     # Planning days up to the issue day; the last of them starts its week.
-    rows = known_demand(shop_issues, lost_estimates, days[0], len(days), product_group).withColumn("passed", rp.passed(key, keys))
+    tables = dm.of_titles_in_group(shop_issues, lost_estimates, product_group)
+    rows = known_demand(*tables, days[0], len(days), product_group).withColumn("passed", rp.passed(key, keys))
     rows = stored_table(rows, "known-demand")
     horizon = rows.where("last and lost_qty > 0").agg(F.max("issue_key")).first()[0] or 0
     tested = F.col("last") & (key <= F.lit(horizon)) & F.col("demand").isNotNull() & F.col("passed").between(1, len(days))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from printstock.operators import replay as rp
+from printstock.operators.scenarios import Scenario
 from printstock.plans import simulation
 from printstock.schemas import LOST_ESTIMATES, SHOP_ISSUES
 from printstock.sources.tables import Tables
@@ -69,3 +70,17 @@ def test_a_replay_shuffles_each_table_twice(spark, small_dir):
     plan = planned(spark, simulation.known_demand(tables.shop_issues, tables.lost_estimates, dt.date(2024, 1, 1), 53))
     # To collapse copies, and to bring the versions of a key together.
     assert len(exchanges(plan)) == 4 and plan.count("ReadSchema") == 2
+
+
+def test_a_replay_needs_only_titles_of_its_group(spark, monkeypatch):
+    issues, estimates = made_up_history(spark)
+    other = issues.where("title_id = 2").selectExpr("shop_id", "3L title_id", "issue_key", "weekday", "5 product_group", "supply", "returned", "loaded_at")
+    known, seen = simulation.known_demand, []
+
+    def looked_at(shop_issues, *rest):
+        seen.extend(r.title_id for r in shop_issues.collect())
+        return known(shop_issues, *rest)
+
+    monkeypatch.setattr(simulation, "known_demand", looked_at)
+    simulation.simulate_weekly_planning(issues.unionByName(other), estimates, Scenario("made up", 7.0, 1.0))
+    assert set(seen) == {2, None}
